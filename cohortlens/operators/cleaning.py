@@ -10,8 +10,8 @@ fills each missing value from the deduplicated rows:
 
 Filled numeric columns are DOUBLE, so a fractional mean is never truncated.
 Fill values are computed in one pass of aggregates (plus the exact median
-job) and reach the row-wise fill as a single scalar subquery, so the fill
-itself is a projection inside the scan stage.
+and mode jobs) into a plan of one row per column; that bounded plan is read
+once and the fill itself is a projection of literals inside the scan stage.
 """
 
 from __future__ import annotations
@@ -90,23 +90,34 @@ def fill_plan(df: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[st
     return plan.orderBy(position)
 
 
-def fill_values(plan: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[str]):
-    """The fill values as one struct-valued scalar subquery (one field per column)."""
-    fields = [F.max(F.when(F.col("column_name") == c, F.col("fill_number"))).alias(c) for c in numeric_cols]
-    fields += [F.max(F.when(F.col("column_name") == c, F.col("fill_text"))).alias(c) for c in text_cols]
-    return plan.agg(*fields).select(F.struct(*[F.col(f"`{c}`") for c in list(numeric_cols) + list(text_cols)])).scalar()
+def fill_values(plan: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[str]) -> dict[str, object]:
+    """The fill value of every column, read from the plan.
+
+    The plan has exactly one row per column, so bringing it to the driver is
+    bounded by the table's width, never by its length.
+    """
+    columns = list(numeric_cols) + list(text_cols)
+    rows = plan.select("column_name", "fill_number", "fill_text").limit(len(columns) + 1).collect()
+    if len(rows) != len(columns):
+        raise ValueError(f"fill plan has {len(rows)} rows for {len(columns)} columns")
+    numeric = set(numeric_cols)
+    return {r["column_name"]: (r["fill_number"] if r["column_name"] in numeric else r["fill_text"]) for r in rows}
 
 
 def impute(df: DataFrame, plan: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[str]) -> DataFrame:
-    """Fill missing values of the named columns from ``plan``; other columns pass through."""
+    """Fill missing values of the named columns from ``plan``; other columns pass through.
+
+    The fill values become literals of one projection, so filling is a
+    narrow, code-generated pass over the rows.
+    """
     fills = fill_values(plan, numeric_cols, text_cols)
     numeric, text = set(numeric_cols), set(text_cols)
     out = []
     for c in df.columns:
         if c in numeric:
-            out.append(F.coalesce(F.col(f"`{c}`").cast("double"), fills[c]).alias(c))
+            out.append(F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(fills[c]).cast("double")).alias(c))
         elif c in text:
-            out.append(F.coalesce(F.col(f"`{c}`"), fills[c]).alias(c))
+            out.append(F.coalesce(F.col(f"`{c}`"), F.lit(fills[c]).cast("string")).alias(c))
         else:
             out.append(F.col(f"`{c}`"))
     return df.select(out)

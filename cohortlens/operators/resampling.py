@@ -34,73 +34,68 @@ from cohortlens.operators.quantiles import value_counts
 _CHUNK_CELLS = 2_000_000
 
 
-def _partition_rng(seed: int) -> np.random.Generator:
-    ctx = TaskContext.get()
-    part = ctx.partitionId() if ctx is not None else 0
-    return np.random.default_rng([int(seed) & 0xFFFFFFFF, part])
-
-
-def _chunks(n_rows: int, replicates: int) -> Iterator[slice]:
-    step = max(1, _CHUNK_CELLS // max(1, replicates))
-    for start in range(0, n_rows, step):
-        yield slice(start, min(n_rows, start + step))
-
-
-def _segment_sums(codes: np.ndarray, n_groups: int, values: np.ndarray) -> np.ndarray:
-    """Sum the rows of ``values`` (rows x replicates) per group code."""
-    out = np.zeros((n_groups, values.shape[1]), dtype=np.float64)
-    order = np.argsort(codes, kind="stable")
-    sorted_codes = codes[order]
-    starts = np.flatnonzero(np.r_[True, sorted_codes[1:] != sorted_codes[:-1]])
-    sums = np.add.reduceat(values[order], starts, axis=0)
-    out[sorted_codes[starts]] = sums
-    return out
-
-
 def _weighted_sums_fn(keys: Sequence[str], columns: Sequence[str], count_col: str,
                       replicates: int, seed: int, moments: str):
     """Build the per-partition function that emits partial sums per (group, replicate).
 
     ``moments`` is ``"mean"`` (sw, swx) or ``"line"`` (sw, sx, sy, sxx, sxy).
+    The helpers are defined here, inside the factory, so the function sent to
+    the Python workers carries them and needs only numpy and pandas there.
     """
     keys = list(keys)
+    chunk_cells = _CHUNK_CELLS
+
+    def partition_rng() -> np.random.Generator:
+        ctx = TaskContext.get()
+        part = ctx.partitionId() if ctx is not None else 0
+        return np.random.default_rng([int(seed) & 0xFFFFFFFF, part])
+
+    def chunks(n_rows: int):
+        step = max(1, chunk_cells // max(1, replicates))
+        for start in range(0, n_rows, step):
+            yield slice(start, min(n_rows, start + step))
+
+    def segment_sums(codes: np.ndarray, n_groups: int, values: np.ndarray) -> np.ndarray:
+        """Sum the rows of ``values`` (rows x replicates) per group code."""
+        out = np.zeros((n_groups, values.shape[1]), dtype=np.float64)
+        order = np.argsort(codes, kind="stable")
+        sorted_codes = codes[order]
+        starts = np.flatnonzero(np.r_[True, sorted_codes[1:] != sorted_codes[:-1]])
+        sums = np.add.reduceat(values[order], starts, axis=0)
+        out[sorted_codes[starts]] = sums
+        return out
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rng = _partition_rng(seed)
+        rng = partition_rng()
         for pdf in batches:
             if pdf.empty:
                 continue
             if keys:
-                codes, uniques = pd.MultiIndex.from_frame(pdf[keys]).factorize() if len(keys) > 1 \
-                    else pd.factorize(pdf[keys[0]])
-                codes = np.asarray(codes)
+                codes = pdf.groupby(keys, sort=False, dropna=False).ngroup().to_numpy()
+                _, first_rows = np.unique(codes, return_index=True)
+                key_frame = pdf[keys].iloc[first_rows]
             else:
-                codes, uniques = np.zeros(len(pdf), dtype=np.int64), None
+                codes, key_frame = np.zeros(len(pdf), dtype=np.int64), None
             n_groups = int(codes.max()) + 1
             counts = pdf[count_col].to_numpy(dtype=np.float64)
             data = [pdf[c].to_numpy(dtype=np.float64) for c in columns]
             names = ["sw", "swx"] if moments == "mean" else ["sw", "sx", "sy", "sxx", "sxy"]
             acc = {name: np.zeros((n_groups, replicates)) for name in names}
-            for sl in _chunks(len(pdf), replicates):
+            for sl in chunks(len(pdf)):
                 w = rng.poisson(counts[sl, None], size=(sl.stop - sl.start, replicates)).astype(np.float64)
                 c = codes[sl]
-                acc["sw"] += _segment_sums(c, n_groups, w)
+                acc["sw"] += segment_sums(c, n_groups, w)
                 if moments == "mean":
-                    acc["swx"] += _segment_sums(c, n_groups, w * data[0][sl, None])
+                    acc["swx"] += segment_sums(c, n_groups, w * data[0][sl, None])
                 else:
                     x, y = data[0][sl, None], data[1][sl, None]
-                    acc["sx"] += _segment_sums(c, n_groups, w * x)
-                    acc["sy"] += _segment_sums(c, n_groups, w * y)
-                    acc["sxx"] += _segment_sums(c, n_groups, w * x * x)
-                    acc["sxy"] += _segment_sums(c, n_groups, w * x * y)
+                    acc["sx"] += segment_sums(c, n_groups, w * x)
+                    acc["sy"] += segment_sums(c, n_groups, w * y)
+                    acc["sxx"] += segment_sums(c, n_groups, w * x * x)
+                    acc["sxy"] += segment_sums(c, n_groups, w * x * y)
             out = {"replicate": np.tile(np.arange(replicates, dtype=np.int32), n_groups)}
-            if keys:
-                if len(keys) > 1:
-                    key_frame = uniques.to_frame(index=False)
-                    for k in keys:
-                        out[k] = np.repeat(key_frame[k].to_numpy(), replicates)
-                else:
-                    out[keys[0]] = np.repeat(np.asarray(uniques), replicates)
+            for k in keys:
+                out[k] = np.repeat(key_frame[k].to_numpy(), replicates)
             for name in names:
                 out[name] = acc[name].ravel()
             yield pd.DataFrame(out)

@@ -18,6 +18,7 @@ from cohortlens.plans.bands import band_risk_summary, habit_risk_table_of, preva
 from cohortlens.plans.common import CLEANED, records, specs
 from cohortlens.plans.comparisons import clinical_correlations_of, risk_by_smoking_of
 from cohortlens.plans.profiles import numeric_profile_of
+from cohortlens.session import materialize
 from cohortlens.study import NUMERIC_COLUMNS, STUDY_COLUMNS, TEXT_COLUMNS
 
 CLEAN_NUMERIC = [STUDY_COLUMNS[c] for c in NUMERIC_COLUMNS]
@@ -41,8 +42,12 @@ def clean_cohort_of(df: DataFrame) -> DataFrame:
 
 
 def clean_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned cohort of a data folder (lazy)."""
-    return clean_cohort_of(records(spark, base_dir))
+    """The cleaned cohort of a data folder, stored once in the checkpoint folder.
+
+    Every analysis of the cleaned cohort reads this stored table, so the
+    deduplication shuffle and the fill statistics run once.
+    """
+    return materialize(clean_cohort_of(records(spark, base_dir)), "cleaned-cohort")
 
 
 def imputation_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
