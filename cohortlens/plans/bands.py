@@ -18,7 +18,7 @@ from cohortlens.operators.binning import (
     quantile_group,
 )
 from cohortlens.operators.grouping import contrast_over, group_summary, relative_contrast
-from cohortlens.plans.common import RAW, Naming, records, specs
+from cohortlens.plans.common import RAW, RECORDS_CTE, Naming, records, specs, sql_round
 from cohortlens.study import (
     ACTIVITY,
     BMI,
@@ -253,3 +253,141 @@ def prevalence_by_bmi_class_of(df: DataFrame, naming: Naming = RAW) -> DataFrame
 def prevalence_by_bmi_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Diabetes prevalence per BMI class over the records as given."""
     return prevalence_by_bmi_class_of(records(spark, base_dir))
+
+
+# DuckDB statements of the same results, over views named after the tables.
+_R = RECORDS_CTE
+
+
+def _band_sql(factor: str, measure: str, stats: str) -> str:
+    return f"""
+WITH {_R},
+b AS (SELECT r.diabetes_risk_score AS v, e.band_index, e.label
+      FROM r JOIN band_edges e ON e.factor = '{factor}' AND r.{measure} > e.lower AND r.{measure} <= e.upper
+      WHERE r.diabetes_risk_score IS NOT NULL)
+SELECT band_index, label AS band_label, {stats} FROM b GROUP BY band_index, label
+"""
+
+
+_MEAN_MEDIAN_COUNT = (f"{sql_round('avg(v)', 2)} AS mean_risk, {sql_round('median(v)', 2)} AS median_risk, "
+                      "count(v) AS n")
+
+RISK_BY_AGE_BAND_SQL = _band_sql("age", "age", f"{sql_round('avg(v)', 2)} AS mean_risk")
+RISK_BY_SCREEN_BAND_SQL = _band_sql("screen", "screen_time_hours_per_day", _MEAN_MEDIAN_COUNT)
+RISK_BY_DIET_BAND_SQL = _band_sql("diet", "diet_score", _MEAN_MEDIAN_COUNT)
+RISK_BY_SLEEP_BAND_SQL = _band_sql("sleep", "sleep_hours_per_day", _MEAN_MEDIAN_COUNT)
+RISK_BY_ALCOHOL_BAND_SQL = _band_sql("alcohol", "alcohol_consumption_per_week", _MEAN_MEDIAN_COUNT)
+
+RISK_BY_ACTIVITY_BAND_SQL = f"""
+WITH {_R},
+b AS (SELECT r.diabetes_risk_score AS v, e.band_index, e.label
+      FROM r JOIN band_edges e ON e.factor = 'activity'
+       AND r.physical_activity_minutes_per_week > e.lower AND r.physical_activity_minutes_per_week <= e.upper
+      WHERE r.diabetes_risk_score IS NOT NULL),
+g AS (SELECT band_index, label, avg(v) AS m, median(v) AS md, stddev_samp(v) AS s, count(v) AS n
+      FROM b GROUP BY band_index, label),
+c AS (SELECT (max(m) FILTER (WHERE label = 'sedentary') - max(m) FILTER (WHERE label = 'high'))
+             / nullif(max(m) FILTER (WHERE label = 'high'), 0) * 100 AS excess FROM g)
+SELECT band_index, label AS band_label, {sql_round('m', 2)} AS mean_risk, {sql_round('md', 2)} AS median_risk,
+       {sql_round('s', 2)} AS std_risk, n, {sql_round('c.excess', 1)} AS excess_pct
+FROM g, c
+"""
+
+HABIT_RISK_TABLE_SQL = f"""
+WITH {_R},
+f AS (SELECT * FROM (VALUES ('activity', 'physical_activity_minutes_per_week'), ('diet', 'diet_score'),
+                            ('sleep', 'sleep_hours_per_day'), ('alcohol', 'alcohol_consumption_per_week'),
+                            ('screen', 'screen_time_hours_per_day')) t(factor, measure)),
+u AS (UNPIVOT (SELECT diabetes_risk_score AS v, CAST(physical_activity_minutes_per_week AS DOUBLE) AS activity,
+                      diet_score AS diet, sleep_hours_per_day AS sleep,
+                      CAST(alcohol_consumption_per_week AS DOUBLE) AS alcohol, screen_time_hours_per_day AS screen
+               FROM r WHERE diabetes_risk_score IS NOT NULL)
+      ON activity, diet, sleep, alcohol, screen INTO NAME factor VALUE x),
+e AS (SELECT band_edges.* FROM band_edges JOIN f USING (factor)),
+a AS (SELECT e.factor, e.band_index, count(u.v) AS n, avg(u.v) AS m
+      FROM e LEFT JOIN u ON u.factor = e.factor AND u.x > e.lower AND u.x <= e.upper
+      GROUP BY e.factor, e.band_index)
+SELECT a.factor, a.band_index, e.label AS band_label, a.n, {sql_round('a.m', 2)} AS mean_risk
+FROM a JOIN e USING (factor, band_index)
+"""
+
+_BANDED_MEASURES = (
+    "age", "physical_activity_minutes_per_week", "screen_time_hours_per_day", "diet_score",
+    "sleep_hours_per_day", "alcohol_consumption_per_week",
+)
+_MEASURES_LONG = "u AS (" + " UNION ALL ".join(
+    f"SELECT rid, record_id, '{m}' AS measure, CAST({m} AS DOUBLE) AS x FROM w" for m in _BANDED_MEASURES
+) + ")"
+
+BAND_COVERAGE_SQL = f"""
+WITH {_R},
+w AS (SELECT row_number() OVER () AS rid, * FROM r),
+{_MEASURES_LONG},
+f AS (SELECT DISTINCT factor, measure FROM band_edges),
+hit AS (SELECT u.rid, u.measure, count(e.band_index) > 0 AS banded
+        FROM u LEFT JOIN band_edges e ON e.measure = u.measure AND u.x > e.lower AND u.x <= e.upper
+        GROUP BY u.rid, u.measure)
+SELECT f.factor,
+       count(*) FILTER (WHERE h.banded) AS n_banded,
+       count(*) FILTER (WHERE NOT h.banded AND u.x IS NOT NULL) AS n_outside,
+       count(*) FILTER (WHERE u.x IS NULL) AS n_missing
+FROM f JOIN u ON u.measure = f.measure JOIN hit h ON h.rid = u.rid AND h.measure = u.measure
+GROUP BY f.factor
+"""
+
+HABIT_BAND_ASSIGNMENT_SQL = f"""
+WITH {_R},
+w AS (SELECT row_number() OVER () AS rid, * FROM r),
+{_MEASURES_LONG},
+f AS (SELECT DISTINCT factor, measure FROM band_edges)
+SELECT u.record_id, f.factor, e.band_index, e.label
+FROM u JOIN f ON f.measure = u.measure
+LEFT JOIN band_edges e ON e.factor = f.factor AND u.x > e.lower AND u.x <= e.upper
+"""
+
+_TERTILES_SQL = f"""{_R},
+q AS (SELECT min(physical_activity_minutes_per_week) * 1e0 AS e0,
+             quantile_cont(physical_activity_minutes_per_week * 1e0, 1e0 / 3) AS e1,
+             quantile_cont(physical_activity_minutes_per_week * 1e0, 2e0 / 3) AS e2,
+             max(physical_activity_minutes_per_week) * 1e0 AS e3 FROM r),
+t AS (SELECT r.*, CASE WHEN physical_activity_minutes_per_week <= q.e1 THEN 0
+                       WHEN physical_activity_minutes_per_week <= q.e2 THEN 1
+                       WHEN physical_activity_minutes_per_week <= q.e3 THEN 2 END AS tertile_index
+      FROM r, q WHERE physical_activity_minutes_per_week IS NOT NULL)"""
+
+ACTIVITY_TERTILE_EDGES_SQL = f"""
+WITH {_TERTILES_SQL},
+g AS (SELECT * FROM (VALUES (0, 'low'), (1, 'middle'), (2, 'high')) v(tertile_index, label)),
+c AS (SELECT tertile_index, count(*) AS n FROM t GROUP BY tertile_index)
+SELECT CAST(g.tertile_index AS INTEGER) AS tertile_index, g.label,
+       CASE g.tertile_index WHEN 0 THEN q.e0 WHEN 1 THEN q.e1 ELSE q.e2 END AS lower,
+       CASE g.tertile_index WHEN 0 THEN q.e1 WHEN 1 THEN q.e2 ELSE q.e3 END AS upper,
+       coalesce(c.n, 0) AS n
+FROM g CROSS JOIN q LEFT JOIN c USING (tertile_index)
+"""
+
+ACTIVITY_TERTILE_PROFILE_SQL = f"""
+WITH {_TERTILES_SQL},
+g AS (SELECT tertile_index, {sql_round('avg(diabetes_risk_score)', 2)} AS mean_risk,
+             {sql_round('avg(bmi)', 2)} AS mean_bmi, {sql_round('avg(diagnosed_diabetes) * 100', 1)} AS prevalence_pct
+      FROM t GROUP BY tertile_index),
+c AS (SELECT (max(mean_risk) FILTER (WHERE tertile_index = 0) - max(mean_risk) FILTER (WHERE tertile_index = 2))
+             / nullif(max(mean_risk) FILTER (WHERE tertile_index = 2), 0) * 100 AS excess FROM g)
+SELECT CAST(tertile_index AS INTEGER) AS tertile_index,
+       CASE tertile_index WHEN 0 THEN 'low' WHEN 1 THEN 'middle' ELSE 'high' END AS label,
+       mean_risk, mean_bmi, prevalence_pct, {sql_round('c.excess', 1)} AS excess_pct
+FROM g, c
+"""
+
+PREVALENCE_BY_BMI_CLASS_SQL = f"""
+WITH {_R},
+m AS (SELECT max(bmi) AS top FROM r),
+c AS (SELECT CASE WHEN bmi = m.top THEN NULL WHEN bmi < 25 THEN 0 WHEN bmi < 30 THEN 1 ELSE 2 END AS k,
+             diagnosed_diabetes AS d
+      FROM r, m WHERE bmi IS NOT NULL AND diagnosed_diabetes IS NOT NULL),
+g AS (SELECT k, count(d) AS n, avg(d) * 100 AS p FROM c WHERE k IS NOT NULL GROUP BY k)
+SELECT CAST(k AS INTEGER) AS class_index,
+       CASE k WHEN 0 THEN 'under_or_normal' WHEN 1 THEN 'overweight' ELSE 'obese' END AS label,
+       n, {sql_round('p', 2)} AS prevalence_pct, CAST(row_number() OVER (ORDER BY p, k) AS INTEGER) AS rank
+FROM g
+"""

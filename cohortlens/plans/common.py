@@ -39,3 +39,19 @@ def specs(spark: SparkSession, base_dir: str) -> dict[str, BandSpec]:
 def renamed_spec(spec: BandSpec, naming: Naming) -> str:
     """The column a spec's measure has under ``naming``."""
     return naming(spec.measure)
+
+
+# DuckDB SQL used as an independent statement of what the jobs compute.  The
+# records view turns NaN into NULL, as ``records`` does.
+_FLOATING_MEASURES = (
+    "diet_score", "sleep_hours_per_day", "screen_time_hours_per_day", "bmi",
+    "waist_to_hip_ratio", "diabetes_risk_score", "hba1c",
+)
+RECORDS_CTE = "r AS (SELECT * REPLACE (" + ", ".join(
+    f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in _FLOATING_MEASURES
+) + ") FROM patient_records)"
+
+
+def sql_round(expr: str, places: int) -> str:
+    """DuckDB text rounding ``expr`` half to even at ``places`` decimals, without -0.0."""
+    return f"(round_even(({expr}) * 1e{places}, 0) / 1e{places} + 0.0)"

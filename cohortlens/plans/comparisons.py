@@ -9,7 +9,7 @@ from cohortlens.functions.numeric import round_even
 from cohortlens.operators.association import correlation_matrix, linear_fit, pearson
 from cohortlens.operators.grouping import contrast_over, group_means, group_summary, standard_error
 from cohortlens.operators.projection import label_groups, rule_flag
-from cohortlens.plans.common import RAW, Naming, records
+from cohortlens.plans.common import RAW, RECORDS_CTE, Naming, records, sql_round
 from cohortlens.study import (
     ACTIVITY,
     AGE,
@@ -150,3 +150,110 @@ def bmi_risk_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def hba1c_risk_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Least-squares line of HbA1c on risk with Pearson r: the fit behind the HbA1c charts."""
     return linear_fit(records(spark, base_dir), RISK, HBA1C, with_r=True)
+
+
+# DuckDB statements of the same results, over views named after the tables.
+_R = RECORDS_CTE
+_HEALTHY_SQL = (
+    "CASE WHEN coalesce(physical_activity_minutes_per_week >= 150 AND diet_score >= 6 "
+    "AND sleep_hours_per_day >= 7 AND sleep_hours_per_day <= 8 "
+    "AND screen_time_hours_per_day <= 4, false) THEN 1 ELSE 0 END"
+)
+
+MEANS_BY_GENDER_SQL = f"""
+WITH {_R}
+SELECT gender, {sql_round('avg(bmi)', 2)} AS mean_bmi, {sql_round('avg(diabetes_risk_score)', 2)} AS mean_risk
+FROM r WHERE gender IS NOT NULL GROUP BY gender
+"""
+
+MEANS_BY_DIAGNOSIS_SQL = f"""
+WITH {_R}
+SELECT diagnosed_diabetes, {sql_round('avg(age)', 2)} AS mean_age, {sql_round('avg(bmi)', 2)} AS mean_bmi,
+       {sql_round('avg(diabetes_risk_score)', 2)} AS mean_risk
+FROM r WHERE diagnosed_diabetes IS NOT NULL GROUP BY diagnosed_diabetes
+"""
+
+RISK_BY_SMOKING_SQL = f"""
+WITH {_R},
+g AS (SELECT smoking_status, avg(diabetes_risk_score) AS m, stddev_samp(diabetes_risk_score) AS s,
+             count(diabetes_risk_score) AS n
+      FROM r WHERE smoking_status IS NOT NULL GROUP BY smoking_status HAVING count(diabetes_risk_score) > 0)
+SELECT smoking_status, {sql_round('m', 2)} AS mean_risk, {sql_round('s', 2)} AS std_risk, n,
+       {sql_round(sql_round('s', 2) + ' / sqrt(n)', 2)} AS std_error
+FROM g
+"""
+
+RISK_BY_FAMILY_HISTORY_SQL = f"""
+WITH {_R},
+g AS (SELECT family_history_diabetes AS k, avg(diabetes_risk_score) AS m, median(diabetes_risk_score) AS md,
+             stddev_samp(diabetes_risk_score) AS s
+      FROM r WHERE family_history_diabetes IS NOT NULL AND diabetes_risk_score IS NOT NULL
+      GROUP BY family_history_diabetes),
+c AS (SELECT (max(m) FILTER (WHERE k = 1) - max(m) FILTER (WHERE k = 0))
+             / nullif(max(m) FILTER (WHERE k = 0), 0) * 100 AS excess FROM g)
+SELECT k AS family_history_diabetes,
+       CASE k WHEN 0 THEN 'no_history' WHEN 1 THEN 'history' END AS label,
+       {sql_round('m', 2)} AS mean_risk, {sql_round('md', 2)} AS median_risk, {sql_round('s', 2)} AS std_risk,
+       {sql_round('c.excess', 1)} AS excess_pct
+FROM g, c
+"""
+
+HEALTHY_HABIT_FLAGS_SQL = f"""
+WITH {_R}
+SELECT record_id, CAST({_HEALTHY_SQL} AS INTEGER) AS healthy FROM r
+"""
+
+RISK_BY_HEALTHY_HABITS_SQL = f"""
+WITH {_R},
+f AS (SELECT CAST({_HEALTHY_SQL} AS INTEGER) AS healthy, diabetes_risk_score AS v FROM r),
+g AS (SELECT healthy, avg(v) AS m, median(v) AS md, stddev_samp(v) AS s, count(v) AS n
+      FROM f WHERE v IS NOT NULL GROUP BY healthy),
+c AS (SELECT max(m) FILTER (WHERE healthy = 0) - max(m) FILTER (WHERE healthy = 1) AS gap FROM g)
+SELECT healthy, CASE healthy WHEN 0 THEN 'unhealthy' WHEN 1 THEN 'healthy' END AS label,
+       {sql_round('m', 2)} AS mean_risk, {sql_round('md', 2)} AS median_risk, {sql_round('s', 2)} AS std_risk,
+       n, {sql_round('c.gap', 2)} AS gap_risk
+FROM g, c
+"""
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    return f"""
+WITH {_R},
+p AS (SELECT regr_count({y}, {x}) AS n, corr({y}, {x}) AS c FROM r)
+SELECT n, CASE WHEN n < 2 OR isnan(c) OR isinf(c) THEN NULL ELSE {sql_round('c', 3)} END AS r FROM p
+"""
+
+
+BMI_RISK_CORRELATION_SQL = _pearson_sql("bmi", "diabetes_risk_score")
+SCREEN_RISK_CORRELATION_SQL = _pearson_sql("screen_time_hours_per_day", "diabetes_risk_score")
+
+CLINICAL_CORRELATIONS_SQL = f"""
+WITH {_R},
+u AS (UNPIVOT (SELECT row_number() OVER () AS rid, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CLINICAL_COLUMNS)} FROM r)
+      ON {", ".join(CLINICAL_COLUMNS)} INTO NAME col VALUE v),
+p AS (SELECT a.col AS col_x, b.col AS col_y, count(*) AS n, corr(b.v, a.v) AS c,
+             var_pop(a.v) AS vx, var_pop(b.v) AS vy
+      FROM u a JOIN u b ON a.rid = b.rid GROUP BY a.col, b.col)
+SELECT col_x, col_y, n,
+       CASE WHEN n < 2 OR vx = 0 OR vy = 0 OR isnan(c) THEN NULL
+            WHEN col_x = col_y THEN 1.0 ELSE {sql_round('c', 2)} END AS r
+FROM p
+"""
+
+BMI_RISK_FIT_SQL = f"""
+WITH {_R},
+f AS (SELECT regr_count(diabetes_risk_score, bmi) AS n, regr_slope(diabetes_risk_score, bmi) AS b,
+             regr_intercept(diabetes_risk_score, bmi) AS a, regr_sxx(diabetes_risk_score, bmi) AS sxx FROM r)
+SELECT n, CASE WHEN n >= 2 AND sxx > 0 THEN b END AS slope, CASE WHEN n >= 2 AND sxx > 0 THEN a END AS intercept
+FROM f
+"""
+
+HBA1C_RISK_FIT_SQL = f"""
+WITH {_R},
+f AS (SELECT regr_count(hba1c, diabetes_risk_score) AS n, regr_slope(hba1c, diabetes_risk_score) AS b,
+             regr_intercept(hba1c, diabetes_risk_score) AS a, regr_sxx(hba1c, diabetes_risk_score) AS sxx,
+             regr_syy(hba1c, diabetes_risk_score) AS syy, corr(hba1c, diabetes_risk_score) AS c FROM r)
+SELECT n, CASE WHEN n >= 2 AND sxx > 0 THEN b END AS slope, CASE WHEN n >= 2 AND sxx > 0 THEN a END AS intercept,
+       CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN c END AS r
+FROM f
+"""
