@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import profiling
-from cohortlens.plans.common import RAW, Naming, records
+from cohortlens.plans.common import RAW, RECORDS_CTE, Naming, records, sql_round
 from cohortlens.sources.tables import read_table
 from cohortlens.study import CATEGORY_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 
@@ -59,3 +59,61 @@ def record_preview(spark: SparkSession, base_dir: str, rows: int = 5) -> DataFra
     """
     table = read_table(spark, base_dir, "patient_records")
     return table.orderBy(F.col("record_id").asc_nulls_last()).limit(rows)
+
+
+# DuckDB statements of the same results, over views named after the tables.
+_R = RECORDS_CTE
+_NUMERIC_LONG = "u AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM r" for c in NUMERIC_COLUMNS
+) + ")"
+_TEXT_LONG = "u AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS level FROM r WHERE {c} IS NOT NULL" for c in TEXT_COLUMNS
+) + ")"
+
+NUMERIC_PROFILE_SQL = f"""
+WITH {_R}, {_NUMERIC_LONG}
+SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM u GROUP BY column_name
+"""
+
+CATEGORICAL_PROFILE_SQL = f"""
+WITH {_R}, {_TEXT_LONG},
+c AS (SELECT column_name, level, count(*) AS n FROM u GROUP BY column_name, level)
+SELECT column_name, level, n,
+       {sql_round('n / sum(n) OVER (PARTITION BY column_name)', 3)} * 100 AS share_pct
+FROM c
+"""
+
+EXTENDED_PROFILE_SQL = f"""
+WITH {_R}, {_NUMERIC_LONG},
+m AS (SELECT column_name, median(v) AS median, max(v) - min(v) AS value_range,
+             CASE WHEN avg(v) <> 0 THEN stddev_samp(v) / avg(v) END AS cv
+      FROM u GROUP BY column_name),
+f AS (SELECT column_name, v, count(*) AS n FROM u WHERE v IS NOT NULL GROUP BY column_name, v),
+o AS (SELECT column_name, v AS mode FROM (
+        SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v) AS k FROM f)
+      WHERE k = 1)
+SELECT m.column_name, m.median, o.mode, m.value_range, {sql_round('m.cv', 3)} AS cv
+FROM m LEFT JOIN o USING (column_name)
+"""
+
+COLUMN_SKEWNESS_SQL = f"""
+WITH {_R}, {_NUMERIC_LONG}
+SELECT column_name, count(v) AS n,
+       CASE WHEN count(v) < 3 THEN NULL WHEN min(v) = max(v) THEN 0.0 ELSE skewness(v) END AS skewness
+FROM u GROUP BY column_name
+"""
+
+CATEGORY_LEVELS_SQL = f"""
+WITH {_R},
+u AS ({" UNION ".join(f"SELECT DISTINCT '{c}' AS column_name, {c} AS level FROM r WHERE {c} IS NOT NULL"
+                      for c in CATEGORY_COLUMNS)})
+SELECT column_name, level,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY level) - 1 AS INTEGER) AS level_index
+FROM u
+"""
+
+RECORD_PREVIEW_SQL = """
+SELECT * FROM patient_records ORDER BY record_id LIMIT 5
+"""
