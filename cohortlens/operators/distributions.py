@@ -27,6 +27,11 @@ def widened_range(lo: Column, hi: Column) -> tuple[Column, Column]:
     return (F.when(same, lo - F.lit(0.5)).otherwise(lo), F.when(same, hi + F.lit(0.5)).otherwise(hi))
 
 
+def even_grid(i: Column, lo: Column, hi: Column, points: int) -> Column:
+    """Point i of ``points`` even points from lo to hi: lo + i * (hi - lo) / (points - 1)."""
+    return lo + (i.cast("double") * (hi - lo)) / F.lit(float(points - 1))
+
+
 def equal_width_bin(x: Column, lo: Column, width: Column, bins: int) -> Column:
     """Bin b of [lo + b*w, lo + (b+1)*w), the last bin also holding its upper edge.
 
@@ -95,10 +100,9 @@ def density_curve(df: DataFrame, col: str, points: int = 200, hist_bins: int = 2
     st = st.select(F.struct(
         "n", "s", "lo", "hi",
         (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
-        ((F.col("hi") - F.col("lo")) / F.lit(float(points - 1))).alias("step"),
     )).scalar()
     counts = value_counts(present, [], "v", count_col="c")
-    grid_x = F.when(F.col("i") == points - 1, st["hi"]).otherwise(st["lo"] + F.col("i").cast("double") * st["step"])
+    grid_x = even_grid(F.col("i"), st["lo"], st["hi"], points)
     z = (grid_x - F.col("v")) / st["h"]
     contrib = (
         counts.where((st["n"] >= 2) & (st["s"] > 0))
@@ -208,10 +212,10 @@ def line_on_grid(df: DataFrame, x: str, y: str, points: int = 100) -> DataFrame:
     slope = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.col("sxx")))
     fit = agg.select(F.struct(
         slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
-        "lo", "hi", ((F.col("hi") - F.col("lo")) / F.lit(float(points - 1))).alias("step"),
+        "lo", "hi",
     )).scalar()
     grid = df.sparkSession.range(points).select(F.col("id").cast("int").alias("i"))
-    gx = F.when(F.col("i") == points - 1, fit["hi"]).otherwise(fit["lo"] + F.col("i").cast("double") * fit["step"])
+    gx = even_grid(F.col("i"), fit["lo"], fit["hi"], points)
     return grid.where(fit["slope"].isNotNull()).select(
         "i", gx.alias("x"), (fit["intercept"] + fit["slope"] * gx).alias("y_hat")
     )

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from cohortlens.operators.distributions import even_grid
 from cohortlens.operators.grouping import drop_null_keys
 from cohortlens.operators.quantiles import value_counts
 
@@ -182,7 +183,6 @@ def regression_band(df: DataFrame, x: str, y: str, points: int = 100, replicates
     st = st.select(F.struct(
         "n", "mx", "my", "lo", "hi",
         F.try_divide(F.col("sxy"), F.col("sxx")).alias("slope"),
-        ((F.col("hi") - F.col("lo")) / F.lit(float(points - 1))).alias("step"),
     )).scalar()
     centred = pairs.select((F.col("_x") - st["mx"]).alias("_x"), (F.col("_y") - st["my"]).alias("_y"))
     counts = centred.groupBy("_x", "_y").agg(F.count(F.lit(1)).alias("_c")).sortWithinPartitions("_x", "_y")
@@ -196,7 +196,7 @@ def regression_band(df: DataFrame, x: str, y: str, points: int = 100, replicates
     lines = reps.where(F.col("sw") > 0).select(
         slope.alias("b"), (mean_y - slope * mean_x).alias("a")
     ).where(F.col("b").isNotNull())
-    gx = F.when(F.col("i") == points - 1, st["hi"]).otherwise(st["lo"] + F.col("i").cast("double") * st["step"])
+    gx = even_grid(F.col("i"), st["lo"], st["hi"], points)
     per_point = lines.select("a", "b", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i")) \
         .select("i", (F.col("a") + F.col("b") * (gx - st["mx"]) + st["my"]).alias("yr"))
     band = per_point.groupBy("i").agg(

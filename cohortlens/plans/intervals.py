@@ -12,7 +12,7 @@ from cohortlens.operators.distributions import group_mean_span
 from cohortlens.operators.resampling import bootstrap_mean_ci, normal_mean_ci, regression_band
 from cohortlens.plans.bands import activity_tertiles, habit_band_means, tertile_label
 from cohortlens.plans.comparisons import healthy_flag
-from cohortlens.plans.common import RAW, Naming, records, specs
+from cohortlens.plans.common import RAW, RECORDS_CTE, Naming, records, specs
 from cohortlens.study import HABIT_FACTORS, HBA1C, RISK
 
 REPLICATES = 1000
@@ -68,3 +68,30 @@ def habit_mean_span(spark: SparkSession, base_dir: str) -> DataFrame:
     """Chart axis span per lifestyle factor: lowest band mean - 1 to highest + 1."""
     means = habit_band_means(records(spark, base_dir), specs(spark, base_dir))
     return group_mean_span(means, "factor", "mean")
+
+
+# DuckDB statements of the same results, over views named after the tables.
+_HABITS_LONG = f"""{RECORDS_CTE},
+u AS ({" UNION ALL ".join(
+    f"SELECT '{f}' AS factor, CAST({m} AS DOUBLE) AS x, diabetes_risk_score AS v FROM r"
+    for f, m in (("activity", "physical_activity_minutes_per_week"), ("diet", "diet_score"),
+                 ("sleep", "sleep_hours_per_day"), ("alcohol", "alcohol_consumption_per_week"),
+                 ("screen", "screen_time_hours_per_day")))}),
+b AS (SELECT u.factor, e.band_index, e.label, u.v FROM u
+      JOIN band_edges e ON e.factor = u.factor AND u.x > e.lower AND u.x <= e.upper WHERE u.v IS NOT NULL)"""
+
+HABIT_INTERVALS_NORMAL_SQL = f"""
+WITH {_HABITS_LONG},
+g AS (SELECT factor, band_index, label, count(v) AS n, avg(v) AS m, stddev_samp(v) AS s
+      FROM b GROUP BY factor, band_index, label)
+SELECT factor, band_index, label AS band_label, n, m AS mean,
+       CASE WHEN n >= 2 THEN m - 1.96 * s / sqrt(n) END AS ci_lo,
+       CASE WHEN n >= 2 THEN m + 1.96 * s / sqrt(n) END AS ci_hi
+FROM g
+"""
+
+HABIT_MEAN_SPAN_SQL = f"""
+WITH {_HABITS_LONG},
+g AS (SELECT factor, band_index, avg(v) AS m FROM b GROUP BY factor, band_index)
+SELECT factor, min(m) - 1 AS span_lo, max(m) + 1 AS span_hi FROM g GROUP BY factor
+"""

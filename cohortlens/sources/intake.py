@@ -144,3 +144,55 @@ def intake_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def intake_upload_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per upload: status, declared and present lines, bad numeric fields, resend flag."""
     return audit_uploads(read_table(spark, base_dir, "intake_text"), read_table(spark, base_dir, "upload_batches"))
+
+
+# DuckDB statements of the same results, over views named after the tables.
+def _field_sql(c: str) -> str:
+    unquoted = f"CASE WHEN length({c}) >= 2 AND {c} LIKE '\"%\"' THEN substr({c}, 2, length({c}) - 2) ELSE {c} END"
+    tokens = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+    return f"CASE WHEN ({unquoted}) IN ({tokens}) THEN NULL ELSE ({unquoted}) END"
+
+
+def _typed_sql(raw: str) -> str:
+    field = _field_sql(raw)
+    if raw in TEXT_COLUMNS:
+        return field
+    t = f"regexp_replace({field}, '^ +| +$', '', 'g')"
+    number = (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+              f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END")
+    if raw not in INTEGER_COLUMNS:
+        return number
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) "
+            f"WHEN {number} = floor({number}) AND abs({number}) < 9.223372036854775e18 "
+            f"THEN CAST({number} AS BIGINT) END")
+
+
+_TYPED_COLUMNS = ", ".join(f"{_typed_sql(c)} AS {c}" for c in STUDY_COLUMNS)
+_BAD_FIELDS = " + ".join(
+    f"CAST(({_field_sql(c)}) IS NOT NULL AND ({_typed_sql(c)}) IS NULL AS INTEGER)"
+    for c in STUDY_COLUMNS if c not in TEXT_COLUMNS
+)
+_CHOSEN_SQL = """chosen AS (SELECT upload_id, site_id, received_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY site_id, file_name ORDER BY received_at, upload_id) AS k
+    FROM upload_batches WHERE status = 'loaded') WHERE k = 1)"""
+
+INTAKE_TEXT_PARSE_SQL = f"""
+SELECT upload_id, line_no, {_TYPED_COLUMNS} FROM intake_text
+"""
+
+INTAKE_BATCH_LOAD_SQL = f"""
+WITH {_CHOSEN_SQL}
+SELECT l.upload_id, l.line_no, c.site_id, c.received_at, {_TYPED_COLUMNS}
+FROM intake_text l JOIN chosen c USING (upload_id)
+"""
+
+INTAKE_UPLOAD_AUDIT_SQL = f"""
+WITH p AS (SELECT upload_id, count(*) AS lines_present, sum({_BAD_FIELDS}) AS bad_fields
+           FROM intake_text GROUP BY upload_id),
+m AS (SELECT *, row_number() OVER (PARTITION BY site_id, file_name ORDER BY received_at, upload_id) AS k
+      FROM upload_batches)
+SELECT m.upload_id, m.site_id, m.status, m.declared_rows, coalesce(p.lines_present, 0) AS lines_present,
+       CAST(coalesce(p.bad_fields, 0) AS BIGINT) AS bad_fields, m.k > 1 AS resend,
+       coalesce(p.lines_present, 0) = m.declared_rows AS count_ok
+FROM m LEFT JOIN p USING (upload_id)
+"""
