@@ -2,6 +2,7 @@
 
 from cohortlens.functions.numeric import (
     drop_negative_zero,
+    exact_mean,
     nan_to_null,
     normalize_nan,
     round_even,
@@ -17,6 +18,7 @@ from cohortlens.functions.text import (
 
 __all__ = [
     "drop_negative_zero",
+    "exact_mean",
     "nan_to_null",
     "normalize_nan",
     "round_even",

@@ -57,3 +57,19 @@ def normalize_nan(df: DataFrame) -> DataFrame:
 def safe_div(num: Column | str, den: Column | str) -> Column:
     """Division that gives NULL for a zero or NULL divisor instead of failing."""
     return F.try_divide(_col(num), _col(den))
+
+
+# Precision of the exact sums behind means: 38 digits, 12 after the point.
+EXACT_SUM_TYPE = "decimal(38, 12)"
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Aggregate: the mean from an exact decimal sum, as a DOUBLE.
+
+    A floating sum depends on the order rows are added, which changes with
+    partitioning; a mean that lands on a rounding tie would then round
+    differently from run to run.  Summing the values as decimals is exact,
+    so the mean - and everything rounded from it - is the same whatever the
+    partitioning.
+    """
+    return F.avg(_col(c).cast(EXACT_SUM_TYPE)).cast("double")

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numeric import exact_mean
 from cohortlens.operators.grouping import drop_null_keys
 from cohortlens.operators.quantiles import quantiles_wide, value_counts
 
@@ -193,7 +194,7 @@ def scatter_cells(df: DataFrame, x: str, y: str, hue: Sequence[str] = (),
         *[_d(c).alias(f"_m_{name}") for name, c in means.items()],
     )
     return cells.groupBy(*hue, "bin_x", "bin_y").agg(
-        F.count(F.lit(1)).alias("n"), *[F.avg(f"_m_{name}").alias(name) for name in means]
+        F.count(F.lit(1)).alias("n"), *[exact_mean(f"_m_{name}").alias(name) for name in means]
     )
 
 

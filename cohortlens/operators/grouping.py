@@ -12,11 +12,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import round_even, safe_div
+from cohortlens.functions.numeric import exact_mean, round_even, safe_div
 from cohortlens.operators.quantiles import quantiles_wide
 
 _AGGS = {
-    "mean": lambda c: F.avg(c),
+    "mean": lambda c: exact_mean(c),
     "std": lambda c: F.stddev_samp(c),
     "count": lambda c: F.count(c),
     "min": lambda c: F.min(c),
@@ -38,7 +38,7 @@ def group_means(df: DataFrame, by: Sequence[str], measures: Sequence[str],
     """Mean of each measure per group, each over its own present values."""
     names = list(names or [f"mean_{m}" for m in measures])
     base = drop_null_keys(df, by)
-    return base.groupBy(*by).agg(*[F.avg(F.col(m)).alias(n) for m, n in zip(measures, names)])
+    return base.groupBy(*by).agg(*[exact_mean(F.col(m)).alias(n) for m, n in zip(measures, names)])
 
 
 def group_summary(df: DataFrame, by: Sequence[str], measure: str,
@@ -80,7 +80,7 @@ def named_aggs(df: DataFrame, by: Sequence[str], specs: Mapping[str, tuple[str,
 def prevalence_pct(flag: Column | str) -> Column:
     """Aggregate: mean of a 0/1 outcome times 100."""
     flag = F.col(flag) if isinstance(flag, str) else flag
-    return F.avg(flag) * F.lit(100.0)
+    return exact_mean(flag) * F.lit(100.0)
 
 
 def standard_error(std: Column | str, n: Column | str) -> Column:
@@ -121,7 +121,7 @@ def means_all_levels(df: DataFrame, levels: DataFrame, keys: Sequence[str], meas
     """
     keys = list(keys)
     agg = drop_null_keys(df, keys).where(F.col(measure).isNotNull()).groupBy(*keys).agg(
-        F.count(F.col(measure)).alias(count_name), F.avg(F.col(measure)).alias(mean_name)
+        F.count(F.col(measure)).alias(count_name), exact_mean(F.col(measure)).alias(mean_name)
     )
     out = levels.join(agg, keys, "left")
     return out.withColumn(count_name, F.coalesce(F.col(count_name), F.lit(0).cast("long")))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import round_even, safe_div
+from cohortlens.functions.numeric import exact_mean, round_even, safe_div
 from cohortlens.operators.projection import unpivot_columns
 from cohortlens.operators.quantiles import (
     approx_quantiles,
@@ -43,7 +43,7 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         x = F.col(c).cast("double")
         aggs += [
             F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
+            exact_mean(x).alias(f"mean{i}"),
             F.stddev_samp(x).alias(f"std{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from cohortlens.functions.numeric import exact_mean
 from cohortlens.operators.distributions import even_grid
 from cohortlens.operators.grouping import drop_null_keys
 from cohortlens.operators.quantiles import value_counts
@@ -134,7 +135,7 @@ def bootstrap_mean_ci(df: DataFrame, by: Sequence[str], value_col: str, replicat
     alpha = (1.0 - level) / 2.0
     present = drop_null_keys(df, by).where(F.col(value_col).isNotNull())
     exact = (present.groupBy(*by) if by else present).agg(
-        F.count(F.col(value_col)).alias("n"), F.avg(F.col(value_col).cast("double")).alias("mean")
+        F.count(F.col(value_col)).alias("n"), exact_mean(F.col(value_col)).alias("mean")
     )
     reps = replicate_means(present, by, value_col, replicates, seed)
     bounds = F.percentile(F.col("mean"), F.array(F.lit(alpha), F.lit(1.0 - alpha)))
@@ -152,7 +153,7 @@ def normal_mean_ci(df: DataFrame, by: Sequence[str], value_col: str, z: float =
     present = drop_null_keys(df, by).where(F.col(value_col).isNotNull())
     x = F.col(value_col).cast("double")
     agg = (present.groupBy(*by) if by else present).agg(
-        F.count(x).alias("n"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("_s")
+        F.count(x).alias("n"), exact_mean(x).alias("mean"), F.stddev_samp(x).alias("_s")
     )
     half = F.lit(z) * F.col("_s") / F.sqrt(F.col("n").cast("double"))
     return agg.select(

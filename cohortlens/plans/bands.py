@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import round_even
+from cohortlens.functions.numeric import exact_mean, round_even
 from cohortlens.operators.binning import (
     BandSpec,
     band_index,
@@ -133,7 +133,7 @@ def habit_band_means(df: DataFrame, band_specs: Mapping[str, BandSpec], naming:
     value_cols = {f: naming(band_specs[f].measure) for f in factors}
     long = bands_long(df, band_specs, factors, [F.col(naming(RISK)).alias("_risk")], value_cols)
     agg = long.where(F.col("band_index").isNotNull() & F.col("_risk").isNotNull()) \
-        .groupBy("factor", "band_index").agg(F.count("_risk").alias("n"), F.avg("_risk").alias("mean"))
+        .groupBy("factor", "band_index").agg(F.count("_risk").alias("n"), exact_mean("_risk").alias("mean"))
     every = all_bands(df.sparkSession, band_specs, factors)
     out = every.join(agg, ["factor", "band_index"], "left")
     return out.select("factor", "band_index", "band_label",
@@ -224,9 +224,9 @@ def activity_tertile_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     _, tertile = activity_tertiles(df)
     t = df.select(tertile.alias("tertile_index"), RISK, BMI, DIAGNOSED).where(F.col("tertile_index").isNotNull())
     agg = t.groupBy("tertile_index").agg(
-        round_even(F.avg(RISK), 2).alias("mean_risk"),
-        round_even(F.avg(BMI), 2).alias("mean_bmi"),
-        round_even(F.avg(DIAGNOSED) * F.lit(100.0), 1).alias("prevalence_pct"),
+        round_even(exact_mean(RISK), 2).alias("mean_risk"),
+        round_even(exact_mean(BMI), 2).alias("mean_bmi"),
+        round_even(exact_mean(DIAGNOSED) * F.lit(100.0), 1).alias("prevalence_pct"),
     )
     low = F.max(F.when(F.col("tertile_index") == 0, F.col("mean_risk")))
     high = F.max(F.when(F.col("tertile_index") == 2, F.col("mean_risk")))
@@ -242,7 +242,7 @@ def prevalence_by_bmi_class_of(df: DataFrame, naming: Naming = RAW) -> DataFrame
     cls = data_bounded_class(F.col(bmi), top, BMI_CLASS_CUTS)
     t = df.select(cls.alias("class_index"), F.col(diagnosed).alias("_d")) \
         .where(F.col("class_index").isNotNull() & F.col("_d").isNotNull())
-    agg = t.groupBy("class_index").agg(F.count("_d").alias("n"), (F.avg("_d") * F.lit(100.0)).alias("_p"))
+    agg = t.groupBy("class_index").agg(F.count("_d").alias("n"), (exact_mean("_d") * F.lit(100.0)).alias("_p"))
     # The result has at most one row per class, so ranking it in one window is bounded.
     rank = F.row_number().over(Window.orderBy(F.col("_p"), F.col("class_index")))
     labels = F.element_at(F.array(*[F.lit(x) for x in BMI_CLASS_LABELS]), F.col("class_index") + 1)
@@ -269,10 +269,10 @@ SELECT band_index, label AS band_label, {stats} FROM b GROUP BY band_index, labe
 """
 
 
-_MEAN_MEDIAN_COUNT = (f"{sql_round('avg(v)', 2)} AS mean_risk, {sql_round('median(v)', 2)} AS median_risk, "
+_MEAN_MEDIAN_COUNT = (f"{sql_round('CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_risk, {sql_round('median(v)', 2)} AS median_risk, "
                       "count(v) AS n")
 
-RISK_BY_AGE_BAND_SQL = _band_sql("age", "age", f"{sql_round('avg(v)', 2)} AS mean_risk")
+RISK_BY_AGE_BAND_SQL = _band_sql("age", "age", f"{sql_round('CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_risk")
 RISK_BY_SCREEN_BAND_SQL = _band_sql("screen", "screen_time_hours_per_day", _MEAN_MEDIAN_COUNT)
 RISK_BY_DIET_BAND_SQL = _band_sql("diet", "diet_score", _MEAN_MEDIAN_COUNT)
 RISK_BY_SLEEP_BAND_SQL = _band_sql("sleep", "sleep_hours_per_day", _MEAN_MEDIAN_COUNT)
@@ -284,7 +284,7 @@ b AS (SELECT r.diabetes_risk_score AS v, e.band_index, e.label
       FROM r JOIN band_edges e ON e.factor = 'activity'
        AND r.physical_activity_minutes_per_week > e.lower AND r.physical_activity_minutes_per_week <= e.upper
       WHERE r.diabetes_risk_score IS NOT NULL),
-g AS (SELECT band_index, label, avg(v) AS m, median(v) AS md, stddev_samp(v) AS s, count(v) AS n
+g AS (SELECT band_index, label, CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) AS m, median(v) AS md, stddev_samp(v) AS s, count(v) AS n
       FROM b GROUP BY band_index, label),
 c AS (SELECT (max(m) FILTER (WHERE label = 'sedentary') - max(m) FILTER (WHERE label = 'high'))
              / nullif(max(m) FILTER (WHERE label = 'high'), 0) * 100 AS excess FROM g)
@@ -304,7 +304,7 @@ u AS (UNPIVOT (SELECT diabetes_risk_score AS v, CAST(physical_activity_minutes_p
                FROM r WHERE diabetes_risk_score IS NOT NULL)
       ON activity, diet, sleep, alcohol, screen INTO NAME factor VALUE x),
 e AS (SELECT band_edges.* FROM band_edges JOIN f USING (factor)),
-a AS (SELECT e.factor, e.band_index, count(u.v) AS n, avg(u.v) AS m
+a AS (SELECT e.factor, e.band_index, count(u.v) AS n, CAST(avg(CAST(u.v AS DECIMAL(38, 12))) AS DOUBLE) AS m
       FROM e LEFT JOIN u ON u.factor = e.factor AND u.x > e.lower AND u.x <= e.upper
       GROUP BY e.factor, e.band_index)
 SELECT a.factor, a.band_index, e.label AS band_label, a.n, {sql_round('a.m', 2)} AS mean_risk
@@ -368,8 +368,8 @@ FROM g CROSS JOIN q LEFT JOIN c USING (tertile_index)
 
 ACTIVITY_TERTILE_PROFILE_SQL = f"""
 WITH {_TERTILES_SQL},
-g AS (SELECT tertile_index, {sql_round('avg(diabetes_risk_score)', 2)} AS mean_risk,
-             {sql_round('avg(bmi)', 2)} AS mean_bmi, {sql_round('avg(diagnosed_diabetes) * 100', 1)} AS prevalence_pct
+g AS (SELECT tertile_index, {sql_round('CAST(avg(CAST(diabetes_risk_score AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_risk,
+             {sql_round('CAST(avg(CAST(bmi AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_bmi, {sql_round('CAST(avg(CAST(diagnosed_diabetes AS DECIMAL(38, 12))) AS DOUBLE) * 100', 1)} AS prevalence_pct
       FROM t GROUP BY tertile_index),
 c AS (SELECT (max(mean_risk) FILTER (WHERE tertile_index = 0) - max(mean_risk) FILTER (WHERE tertile_index = 2))
              / nullif(max(mean_risk) FILTER (WHERE tertile_index = 2), 0) * 100 AS excess FROM g)
@@ -385,7 +385,7 @@ m AS (SELECT max(bmi) AS top FROM r),
 c AS (SELECT CASE WHEN bmi = m.top THEN NULL WHEN bmi < 25 THEN 0 WHEN bmi < 30 THEN 1 ELSE 2 END AS k,
              diagnosed_diabetes AS d
       FROM r, m WHERE bmi IS NOT NULL AND diagnosed_diabetes IS NOT NULL),
-g AS (SELECT k, count(d) AS n, avg(d) * 100 AS p FROM c WHERE k IS NOT NULL GROUP BY k)
+g AS (SELECT k, count(d) AS n, CAST(avg(CAST(d AS DECIMAL(38, 12))) AS DOUBLE) * 100 AS p FROM c WHERE k IS NOT NULL GROUP BY k)
 SELECT CAST(k AS INTEGER) AS class_index,
        CASE k WHEN 0 THEN 'under_or_normal' WHEN 1 THEN 'overweight' ELSE 'obese' END AS label,
        n, {sql_round('p', 2)} AS prevalence_pct, CAST(row_number() OVER (ORDER BY p, k) AS INTEGER) AS rank

@@ -140,7 +140,7 @@ FROM range(100), f WHERE f.n >= 2 AND f.sxx > 0
 def _cells_sql(x: str, y: str, hue: str | None, means: dict[str, str]) -> str:
     keep = f"{hue} IS NOT NULL AND " if hue else ""
     hue_sel = f"{hue}, " if hue else ""
-    mean_sel = "".join(f", avg({c}) AS {name}" for name, c in means.items())
+    mean_sel = "".join(f", CAST(avg(CAST({c} AS DECIMAL(38, 12))) AS DOUBLE) AS {name}" for name, c in means.items())
     return f"""
 WITH {_R},
 p AS (SELECT * FROM r WHERE {keep}{x} IS NOT NULL AND {y} IS NOT NULL),

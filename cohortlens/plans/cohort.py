@@ -120,7 +120,7 @@ _NUMERIC_PLAN = " UNION ALL ".join(
     f"""SELECT '{name}' AS column_name, 'numeric' AS kind, count({_q(name)}) AS n_present,
         CASE WHEN count({_q(name)}) < 3 THEN NULL WHEN min({_q(name)}) = max({_q(name)}) THEN 0.0
              ELSE skewness(CAST({_q(name)} AS DOUBLE)) END AS skewness,
-        avg(CAST({_q(name)} AS DOUBLE)) AS mean, median(CAST({_q(name)} AS DOUBLE)) AS median,
+        CAST(avg(CAST(CAST({_q(name)} AS DOUBLE) AS DECIMAL(38, 12))) AS DOUBLE) AS mean, median(CAST({_q(name)} AS DOUBLE)) AS median,
         NULL::VARCHAR AS mode FROM p"""
     for name in CLEAN_NUMERIC
 )
@@ -164,7 +164,7 @@ FROM plan
 CLEANED_NUMERIC_PROFILE_SQL = f"""
 WITH {_COHORT},
 u AS ({" UNION ALL ".join(f"SELECT '{n}' AS column_name, {_q(n)} AS v FROM c" for n in CLEAN_NUMERIC)})
-SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+SELECT column_name, count(v) AS count, CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM u GROUP BY column_name
 """
@@ -179,7 +179,7 @@ SELECT column_name, level, n, {sql_round('n / sum(n) OVER (PARTITION BY column_n
 
 CLEANED_RISK_BY_SMOKING_SQL = f"""
 WITH {_COHORT},
-g AS (SELECT "Smoking", avg("Diabetes Risk Score") AS m, stddev_samp("Diabetes Risk Score") AS s,
+g AS (SELECT "Smoking", CAST(avg(CAST("Diabetes Risk Score" AS DECIMAL(38, 12))) AS DOUBLE) AS m, stddev_samp("Diabetes Risk Score") AS s,
              count("Diabetes Risk Score") AS n
       FROM c WHERE "Smoking" IS NOT NULL GROUP BY "Smoking" HAVING count("Diabetes Risk Score") > 0)
 SELECT "Smoking", {sql_round('m', 2)} AS mean_risk, {sql_round('s', 2)} AS std_risk, n,
@@ -192,7 +192,7 @@ WITH {_COHORT},
 b AS (SELECT c."Diabetes Risk Score" AS v, e.band_index, e.label
       FROM c JOIN band_edges e ON e.factor = 'age' AND c."Age" > e.lower AND c."Age" <= e.upper
       WHERE c."Diabetes Risk Score" IS NOT NULL)
-SELECT band_index, label AS band_label, count(v) AS n, {sql_round('avg(v)', 2)} AS mean_risk
+SELECT band_index, label AS band_label, count(v) AS n, {sql_round('CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_risk
 FROM b GROUP BY band_index, label
 """
 
@@ -202,7 +202,7 @@ m AS (SELECT max("Body Mass Index") AS top FROM c),
 k AS (SELECT CASE WHEN "Body Mass Index" = m.top THEN NULL WHEN "Body Mass Index" < 25 THEN 0
                   WHEN "Body Mass Index" < 30 THEN 1 ELSE 2 END AS k, "Diabetes Status" AS d
       FROM c, m WHERE "Body Mass Index" IS NOT NULL AND "Diabetes Status" IS NOT NULL),
-g AS (SELECT k, count(d) AS n, avg(d) * 100 AS p FROM k WHERE k IS NOT NULL GROUP BY k)
+g AS (SELECT k, count(d) AS n, CAST(avg(CAST(d AS DECIMAL(38, 12))) AS DOUBLE) * 100 AS p FROM k WHERE k IS NOT NULL GROUP BY k)
 SELECT CAST(k AS INTEGER) AS class_index,
        CASE k WHEN 0 THEN 'under_or_normal' WHEN 1 THEN 'overweight' ELSE 'obese' END AS label,
        n, {sql_round('p', 2)} AS prevalence_pct, CAST(row_number() OVER (ORDER BY p, k) AS INTEGER) AS rank
@@ -217,7 +217,7 @@ u AS ({" UNION ALL ".join(
     for f, n in (("activity", "Physical Activity"), ("diet", "Diet"), ("sleep", "Sleep Hours"),
                  ("alcohol", "Alcohol per Week"), ("screen", "Screen Time")))}),
 e AS (SELECT * FROM band_edges WHERE factor IN ('activity', 'diet', 'sleep', 'alcohol', 'screen')),
-a AS (SELECT e.factor, e.band_index, e.label, count(u.v) AS n, avg(u.v) AS m
+a AS (SELECT e.factor, e.band_index, e.label, count(u.v) AS n, CAST(avg(CAST(u.v AS DECIMAL(38, 12))) AS DOUBLE) AS m
       FROM e LEFT JOIN u ON u.factor = e.factor AND u.x > e.lower AND u.x <= e.upper
       GROUP BY e.factor, e.band_index, e.label)
 SELECT factor, band_index, label AS band_label, n, {sql_round('m', 2)} AS mean_risk FROM a

@@ -162,20 +162,20 @@ _HEALTHY_SQL = (
 
 MEANS_BY_GENDER_SQL = f"""
 WITH {_R}
-SELECT gender, {sql_round('avg(bmi)', 2)} AS mean_bmi, {sql_round('avg(diabetes_risk_score)', 2)} AS mean_risk
+SELECT gender, {sql_round('CAST(avg(CAST(bmi AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_bmi, {sql_round('CAST(avg(CAST(diabetes_risk_score AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_risk
 FROM r WHERE gender IS NOT NULL GROUP BY gender
 """
 
 MEANS_BY_DIAGNOSIS_SQL = f"""
 WITH {_R}
-SELECT diagnosed_diabetes, {sql_round('avg(age)', 2)} AS mean_age, {sql_round('avg(bmi)', 2)} AS mean_bmi,
-       {sql_round('avg(diabetes_risk_score)', 2)} AS mean_risk
+SELECT diagnosed_diabetes, {sql_round('CAST(avg(CAST(age AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_age, {sql_round('CAST(avg(CAST(bmi AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_bmi,
+       {sql_round('CAST(avg(CAST(diabetes_risk_score AS DECIMAL(38, 12))) AS DOUBLE)', 2)} AS mean_risk
 FROM r WHERE diagnosed_diabetes IS NOT NULL GROUP BY diagnosed_diabetes
 """
 
 RISK_BY_SMOKING_SQL = f"""
 WITH {_R},
-g AS (SELECT smoking_status, avg(diabetes_risk_score) AS m, stddev_samp(diabetes_risk_score) AS s,
+g AS (SELECT smoking_status, CAST(avg(CAST(diabetes_risk_score AS DECIMAL(38, 12))) AS DOUBLE) AS m, stddev_samp(diabetes_risk_score) AS s,
              count(diabetes_risk_score) AS n
       FROM r WHERE smoking_status IS NOT NULL GROUP BY smoking_status HAVING count(diabetes_risk_score) > 0)
 SELECT smoking_status, {sql_round('m', 2)} AS mean_risk, {sql_round('s', 2)} AS std_risk, n,
@@ -185,7 +185,7 @@ FROM g
 
 RISK_BY_FAMILY_HISTORY_SQL = f"""
 WITH {_R},
-g AS (SELECT family_history_diabetes AS k, avg(diabetes_risk_score) AS m, median(diabetes_risk_score) AS md,
+g AS (SELECT family_history_diabetes AS k, CAST(avg(CAST(diabetes_risk_score AS DECIMAL(38, 12))) AS DOUBLE) AS m, median(diabetes_risk_score) AS md,
              stddev_samp(diabetes_risk_score) AS s
       FROM r WHERE family_history_diabetes IS NOT NULL AND diabetes_risk_score IS NOT NULL
       GROUP BY family_history_diabetes),
@@ -206,7 +206,7 @@ SELECT record_id, CAST({_HEALTHY_SQL} AS INTEGER) AS healthy FROM r
 RISK_BY_HEALTHY_HABITS_SQL = f"""
 WITH {_R},
 f AS (SELECT CAST({_HEALTHY_SQL} AS INTEGER) AS healthy, diabetes_risk_score AS v FROM r),
-g AS (SELECT healthy, avg(v) AS m, median(v) AS md, stddev_samp(v) AS s, count(v) AS n
+g AS (SELECT healthy, CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) AS m, median(v) AS md, stddev_samp(v) AS s, count(v) AS n
       FROM f WHERE v IS NOT NULL GROUP BY healthy),
 c AS (SELECT max(m) FILTER (WHERE healthy = 0) - max(m) FILTER (WHERE healthy = 1) AS gap FROM g)
 SELECT healthy, CASE healthy WHEN 0 THEN 'unhealthy' WHEN 1 THEN 'healthy' END AS label,

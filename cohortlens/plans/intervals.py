@@ -82,7 +82,7 @@ b AS (SELECT u.factor, e.band_index, e.label, u.v FROM u
 
 HABIT_INTERVALS_NORMAL_SQL = f"""
 WITH {_HABITS_LONG},
-g AS (SELECT factor, band_index, label, count(v) AS n, avg(v) AS m, stddev_samp(v) AS s
+g AS (SELECT factor, band_index, label, count(v) AS n, CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) AS m, stddev_samp(v) AS s
       FROM b GROUP BY factor, band_index, label)
 SELECT factor, band_index, label AS band_label, n, m AS mean,
        CASE WHEN n >= 2 THEN m - 1.96 * s / sqrt(n) END AS ci_lo,
@@ -92,6 +92,6 @@ FROM g
 
 HABIT_MEAN_SPAN_SQL = f"""
 WITH {_HABITS_LONG},
-g AS (SELECT factor, band_index, avg(v) AS m FROM b GROUP BY factor, band_index)
+g AS (SELECT factor, band_index, CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) AS m FROM b GROUP BY factor, band_index)
 SELECT factor, min(m) - 1 AS span_lo, max(m) + 1 AS span_hi FROM g GROUP BY factor
 """

@@ -72,7 +72,7 @@ _TEXT_LONG = "u AS (" + " UNION ALL ".join(
 
 NUMERIC_PROFILE_SQL = f"""
 WITH {_R}, {_NUMERIC_LONG}
-SELECT column_name, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+SELECT column_name, count(v) AS count, CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
 FROM u GROUP BY column_name
 """
@@ -88,7 +88,7 @@ FROM c
 EXTENDED_PROFILE_SQL = f"""
 WITH {_R}, {_NUMERIC_LONG},
 m AS (SELECT column_name, median(v) AS median, max(v) - min(v) AS value_range,
-             CASE WHEN avg(v) <> 0 THEN stddev_samp(v) / avg(v) END AS cv
+             CASE WHEN CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) <> 0 THEN stddev_samp(v) / CAST(avg(CAST(v AS DECIMAL(38, 12))) AS DOUBLE) END AS cv
       FROM u GROUP BY column_name),
 f AS (SELECT column_name, v, count(*) AS n FROM u WHERE v IS NOT NULL GROUP BY column_name, v),
 o AS (SELECT column_name, v AS mode FROM (
