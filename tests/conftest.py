@@ -47,7 +47,10 @@ def rows_close(got, want, rel=1e-9, abs_tol=1e-9) -> bool:
             return False
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, (int, float)):
-                if math.isnan(a) or math.isnan(b) or not math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol):
+                if math.isnan(a) or math.isnan(b):
+                    if not (math.isnan(a) and math.isnan(b)):
+                        return False
+                elif not math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol):
                     return False
             elif a != b:
                 return False
