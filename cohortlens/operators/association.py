@@ -38,35 +38,37 @@ def pearson(df: DataFrame, x: str, y: str) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson r of every ordered pair, diagonal included, missing values dropped per pair.
 
-    Long form (col_x, col_y, n, r).  Each unordered pair is aggregated once in
-    a single wide aggregate and mirrored, so the matrix is exactly symmetric;
-    the diagonal is 1 wherever it is defined.
+    Long form (col_x, col_y, n, r).  Each row is spread into one (pair, x, y)
+    row per unordered pair inside the scan stage (two arrays zipped and
+    exploded by position, which stays in generated code), and one grouped aggregate
+    keyed by the pair index sums the pair moments.  The partial aggregate
+    leaves one row per pair per task, so the shuffle carries
+    tasks x pairs rows whatever the table's length, and the plan stays the
+    same small size however many columns are paired.  Each unordered pair is
+    mirrored, so the matrix is exactly symmetric; the diagonal is 1 wherever
+    it is defined.
     """
     cols = list(columns)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            k = len(pairs)
-            pairs.append((a, b, k))
-            aggs += [
-                F.regr_count(_d(b), _d(a)).alias(f"n{k}"),
-                F.regr_sxx(_d(b), _d(a)).alias(f"sxx{k}"),
-                F.regr_syy(_d(b), _d(a)).alias(f"syy{k}"),
-                F.regr_sxy(_d(b), _d(a)).alias(f"sxy{k}"),
-            ]
-    wide = df.agg(*aggs)
-    structs = []
-    for a, b, k in pairs:
-        n, sxx, syy, sxy = (F.col(f"{p}{k}") for p in ("n", "sxx", "syy", "sxy"))
-        if a == b:
-            r = F.when((n >= 2) & (sxx > 0), F.lit(1.0))
-        else:
-            r = _r(sxy, sxx, syy, n)
-        structs.append(F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), n.alias("n"), r.alias("r")))
-        if a != b:
-            structs.append(F.struct(F.lit(b).alias("col_x"), F.lit(a).alias("col_y"), n.alias("n"), r.alias("r")))
-    return wide.select(F.inline(F.array(*structs)))
+    pairs = [(a, cols[j]) for i, a in enumerate(cols) for j in range(i, len(cols))]
+    xs = F.array(*[_d(a) for a, _ in pairs]).alias("x")
+    ys = F.array(*[_d(b) for _, b in pairs]).alias("y")
+    spread = df.select(F.posexplode(F.arrays_zip(xs, ys)).alias("pair", "v")).select(
+        "pair", F.col("v.x").alias("x"), F.col("v.y").alias("y"))
+    moments = spread.groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    n, sxx, syy, sxy = (F.col(c) for c in ("n", "sxx", "syy", "sxy"))
+    diagonal = F.col("_p.a") == F.col("_p.b")
+    r = F.when(diagonal, F.when((n >= 2) & (sxx > 0), F.lit(1.0))).otherwise(_r(sxy, sxx, syy, n))
+    named = moments.select(F.element_at(names, F.col("pair") + 1).alias("_p"), n.alias("n"), r.alias("r"))
+    mirrored = F.when(diagonal, F.array(F.struct(F.col("_p.a").alias("col_x"), F.col("_p.b").alias("col_y")))).otherwise(
+        F.array(F.struct(F.col("_p.a").alias("col_x"), F.col("_p.b").alias("col_y")),
+                F.struct(F.col("_p.b").alias("col_x"), F.col("_p.a").alias("col_y"))))
+    return named.select(F.explode(mirrored).alias("_xy"), "n", "r").select("_xy.col_x", "_xy.col_y", "n", "r")
 
 
 def linear_fit(df: DataFrame, x: str, y: str, with_r: bool = False) -> DataFrame:
