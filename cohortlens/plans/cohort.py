@@ -35,19 +35,30 @@ def cohort_fill_plan(unique: DataFrame) -> DataFrame:
     return fill_plan(unique, CLEAN_NUMERIC, CLEAN_TEXT)
 
 
+def unique_study_rows(df: DataFrame) -> DataFrame:
+    """The 26 study columns of a records frame, rows equal on all of them kept once."""
+    return dedupe_rows(project_study_columns(df))
+
+
+def fill_cohort(unique: DataFrame) -> DataFrame:
+    """Fill the missing values of deduplicated study rows from those same rows."""
+    return impute(unique, cohort_fill_plan(unique), CLEAN_NUMERIC, CLEAN_TEXT)
+
+
 def clean_cohort_of(df: DataFrame) -> DataFrame:
     """Project, deduplicate and impute a records frame."""
-    unique = dedupe_rows(project_study_columns(df))
-    return impute(unique, cohort_fill_plan(unique), CLEAN_NUMERIC, CLEAN_TEXT)
+    return fill_cohort(unique_study_rows(df))
 
 
 def clean_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned cohort of a data folder, stored once in the checkpoint folder.
+    """The cleaned cohort of a data folder, over deduplicated rows stored once.
 
-    Every analysis of the cleaned cohort reads this stored table, so the
-    deduplication shuffle and the fill statistics run once.
+    The deduplication shuffle runs once: its result is written to the
+    checkpoint folder, the fill statistics read the stored rows, and the fill
+    itself is a projection of literals over them inside the scan stage.
     """
-    return materialize(clean_cohort_of(records(spark, base_dir)), "cleaned-cohort")
+    unique = materialize(unique_study_rows(records(spark, base_dir)), "cohort-unique")
+    return fill_cohort(unique)
 
 
 def imputation_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:

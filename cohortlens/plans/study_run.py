@@ -1,9 +1,10 @@
 """The study's full run: clean once, then every profile, comparison and figure table.
 
-The cleaned cohort is built once and stored (parquet, reused when a finished
-copy exists), and every analysis reads the stored table under the study's
-column names, so the cleaning shuffle runs once per run instead of once per
-analysis and the analyses start from a short lineage.  Each result table is
+The deduplicated rows and the cleaned cohort are built once and stored
+(parquet, reused when a finished copy exists), and every analysis reads the
+stored cohort under the study's column names, so the cleaning shuffle runs
+once per run instead of once per analysis and the analyses start from a
+short lineage.  Each result table is
 written to its own folder under the output folder; the returned index lists
 the tables with their row counts.
 """
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ from cohortlens.operators.distributions import box_summary, density_curve, histo
 from cohortlens.operators.grouping import group_means
 from cohortlens.operators.resampling import bootstrap_mean_ci, regression_band
 from cohortlens.plans.bands import band_risk_summary, habit_risk_table_of, prevalence_by_bmi_class_of
-from cohortlens.plans.cohort import clean_cohort_of
+from cohortlens.plans.cohort import fill_cohort, unique_study_rows
 from cohortlens.plans.common import CLEANED, records, specs
 from cohortlens.plans.comparisons import clinical_correlations_of, healthy_flag, risk_by_smoking_of
 from cohortlens.plans.profiles import categorical_profile_of, numeric_profile_of
@@ -81,21 +83,29 @@ def study_tables(clean: DataFrame, band_specs) -> dict[str, Callable[[], DataFra
     }
 
 
-def run_study(spark: SparkSession, base_dir: str, output_dir: str, refresh: bool = False) -> DataFrame:
+def run_study(spark: SparkSession, base_dir: str, output_dir: str, refresh: bool = False,
+              parallel_jobs: int = 4) -> DataFrame:
     """Clean the extract of ``base_dir`` and write every study table under ``output_dir``.
 
-    Returns one row per table: table, path and rows.
+    The deduplicated rows and the cleaned cohort are stored first; the
+    result tables are small aggregates over the stored cohort, written by up
+    to ``parallel_jobs`` concurrent Spark jobs so that the many short scans
+    keep the executors busy.  Returns one row per table: table, path and rows.
     """
     out = output_dir.rstrip("/")
-    clean = load_or_build(spark, f"{out}/cleaned_cohort",
-                          lambda: clean_cohort_of(records(spark, base_dir)), refresh=refresh)
+    unique = load_or_build(spark, f"{out}/unique_rows",
+                           lambda: unique_study_rows(records(spark, base_dir)), refresh=refresh)
+    clean = load_or_build(spark, f"{out}/cleaned_cohort", lambda: fill_cohort(unique), refresh=refresh)
     band_specs = specs(spark, base_dir)
-    index = []
-    for name, build in study_tables(clean, band_specs).items():
+
+    def write(item: tuple[str, Callable[[], DataFrame]]) -> tuple[str, str, int]:
+        name, build = item
         path = f"{out}/{name}"
         build().write.mode("overwrite").parquet(path)
-        rows = spark.read.parquet(path).count()
-        index.append((name, path, rows))
+        return name, path, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        index = list(pool.map(write, study_tables(clean, band_specs).items()))
     return spark.createDataFrame(index, "table string, path string, rows bigint")
 
 

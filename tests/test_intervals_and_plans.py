@@ -83,3 +83,19 @@ def test_bootstrap_ships_value_counts_not_rows(spark):
     df = spark.range(200000).select(F.lit("g").alias("g"), (F.col("id") % 3).cast("double").alias("v"))
     row = bootstrap_mean_ci(df, ["g"], "v", replicates=200, seed=2).first()
     assert row["n"] == 200000 and row["ci_lo"] < row["mean"] < row["ci_hi"]
+
+
+def test_study_run_tables_match_the_cleaned_queries(spark, small_dir, tmp_path):
+    from cohortlens.plans import cohort, study_run
+    from cohortlens.plans.common import specs
+    from tests.conftest import rows_close
+
+    index = {r["table"]: r for r in study_run.run_study(spark, small_dir, str(tmp_path / "study")).collect()}
+    assert len(index) == len(study_run.study_tables(cohort.clean_cohort(spark, small_dir), specs(spark, small_dir)))
+    assert all(r["rows"] > 0 for r in index.values())
+    for table, job in [("numeric_profile", cohort.cleaned_numeric_profile),
+                       ("risk_by_smoking", cohort.cleaned_risk_by_smoking),
+                       ("clinical_correlations", cohort.cleaned_clinical_correlations),
+                       ("prevalence_by_bmi_class", cohort.cleaned_prevalence_by_bmi_class)]:
+        stored = spark.read.parquet(index[table]["path"]).collect()
+        assert rows_close(stored, job(spark, small_dir).collect()), table
