@@ -70,7 +70,7 @@ def imputation_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_cohort_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, rows kept, duplicates removed and cells filled by the cleaning."""
     projected = project_study_columns(records(spark, base_dir))
-    unique = dedupe_rows(projected)
+    unique = materialize(dedupe_rows(projected), "cohort-unique")
     plan = cohort_fill_plan(unique)
     rows_read = projected.select(F.count(F.lit(1))).scalar()
     rows_kept = unique.select(F.count(F.lit(1))).scalar()

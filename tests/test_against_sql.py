@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from cohortlens.plans import bands, charts, cohort, comparisons, intervals, profiles
+from cohortlens.plans import bands, charts, cohort, comparisons, demographics, intervals, profiles
 from cohortlens.sources import intake
 from tests.conftest import rows_close
 
@@ -68,6 +68,8 @@ JOBS = {
     "cleaned_habit_risk_table": (cohort.cleaned_habit_risk_table, cohort.CLEANED_HABIT_RISK_TABLE_SQL),
     "cleaned_clinical_correlations": (cohort.cleaned_clinical_correlations,
                                       cohort.CLEANED_CLINICAL_CORRELATIONS_SQL),
+    "risk_by_education": (demographics.risk_by_education, demographics.RISK_BY_EDUCATION_SQL),
+    "risk_by_site_setting": (demographics.risk_by_site_setting, demographics.RISK_BY_SITE_SETTING_SQL),
 }
 
 
