@@ -1,8 +1,9 @@
 """Risk by the demographic and site attributes the visit records carry.
 
-These reports extend the study's group comparisons to education level and
-to where the visit took place (the clinic's setting and country, from the
-``sites`` table).
+These reports extend the study's group comparisons to education level, to
+employment, to blood-pressure class and to where the visit took place (the
+clinic's setting and country, from the ``sites`` table), and report how long
+each clinic takes to deliver its visits.
 """
 
 from __future__ import annotations
@@ -12,11 +13,21 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import exact_mean, round_even
 from cohortlens.operators.grouping import group_summary, prevalence_pct
+from cohortlens.operators.quantiles import quantiles_wide
 from cohortlens.plans.common import RECORDS_CTE, records, sql_round
 from cohortlens.sources.tables import read_table
 from cohortlens.study import DIAGNOSED, RISK
 
 EDUCATION = "education_level"
+EMPLOYMENT = "employment_status"
+
+# Blood-pressure classes of the 2017 ACC/AHA guideline, in order: upper bounds
+# (exclusive) of systolic and diastolic pressure for normal and elevated, and
+# the lower bounds of stage 1 and stage 2 hypertension (mmHg).
+BP_CLASS_LABELS = ("normal", "elevated", "stage_1", "stage_2")
+BP_ELEVATED_SYSTOLIC = 120
+BP_STAGE1_SYSTOLIC, BP_STAGE1_DIASTOLIC = 130, 80
+BP_STAGE2_SYSTOLIC, BP_STAGE2_DIASTOLIC = 140, 90
 
 
 def risk_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,6 +69,79 @@ def risk_by_site_setting(spark: SparkSession, base_dir: str) -> DataFrame:
                       round_even("prevalence_pct", 2).alias("prevalence_pct"))
 
 
+def risk_by_employment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits, mean risk and diabetes prevalence (2 places) per employment status.
+
+    Records as given; visits with no employment status are left out, and
+    each mean is over its own present values.
+    """
+    df = records(spark, base_dir).where(F.col(EMPLOYMENT).isNotNull())
+    out = df.groupBy(EMPLOYMENT).agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        exact_mean(F.col(RISK)).alias("mean_risk"),
+        prevalence_pct(F.col(DIAGNOSED)).alias("prevalence_pct"),
+    )
+    return out.select(EMPLOYMENT, "n_visits", round_even("mean_risk", 2).alias("mean_risk"),
+                      round_even("prevalence_pct", 2).alias("prevalence_pct"))
+
+
+def bp_class_index(systolic: str = "systolic_bp", diastolic: str = "diastolic_bp"):
+    """0-based blood-pressure class of a visit; NULL when either reading is missing.
+
+    The higher class wins: a visit in stage 2 by either reading is stage 2.
+    """
+    sys_, dia = F.col(systolic), F.col(diastolic)
+    return (
+        F.when(sys_.isNull() | dia.isNull(), F.lit(None).cast("int"))
+        .when((sys_ >= BP_STAGE2_SYSTOLIC) | (dia >= BP_STAGE2_DIASTOLIC), F.lit(3))
+        .when((sys_ >= BP_STAGE1_SYSTOLIC) | (dia >= BP_STAGE1_DIASTOLIC), F.lit(2))
+        .when(sys_ >= BP_ELEVATED_SYSTOLIC, F.lit(1))
+        .otherwise(F.lit(0))
+    )
+
+
+def bp_class_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits, diabetes prevalence and mean risk (2 places) per blood-pressure class.
+
+    Records as given; visits missing either reading are left out, and only
+    classes with visits appear.  One partially aggregated pass.
+    """
+    df = records(spark, base_dir).withColumn("bp_class_index", bp_class_index()) \
+        .where(F.col("bp_class_index").isNotNull())
+    out = df.groupBy("bp_class_index").agg(
+        F.count(F.lit(1)).alias("n_visits"),
+        prevalence_pct(F.col(DIAGNOSED)).alias("prevalence_pct"),
+        exact_mean(F.col(RISK)).alias("mean_risk"),
+    )
+    labels = F.array(*[F.lit(x) for x in BP_CLASS_LABELS])
+    return out.select(
+        "bp_class_index",
+        F.element_at(labels, F.col("bp_class_index") + 1).alias("bp_class"),
+        "n_visits",
+        round_even("prevalence_pct", 2).alias("prevalence_pct"),
+        round_even("mean_risk", 2).alias("mean_risk"),
+    )
+
+
+def visit_ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per clinic: visits and the median, 90th percentile and maximum delivery lag in hours.
+
+    The lag is ``ingested_at - recorded_at``; copies of a record count once.
+    The percentiles are exact (linear interpolation between ranks) and are
+    computed by ranking distinct lags over range-partitioned buckets, so a
+    clinic holding a large share of all visits is split across many tasks
+    instead of being buffered in one.
+    """
+    visits = records(spark, base_dir).select("record_id", "site_id", "recorded_at", "ingested_at") \
+        .dropDuplicates(["record_id"])
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("recorded_at")).cast("double") / F.lit(3.6e9)
+    lags = visits.select("site_id", lag.alias("lag_hours"))
+    stats = lags.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_visits"), F.max("lag_hours").alias("max_lag_hours"))
+    q = quantiles_wide(lags, ["site_id"], "lag_hours", {"median_lag_hours": 0.5, "p90_lag_hours": 0.9})
+    return stats.join(q, "site_id", "left").select(
+        "site_id", "n_visits", "median_lag_hours", "p90_lag_hours", "max_lag_hours")
+
+
 # DuckDB statements of the same results, over views named after the tables.
 _R = RECORDS_CTE
 
@@ -85,3 +169,35 @@ SELECT s.setting, s.country_code, count(*) AS n_visits,
 FROM v JOIN sites s ON v.site_id = s.site_id
 GROUP BY s.setting, s.country_code
 """
+
+RISK_BY_EMPLOYMENT_SQL = f"""
+WITH {_R}
+SELECT employment_status, count(*) AS n_visits,
+       {sql_round(_mean('diabetes_risk_score'), 2)} AS mean_risk,
+       {sql_round(_mean('diagnosed_diabetes') + ' * 100.0', 2)} AS prevalence_pct
+FROM r WHERE employment_status IS NOT NULL
+GROUP BY employment_status
+"""
+
+BP_CLASS_PREVALENCE_SQL = f"""
+WITH {_R}, c AS (
+  SELECT *, CASE WHEN systolic_bp IS NULL OR diastolic_bp IS NULL THEN NULL
+                 WHEN systolic_bp >= 140 OR diastolic_bp >= 90 THEN 3
+                 WHEN systolic_bp >= 130 OR diastolic_bp >= 80 THEN 2
+                 WHEN systolic_bp >= 120 THEN 1 ELSE 0 END AS bp_class_index
+  FROM r)
+SELECT bp_class_index, ['normal', 'elevated', 'stage_1', 'stage_2'][bp_class_index + 1] AS bp_class,
+       count(*) AS n_visits,
+       {sql_round(_mean('diagnosed_diabetes') + ' * 100.0', 2)} AS prevalence_pct,
+       {sql_round(_mean('diabetes_risk_score'), 2)} AS mean_risk
+FROM c WHERE bp_class_index IS NOT NULL
+GROUP BY bp_class_index
+"""
+
+VISIT_INGEST_LAG_SQL = """
+WITH v AS (SELECT DISTINCT record_id, site_id, recorded_at, ingested_at FROM patient_records),
+l AS (SELECT site_id, CAST(epoch_us(ingested_at) - epoch_us(recorded_at) AS DOUBLE) / 3.6e9 AS lag_hours FROM v)
+SELECT site_id, count(*) AS n_visits, quantile_cont(lag_hours, 0.5) AS median_lag_hours,
+       quantile_cont(lag_hours, 0.9) AS p90_lag_hours, max(lag_hours) AS max_lag_hours
+FROM l GROUP BY site_id
+"""

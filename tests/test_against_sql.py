@@ -70,6 +70,9 @@ JOBS = {
                                       cohort.CLEANED_CLINICAL_CORRELATIONS_SQL),
     "risk_by_education": (demographics.risk_by_education, demographics.RISK_BY_EDUCATION_SQL),
     "risk_by_site_setting": (demographics.risk_by_site_setting, demographics.RISK_BY_SITE_SETTING_SQL),
+    "risk_by_employment": (demographics.risk_by_employment, demographics.RISK_BY_EMPLOYMENT_SQL),
+    "bp_class_prevalence": (demographics.bp_class_prevalence, demographics.BP_CLASS_PREVALENCE_SQL),
+    "visit_ingest_lag": (demographics.visit_ingest_lag, demographics.VISIT_INGEST_LAG_SQL),
 }
 
 
