@@ -33,36 +33,29 @@ def _order(columns: Sequence[str]):
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample std, min, max and adjusted skewness per column.
 
-    One aggregate over the rows, reshaped to one row per column.  Skewness is
-    the bias-adjusted sample skewness: NULL below 3 values, 0 for a constant
+    The columns are unpivoted inside the scan stage and aggregated by column
+    name, so each task ships one partial row per column to the shuffle and
+    the plan keeps the same small size however many columns are profiled
+    (a single aggregate with six functions per column compiles slowly and
+    falls out of generated code when the table is wide).  Skewness is the
+    bias-adjusted sample skewness: NULL below 3 values, 0 for a constant
     column.
     """
     cols = list(columns)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"n{i}"),
-            exact_mean(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"std{i}"),
-            F.min(x).alias(f"min{i}"),
-            F.max(x).alias(f"max{i}"),
-            F.skewness(x).alias(f"g{i}"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"std{i}").alias("std"),
-            F.col(f"min{i}").alias("min"),
-            F.col(f"max{i}").alias("max"),
-            F.col(f"g{i}").alias("g1"),
-        )
-        for i, c in enumerate(cols)
-    ])
-    long = wide.select(F.inline(rows))
+    long = unpivot_columns(df, cols)
+    x = F.col("value")
+    out = long.groupBy("column_name").agg(
+        F.count(x).alias("count"),
+        exact_mean(x).alias("mean"),
+        F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
+        F.skewness(x).alias("g1"),
+    )
+    # Every requested column gets a row, with count 0 when the table is empty.
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    out = names.join(out, "column_name", "left").withColumn(
+        "count", F.coalesce(F.col("count"), F.lit(0).cast("long")))
     n = F.col("count").cast("double")
     adjusted = F.col("g1") * F.sqrt(n * (n - F.lit(1.0))) / (n - F.lit(2.0))
     skew = (
@@ -70,7 +63,7 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .when(F.col("min") == F.col("max"), F.lit(0.0))
         .otherwise(adjusted)
     )
-    return long.withColumn("skewness", skew).drop("g1")
+    return out.withColumn("skewness", skew).drop("g1")
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], approximate: bool = False,

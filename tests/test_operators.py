@@ -227,3 +227,13 @@ def test_cleaning_fills_by_skew_and_mode(spark):
     out = clean(df, ["s", "m"], ["t", "empty"])
     assert out.count() == 10
     assert out.where(F.col("s").isNull() | F.col("t").isNull() | F.col("empty").isNull()).count() == 0
+
+
+def test_moments_and_cleaning_of_an_empty_table(spark):
+    from cohortlens.operators.cleaning import clean
+    from cohortlens.operators.profiling import column_moments
+
+    empty = spark.createDataFrame([], "a double, b bigint, t string")
+    moments = {r["column_name"]: r for r in column_moments(empty, ["a", "b"]).collect()}
+    assert set(moments) == {"a", "b"} and all(r["count"] == 0 and r["mean"] is None for r in moments.values())
+    assert clean(empty, ["a", "b"], ["t"]).count() == 0
