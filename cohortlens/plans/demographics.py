@@ -2,13 +2,14 @@
 
 These reports extend the study's group comparisons to education level, to
 employment, to blood-pressure class and to where the visit took place (the
-clinic's setting and country, from the ``sites`` table), and report how long
-each clinic takes to deliver its visits.
+clinic's setting and country, from the ``sites`` table), cross the diagnostic
+ranges of fasting glucose and HbA1c, and report how long each clinic takes to
+deliver its visits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import exact_mean, round_even
@@ -29,6 +30,12 @@ BP_ELEVATED_SYSTOLIC = 120
 BP_STAGE1_SYSTOLIC, BP_STAGE1_DIASTOLIC = 130, 80
 BP_STAGE2_SYSTOLIC, BP_STAGE2_DIASTOLIC = 140, 90
 
+# Diagnostic ranges of the ADA criteria: fasting glucose (mg/dL) and HbA1c (%)
+# at or above which a reading counts as prediabetes and as diabetes.
+GLYCEMIC_LABELS = ("normal", "prediabetes", "diabetes")
+GLUCOSE_PREDIABETES, GLUCOSE_DIABETES = 100, 126
+HBA1C_PREDIABETES, HBA1C_DIABETES = 5.7, 6.5
+
 
 def risk_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk mean, median, std (2 places) and count per education level.
@@ -142,6 +149,38 @@ def visit_ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         "site_id", "n_visits", "median_lag_hours", "p90_lag_hours", "max_lag_hours")
 
 
+def _glycemic_class(value, prediabetes: float, diabetes: float):
+    v = F.col(value)
+    return F.when(v >= diabetes, F.lit(2)).when(v >= prediabetes, F.lit(1)).when(v.isNotNull(), F.lit(0))
+
+
+def glucose_hba1c_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits per pair of diagnostic ranges from fasting glucose and from HbA1c.
+
+    Records as given; visits missing either reading are left out.  One row
+    per non-empty (glucose range, HbA1c range) pair with its visits, its
+    share of all classified visits (percent, 2 places) and whether the two
+    measures agree.  The grouped counts are at most nine rows, so the total
+    behind the shares is a window over that small table.
+    """
+    df = records(spark, base_dir).select(
+        _glycemic_class("glucose_fasting", GLUCOSE_PREDIABETES, GLUCOSE_DIABETES).alias("glucose_class_index"),
+        _glycemic_class("hba1c", HBA1C_PREDIABETES, HBA1C_DIABETES).alias("hba1c_class_index"),
+    ).where(F.col("glucose_class_index").isNotNull() & F.col("hba1c_class_index").isNotNull())
+    counts = df.groupBy("glucose_class_index", "hba1c_class_index").agg(F.count(F.lit(1)).alias("n_visits"))
+    total = F.sum("n_visits").over(Window.partitionBy(F.lit(0)))
+    labels = F.array(*[F.lit(x) for x in GLYCEMIC_LABELS])
+    return counts.select(
+        "glucose_class_index",
+        F.element_at(labels, F.col("glucose_class_index") + 1).alias("glucose_class"),
+        "hba1c_class_index",
+        F.element_at(labels, F.col("hba1c_class_index") + 1).alias("hba1c_class"),
+        "n_visits",
+        round_even(F.col("n_visits").cast("double") * F.lit(100.0) / total.cast("double"), 2).alias("share_pct"),
+        (F.col("glucose_class_index") == F.col("hba1c_class_index")).alias("agree"),
+    )
+
+
 # DuckDB statements of the same results, over views named after the tables.
 _R = RECORDS_CTE
 
@@ -201,3 +240,18 @@ SELECT site_id, count(*) AS n_visits, quantile_cont(lag_hours, 0.5) AS median_la
        quantile_cont(lag_hours, 0.9) AS p90_lag_hours, max(lag_hours) AS max_lag_hours
 FROM l GROUP BY site_id
 """
+
+GLUCOSE_HBA1C_AGREEMENT_SQL = f"""
+WITH {_R}, c AS (
+  SELECT CASE WHEN glucose_fasting >= 126 THEN 2 WHEN glucose_fasting >= 100 THEN 1
+              WHEN glucose_fasting IS NOT NULL THEN 0 END AS g,
+         CASE WHEN hba1c >= 6.5 THEN 2 WHEN hba1c >= 5.7 THEN 1 WHEN hba1c IS NOT NULL THEN 0 END AS h
+  FROM r),
+k AS (SELECT g, h, count(*) AS n FROM c WHERE g IS NOT NULL AND h IS NOT NULL GROUP BY g, h)
+SELECT g AS glucose_class_index, ['normal', 'prediabetes', 'diabetes'][g + 1] AS glucose_class,
+       h AS hba1c_class_index, ['normal', 'prediabetes', 'diabetes'][h + 1] AS hba1c_class,
+       n AS n_visits,
+       {sql_round('CAST(n AS DOUBLE) * 100.0 / CAST(sum(n) OVER () AS DOUBLE)', 2)} AS share_pct,
+       g = h AS agree
+FROM k
+"""

@@ -73,6 +73,7 @@ JOBS = {
     "risk_by_employment": (demographics.risk_by_employment, demographics.RISK_BY_EMPLOYMENT_SQL),
     "bp_class_prevalence": (demographics.bp_class_prevalence, demographics.BP_CLASS_PREVALENCE_SQL),
     "visit_ingest_lag": (demographics.visit_ingest_lag, demographics.VISIT_INGEST_LAG_SQL),
+    "glucose_hba1c_agreement": (demographics.glucose_hba1c_agreement, demographics.GLUCOSE_HBA1C_AGREEMENT_SQL),
 }
 
 
