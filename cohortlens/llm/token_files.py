@@ -27,7 +27,7 @@ from cohortlens.session import materialize, scratch_path
 from cohortlens.sources.tables import read_table
 
 #: A file is closed once it holds so many tokens.
-FILE_TOKENS = 4_000_000
+FILE_TOKENS = 2_000_000
 
 MANIFEST = "file string, documents long, tokens long"
 DOCUMENT = "doc_id long, file string, start_in_file long, n_tokens long, ids binary"
@@ -109,7 +109,8 @@ def corpus_tokens(documents: DataFrame, tokenizer: str, end_id: int, folder: str
         return documents.sparkSession.createDataFrame([], f"{DOCUMENT}, start long")
     before = F.sum("tokens").over(Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1))
     starts = written.select("file", F.coalesce(before, F.lit(0)).alias("file_start"))
-    return read_token_files(documents.sparkSession, folder).join(starts, "file").withColumn("start", F.col("file_start") + F.col("start_in_file")).drop("file_start")
+    # One short row per file: small enough to send to all tasks, so the tokens are not shuffled.
+    return read_token_files(documents.sparkSession, folder).join(F.broadcast(starts), "file").withColumn("start", F.col("file_start") + F.col("start_in_file")).drop("file_start")
 
 
 def document_tokens(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
