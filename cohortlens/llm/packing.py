@@ -95,7 +95,8 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, length: int = SEQUEN
     before = F.sum("total").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     totals = encoded.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     starts = totals.select("part", F.coalesce(before, F.lit(0)).alias("part_start"))
-    return encoded.join(starts, "part").select("part_start", "start_in_part", "doc_id", "n_tokens", "ids").mapInArrow(cut, PIECE)
+    # One short row per partition: small enough to send to all tasks, so the ids are not shuffled.
+    return encoded.join(F.broadcast(starts), "part").select("part_start", "start_in_part", "doc_id", "n_tokens", "ids").mapInArrow(cut, PIECE)
 
 
 def packed_documents(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
