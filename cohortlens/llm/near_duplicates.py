@@ -8,9 +8,10 @@ counts, and only pairs within five standard deviations of the threshold are comp
 sets.
 
 Large groups of copies never turn into all pairs. Documents with equal sets are one class from the
-start. In a bucket every class is compared with the bucket's smallest class only. Where a bucket
-then still holds several components, its classes outside the largest one are compared with all of
-it, so no link between components is lost.
+start. The smallest class of a bucket leads it, and every class is first compared only with the four
+leaders that it meets in most buckets, which already joins most copies. Where a bucket then still
+holds several components, its classes outside the largest one are compared with all of it, so no
+link between components is lost.
 
 Defined cases: a text of fewer than five words is one shingle; a null or blank text has none and is
 linked with nothing; a null id is linked with nothing; repeated rows fall into the same component.
@@ -22,7 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import connected_components
@@ -37,6 +38,8 @@ MINIMA = BANDS * BAND_ROWS
 LANES = -(-MINIMA // 64)
 #: Five standard deviations of the estimate at a similarity of 0.75 and two bits for each minimum.
 MARGIN = 0.18
+#: Leaders that a class is compared with at first.
+FIRST_LEADERS = 4
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
@@ -157,7 +160,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = entries.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size")
     members = materialize(entries.join(buckets, "band"), "buckets")
 
-    first = members.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
+    met = members.where("id != leader").groupBy(F.col("leader").alias("a"), F.col("id").alias("b")).agg(F.count("*").alias("met"))
+    order = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("met"), "a"))
+    first = met.withColumn("order", order).where(F.col("order") <= FIRST_LEADERS).select("a", "b")
     first = first.join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
     enough = SIMILAR_PERCENT / 100 - MARGIN
     tried = materialize(first.where(estimate("sig_a", "sig_b") >= enough).select("a", "b"), "candidates")
