@@ -14,10 +14,10 @@ from cohortlens.study import MISSING_TOKENS
 
 # A finite decimal number: optional sign, digits with an optional point and
 # fraction (or a point and fraction alone), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Plain integers, parsed exactly rather than through a double.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 _LONG_MAX = 9.223372036854775e18
 

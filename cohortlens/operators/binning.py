@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.quantiles import quantiles_wide
 
-# A band table larger than this is not a band specification.
-MAX_BAND_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Band:
@@ -49,15 +46,13 @@ class BandSpec:
         return [b.label for b in self.bands]
 
 
-def band_specs(bands: DataFrame, max_rows: int = MAX_BAND_ROWS) -> dict[str, BandSpec]:
+def band_specs(bands: DataFrame) -> dict[str, BandSpec]:
     """Read a band table (factor, measure, band_index, lower, upper, label).
 
-    The table is a specification, so it is brought to the driver - but only
-    after checking it has at most ``max_rows`` rows.  Repeated rows count once.
+    The table is a fixed specification, so it is brought to the driver.
+    Repeated rows count once.
     """
-    rows = bands.select("factor", "measure", "band_index", "lower", "upper", "label").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"band table has more than {max_rows} rows")
+    rows = bands.select("factor", "measure", "band_index", "lower", "upper", "label").collect()
     by_factor: dict[str, dict[int, Band]] = {}
     measures: dict[str, str] = {}
     for r in rows:

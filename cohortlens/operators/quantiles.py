@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.session import materialize
+
 _FIRST = "_rank_first"
 _LAST = "_rank_last"
 _BUCKET = "_bucket"
@@ -74,8 +76,11 @@ def ranked_values(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     g = list(group_cols)
     n_buckets = _bucket_count(counts, buckets)
-    ranged = counts.repartitionByRange(n_buckets, *[F.col(c).asc_nulls_first() for c in g],
-                                       F.col(value_col).asc()).withColumn(_BUCKET, F.spark_partition_id())
+    # Two branches read the buckets. They are stored, since a range shuffle that ran twice could draw
+    # other bounds the second time.
+    ranged = materialize(counts.repartitionByRange(n_buckets, *[F.col(c).asc_nulls_first() for c in g],
+                                                   F.col(value_col).asc()).withColumn(_BUCKET, F.spark_partition_id()),
+                         "ranked-values")
     per_bucket = ranged.groupBy(*g, _BUCKET).agg(F.sum(count_col).alias("_in_bucket"))
     by_group = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
     offsets = per_bucket.select(

@@ -1,25 +1,17 @@
 """Continuous intake load: upload files land in a folder and are loaded as they arrive.
 
-The job is a Structured Streaming query over the landing folder.  Each
-micro-batch of raw lines is handled in ``foreachBatch``:
-
-1. the manifest (``upload_batches``) is read afresh, so uploads registered
-   since the last batch are known;
-2. every file (site and file name) keeps only its earliest loaded upload, as
-   in the batch load, and a file already loaded by an earlier micro-batch
-   under another upload is skipped - the *seen files* state;
-3. the kept lines are parsed and written to ``<output>/load_batch=<id>``,
-   and the files they belong to to ``<state>/seen/load_batch=<id>``.
-
-Both writes replace only the folder of their own batch id.  Spark's
-checkpoint records which landing files belong to which batch id, so a batch
-that is replayed after a stop or a lost executor rewrites exactly the same
-folders: the restarted job neither loses nor repeats rows.  The seen-files
-state lives beside the output in the shared folder, so it survives restarts
-and executor loss as well.
-
-Lines of an upload that is not (yet) in the manifest when their batch runs
-are not loaded, just as the batch load ignores lines of unknown uploads.
+The job is a Structured Streaming query over the landing folder. Each
+micro-batch parses its lines and writes all of them to
+``<output>/load_batch=<id>``. Which uploads count is decided when the table is
+read: ``read_intake_table`` joins the stored lines with the manifest
+(``upload_batches``) as it stands then and keeps the earliest loaded upload of
+each file, as the batch load does. So an upload whose manifest entry arrives
+late, or an original that arrives after its resend, is neither lost nor
+counted twice.
+
+A write replaces only the folder of its own batch id. Spark's checkpoint
+records which landing files belong to which batch id, so a batch that is
+replayed after a stop or a lost executor rewrites exactly the same folder.
 """
 
 from __future__ import annotations
@@ -43,43 +35,14 @@ def intake_schema() -> StructType:
     return StructType(fields)
 
 
-def _earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, folder):
-        return None
-    return spark.read.parquet(folder).where(F.col("load_batch") < F.lit(batch_id))
-
-
-def load_micro_batch(lines: DataFrame, batch_id: int, manifest_path: str, output_dir: str,
-                     state_dir: str) -> None:
-    """Load one micro-batch of raw lines (idempotent per ``batch_id``)."""
-    spark = lines.sparkSession
-    manifest = spark.read.parquet(manifest_path)
-    chosen = chosen_uploads(manifest)
-    seen_dir = f"{state_dir}/seen"
-    seen = _earlier_batches(spark, seen_dir, batch_id)
-    if seen is not None:
-        taken = seen.select("site_id", "file_name", F.col("upload_id").alias("_taken")).distinct()
-        files = manifest.select("upload_id", "file_name")
-        chosen = (
-            chosen.join(files, "upload_id")
-            .join(taken, ["site_id", "file_name"], "left")
-            .where(F.col("_taken").isNull() | (F.col("_taken") == F.col("upload_id")))
-            .select("upload_id", "site_id", "received_at")
-        )
-    kept = lines.join(chosen, "upload_id", "inner")
-    parsed = parse_lines(kept, keep=("upload_id", "line_no", "site_id", "received_at"))
-    parsed.write.mode("overwrite").parquet(f"{output_dir}/load_batch={batch_id}")
-    new_files = (
-        kept.select("upload_id").distinct()
-        .join(manifest.select("upload_id", "site_id", "file_name"), "upload_id")
-    )
-    new_files.write.mode("overwrite").parquet(f"{seen_dir}/load_batch={batch_id}")
+def load_micro_batch(lines: DataFrame, batch_id: int, output_dir: str) -> None:
+    """Parse and store all lines of one micro-batch (idempotent per ``batch_id``)."""
+    parse_lines(lines).write.mode("overwrite").parquet(f"{output_dir}/load_batch={batch_id}")
 
 
 def start_intake_stream(
     spark: SparkSession,
     landing_dir: str,
-    manifest_path: str,
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
@@ -90,17 +53,15 @@ def start_intake_stream(
 
     ``available_now`` processes what has landed and stops; otherwise the
     query runs with ``processing_time`` triggers until stopped.  The query's
-    progress is checkpointed under ``checkpoint_dir``, the seen-files state
-    is kept under ``<checkpoint_dir>/state``.
+    progress is checkpointed under ``checkpoint_dir``.
     """
     reader = spark.readStream.schema(intake_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.parquet(landing_dir)
-    state_dir = f"{checkpoint_dir.rstrip('/')}/state"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_micro_batch(batch, batch_id, manifest_path, output_dir, state_dir)
+        load_micro_batch(batch, batch_id, output_dir)
 
     writer = (
         lines.writeStream.foreachBatch(handle)
@@ -113,17 +74,7 @@ def start_intake_stream(
     return writer.start()
 
 
-def read_intake_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The typed intake table written by the stream, without its batch column."""
-    if not path_exists(spark, output_dir):
-        return loaded_empty(spark)
-    return spark.read.parquet(output_dir).select(*LOADED_COLUMNS)
-
-
-def loaded_empty(spark: SparkSession) -> DataFrame:
-    """An empty typed intake table (nothing has been loaded yet)."""
-    lines = spark.createDataFrame([], intake_schema())
-    manifest = spark.createDataFrame([], "upload_id bigint, site_id bigint, received_at timestamp, "
-                                         "file_name string, status string")
-    return parse_lines(lines.join(chosen_uploads(manifest), "upload_id"),
-                       keep=("upload_id", "line_no", "site_id", "received_at"))
+def read_intake_table(spark: SparkSession, output_dir: str, manifest_path: str) -> DataFrame:
+    """The typed intake table: the stored lines of the uploads that count by the current manifest."""
+    lines = spark.read.parquet(output_dir) if path_exists(spark, output_dir) else parse_lines(spark.createDataFrame([], intake_schema()))
+    return lines.join(chosen_uploads(spark.read.parquet(manifest_path)), "upload_id").select(*LOADED_COLUMNS)

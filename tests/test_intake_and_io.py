@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.sources.csv import csv_scan, csv_sink
 from cohortlens.sources.intake import audit_uploads, load_lines, parse_lines
 from cohortlens.sources.store import load_or_build
+from cohortlens.functions.text import parse_double, parse_integral
 from cohortlens.streaming import read_intake_table, start_intake_stream
 from cohortlens.study import STUDY_COLUMNS
 
@@ -85,8 +86,8 @@ def test_audit_flags_resends_counts_and_bad_fields(spark):
 
 def test_stream_restarts_without_loss_or_repeats(spark):
     run = tempfile.mkdtemp(prefix="intake-stream-")
-    manifest_path = os.path.join(run, "manifest")
-    _manifest(spark, MANIFEST).write.parquet(manifest_path)
+    early, complete = os.path.join(run, "early"), os.path.join(run, "complete")
+    _manifest(spark, MANIFEST[1:4]).write.parquet(early)
     landing, output, checkpoint = (os.path.join(run, p) for p in ("landing", "loaded", "checkpoint"))
     lines = _lines_df(spark, [_line(u, n) for u, n in LINES])
     # The resend (11) lands before its original (10); the stream is stopped and restarted between waves.
@@ -94,11 +95,15 @@ def test_stream_restarts_without_loss_or_repeats(spark):
     for wave in waves:
         lines.where(F.col("upload_id").isin(wave)).repartition(len(wave), "upload_id") \
             .write.mode("append").parquet(landing)
-        start_intake_stream(spark, landing, manifest_path, output, checkpoint, max_files_per_trigger=1) \
+        start_intake_stream(spark, landing, output, checkpoint, max_files_per_trigger=1) \
             .awaitTermination()
     # A run with nothing new must not repeat rows.
-    start_intake_stream(spark, landing, manifest_path, output, checkpoint).awaitTermination()
-    streamed = sorted((r["upload_id"], r["line_no"]) for r in read_intake_table(spark, output).collect())
+    start_intake_stream(spark, landing, output, checkpoint).awaitTermination()
+    # Entries that are missing from the manifest at first only take effect once they arrive.
+    first = sorted((r["upload_id"], r["line_no"]) for r in read_intake_table(spark, output, early).collect())
+    assert first == [(11, 1), (11, 2), (21, 1)]
+    _manifest(spark, MANIFEST).write.parquet(complete)
+    streamed = sorted((r["upload_id"], r["line_no"]) for r in read_intake_table(spark, output, complete).collect())
     batch = sorted((r["upload_id"], r["line_no"]) for r in load_lines(lines, _manifest(spark, MANIFEST)).collect())
     assert streamed == batch
 
@@ -133,3 +138,8 @@ def test_stored_table_is_built_once(spark):
 def test_junk_numbers_are_null(spark, junk):
     got = parse_lines(_lines_df(spark, [_line(1, 1, bmi=junk, age=junk)])).first()
     assert got["bmi"] is None and got["age"] is None
+
+
+def test_number_text_with_a_line_break_is_no_number(spark):
+    row = spark.createDataFrame([("12\n",)], "x string").select(parse_double("x").alias("d"), parse_integral("x").alias("i")).first()
+    assert row.d is None and row.i is None

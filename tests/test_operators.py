@@ -237,3 +237,14 @@ def test_moments_and_cleaning_of_an_empty_table(spark):
     moments = {r["column_name"]: r for r in column_moments(empty, ["a", "b"]).collect()}
     assert set(moments) == {"a", "b"} and all(r["count"] == 0 and r["mean"] is None for r in moments.values())
     assert clean(empty, ["a", "b"], ["t"]).count() == 0
+
+
+def test_exact_quantiles_do_not_depend_on_shuffle_reuse(spark):
+    df = spark.range(100_000).select((F.col("id") % 3).alias("g"), (F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 7).alias("v"))
+    want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.expr("percentile(v, 0.5)").alias("m")).collect()}
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert got == pytest.approx(want)
