@@ -153,7 +153,8 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, quantile: float = QU
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
     good = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     held_out = F.pmod(F.xxhash64("doc_id"), F.lit(HELD_OUT)) == 0
-    scores = materialize(score(rows, fit(rows.join(good.where(~held_out), "doc_id", "left_semi"))), "likelihoods")
+    # The list of trusted documents grows with the corpus, so it is merged and never sent to all tasks.
+    scores = materialize(score(rows, fit(rows.join(good.where(~held_out).hint("merge"), "doc_id", "left_semi"))), "likelihoods")
     known = materialize(scores.join(good.where(held_out), "doc_id", "left_semi").where("symbols > 0"), "held-out")
 
     mean = (-F.sum("log_likelihood") / F.sum("symbols")).alias("mean")
