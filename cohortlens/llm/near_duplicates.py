@@ -111,13 +111,16 @@ def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
-def estimate(left: str, right: str) -> Column:
-    """Estimated similarity of two signatures: equal positions, corrected for one in four equal by chance."""
-    differ = [
-        F.bit_count((F.col(left)[i].bitwiseXOR(F.col(right)[i])).bitwiseOR(F.col(left)[i + LANES].bitwiseXOR(F.col(right)[i + LANES])))
-        for i in range(LANES)
-    ]
-    return 1 - sum(differ[1:], differ[0]) / MINIMA / 0.75
+def plausible(left: str, right: str) -> Column:
+    """Whether two signatures (bits, size) may belong to similar sets.
+
+    The estimate is the share of equal positions, corrected for one in four being equal by chance. Sets
+    whose sizes alone keep them under the threshold are ruled out for certain.
+    """
+    one, two = F.col(left)["bits"], F.col(right)["bits"]
+    differ = [F.bit_count(one[i].bitwiseXOR(two[i]).bitwiseOR(one[i + LANES].bitwiseXOR(two[i + LANES]))) for i in range(LANES)]
+    sizes = F.col(left)["size"], F.col(right)["size"]
+    return (100 * F.least(*sizes) >= SIMILAR_PERCENT * F.greatest(*sizes)) & (1 - sum(differ[1:], differ[0]) / MINIMA / 0.75 >= SIMILAR_PERCENT / 100 - MARGIN)
 
 
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +157,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     classes = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*name).agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     classes = materialize(classes, "equal-sets")
     firsts = sketches.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
-    signatures = firsts.select("doc_id", "signature")
+    signatures = firsts.select("doc_id", F.struct(F.col("signature").alias("bits"), F.col("n_shingles").alias("size")).alias("signature"))
 
     entries = firsts.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("id").alias("leader"), F.count("*").alias("size")).where("size > 1").drop("size")
@@ -164,8 +167,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     order = F.row_number().over(Window.partitionBy("b").orderBy(F.desc("met"), "a"))
     first = met.withColumn("order", order).where(F.col("order") <= FIRST_LEADERS).select("a", "b")
     first = first.join(signatures.toDF("a", "sig_a"), "a").join(signatures.toDF("b", "sig_b"), "b")
-    enough = SIMILAR_PERCENT / 100 - MARGIN
-    tried = materialize(first.where(estimate("sig_a", "sig_b") >= enough).select("a", "b"), "candidates")
+    tried = materialize(first.where(plausible("sig_a", "sig_b")).select("a", "b"), "candidates")
     links = materialize(confirm(tried, texts), "links")
 
     labels = connected_components(links)
@@ -175,7 +177,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     held = materialize(placed.join(mixed.select("band", "main"), "band").join(signatures.toDF("id", "sig"), "id"), "mixed-buckets")
     strays = held.where("component != main").select("band", F.col("id").alias("a"), F.col("component").alias("part_a"), F.col("sig").alias("sig_a"))
     others = held.select("band", F.col("id").alias("b"), F.col("component").alias("part_b"), F.col("sig").alias("sig_b"))
-    crossing = strays.join(others, "band").where((F.col("part_a") != F.col("part_b")) & (estimate("sig_a", "sig_b") >= enough))
+    crossing = strays.join(others, "band").where((F.col("part_a") != F.col("part_b")) & plausible("sig_a", "sig_b"))
     crossing = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = materialize(confirm(crossing, texts), "links")
     if not more.isEmpty():
