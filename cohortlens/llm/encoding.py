@@ -37,6 +37,13 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
+def vocabulary_size(description: str) -> int:
+    """The number of ids, read from the description without loading the tokenizer."""
+    layout = json.loads(description)
+    ids = [*dict(layout["model"]["vocab"]).values()] if isinstance(layout["model"]["vocab"], dict) else range(len(layout["model"]["vocab"]))
+    return 1 + max(*ids, *(x["id"] for x in layout.get("added_tokens") or []), 0)
+
+
 def piece_starts(texts: Texts) -> np.ndarray:
     """Byte positions at which the tokenizer's pattern splits for sure.
 
@@ -80,7 +87,7 @@ class TextEncoder:
         layout = json.loads(description)
         steps = layout.get("pre_tokenizer") or {}
         self._by_piece = layout.get("normalizer") is None and steps.get("type") == "ByteLevel" and steps.get("use_regex", True) and not steps.get("add_prefix_space")
-        self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.id_type = np.dtype("<u2" if vocabulary_size(description) <= 1 << 16 else "<u4")
         self._forget()
 
     def _forget(self) -> None:

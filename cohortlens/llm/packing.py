@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.encoding import encoder, read_tokenizer
+from cohortlens.llm.encoding import encoder, read_tokenizer, vocabulary_size
 from cohortlens.llm.textscan import slices
 from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
@@ -65,7 +65,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, length: int = SEQUEN
     A piece is a run of one document's ids: it begins at `start` in the document and at `offset` in the
     sequence. `ids` are little-endian unsigned 32-bit integers.
     """
-    width = encoder(tokenizer).id_type
+    width = np.dtype("<u2" if vocabulary_size(tokenizer) <= 1 << 16 else "<u4")
     encoded = materialize(encode_documents(documents, tokenizer, end_id), "encoded-documents")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
