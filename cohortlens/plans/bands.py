@@ -47,34 +47,32 @@ def band_risk_summary(df: DataFrame, spec: BandSpec, stats: Sequence[str],
     return s.withColumn("band_label", band_label(F.col("band_index"), spec))
 
 
-def _band_job(factor: str, stats: Sequence[str], output: Mapping[str, str]):
-    """A job reporting rounded risk statistics per band of one factor."""
+def risk_by_band_of(df: DataFrame, spec: BandSpec, naming: Naming = RAW) -> DataFrame:
+    """Risk mean and median (2 places) and count per band of ``spec``."""
+    s = band_risk_summary(df, spec, ("mean", "median", "count"), naming)
+    return s.select("band_index", "band_label", round_even("mean", 2).alias("mean_risk"),
+                    round_even("median", 2).alias("median_risk"), F.col("count").alias("n"))
+
+
+def _band_job(factor: str):
+    """A job reporting the risk per band of one factor."""
 
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
-        spec = specs(spark, base_dir)[factor]
-        s = band_risk_summary(records(spark, base_dir), spec, stats)
-        cols = [F.col("band_index"), F.col("band_label")]
-        for stat, name in output.items():
-            cols.append(F.col(stat).alias(name) if stat == "count" else round_even(stat, 2).alias(name))
-        return s.select(*cols)
+        return risk_by_band_of(records(spark, base_dir), specs(spark, base_dir)[factor])
 
     return job
 
 
-_risk_by_age_band = _band_job("age", ("mean",), {"mean": "mean_risk"})
-_risk_by_screen_band = _band_job("screen", ("mean", "median", "count"),
-                                 {"mean": "mean_risk", "median": "median_risk", "count": "n"})
-_risk_by_diet_band = _band_job("diet", ("mean", "median", "count"),
-                               {"mean": "mean_risk", "median": "median_risk", "count": "n"})
-_risk_by_sleep_band = _band_job("sleep", ("mean", "median", "count"),
-                                {"mean": "mean_risk", "median": "median_risk", "count": "n"})
-_risk_by_alcohol_band = _band_job("alcohol", ("mean", "median", "count"),
-                                  {"mean": "mean_risk", "median": "median_risk", "count": "n"})
+_risk_by_screen_band = _band_job("screen")
+_risk_by_diet_band = _band_job("diet")
+_risk_by_sleep_band = _band_job("sleep")
+_risk_by_alcohol_band = _band_job("alcohol")
 
 
 def risk_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean risk per age band (2 places); ages outside every band are left out."""
-    return _risk_by_age_band(spark, base_dir)
+    s = band_risk_summary(records(spark, base_dir), specs(spark, base_dir)["age"], ("mean",))
+    return s.select("band_index", "band_label", round_even("mean", 2).alias("mean_risk"))
 
 
 def risk_by_screen_band(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,14 +95,13 @@ def risk_by_alcohol_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return _risk_by_alcohol_band(spark, base_dir)
 
 
-def risk_by_activity_band(spark: SparkSession, base_dir: str) -> DataFrame:
+def risk_by_activity_band_of(df: DataFrame, spec: BandSpec, naming: Naming = RAW) -> DataFrame:
     """Risk statistics per activity band with the % excess of 'sedentary' over 'high'.
 
     The excess uses the unrounded band means and is NULL when either band is
     absent or the 'high' mean is 0.
     """
-    spec = specs(spark, base_dir)["activity"]
-    s = band_risk_summary(records(spark, base_dir), spec, ("mean", "median", "std", "count"))
+    s = band_risk_summary(df, spec, ("mean", "median", "std", "count"), naming)
     low, high = _label_index(spec, "sedentary"), _label_index(spec, "high")
     if low is None or high is None:
         excess = F.lit(None).cast("double")
@@ -120,6 +117,11 @@ def risk_by_activity_band(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def risk_by_activity_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk per activity band over the records as given."""
+    return risk_by_activity_band_of(records(spark, base_dir), specs(spark, base_dir)["activity"])
+
+
 def all_bands(spark: SparkSession, band_specs: Mapping[str, BandSpec], factors: Sequence[str]) -> DataFrame:
     """Every band of the given factors as rows (factor, band_index, band_label)."""
     rows = [(f, b.index, b.label) for f in factors for b in band_specs[f].bands]
@@ -214,15 +216,15 @@ def activity_tertile_edges(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def activity_tertile_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+def activity_tertile_profile_of(df: DataFrame, naming: Naming = RAW) -> DataFrame:
     """Risk, BMI and prevalence by activity tertile, with the low-over-high risk excess.
 
     As in the study, the excess is computed from the means already rounded
     to 2 places.
     """
-    df = records(spark, base_dir)
-    _, tertile = activity_tertiles(df)
-    t = df.select(tertile.alias("tertile_index"), RISK, BMI, DIAGNOSED).where(F.col("tertile_index").isNotNull())
+    _, tertile = activity_tertiles(df, naming)
+    measures = [F.col(naming(c)).alias(c) for c in (RISK, BMI, DIAGNOSED)]
+    t = df.select(tertile.alias("tertile_index"), *measures).where(F.col("tertile_index").isNotNull())
     agg = t.groupBy("tertile_index").agg(
         round_even(exact_mean(RISK), 2).alias("mean_risk"),
         round_even(exact_mean(BMI), 2).alias("mean_bmi"),
@@ -235,6 +237,11 @@ def activity_tertile_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                       "prevalence_pct", round_even(excess, 1).alias("excess_pct"))
 
 
+def activity_tertile_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The activity tertile profile over the records as given."""
+    return activity_tertile_profile_of(records(spark, base_dir))
+
+
 def prevalence_by_bmi_class_of(df: DataFrame, naming: Naming = RAW) -> DataFrame:
     """Diabetes prevalence per BMI class bounded by the data's maximum, ranked ascending."""
     bmi, diagnosed = naming(BMI), naming(DIAGNOSED)

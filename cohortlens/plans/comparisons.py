@@ -79,14 +79,14 @@ def risk_by_smoking(spark: SparkSession, base_dir: str) -> DataFrame:
     return risk_by_smoking_of(records(spark, base_dir))
 
 
-def risk_by_family_history(spark: SparkSession, base_dir: str) -> DataFrame:
+def risk_by_family_history_of(df: DataFrame, naming: Naming = RAW) -> DataFrame:
     """Risk mean, median and std by family history, with the % excess of history over none."""
-    df = records(spark, base_dir)
-    s = group_summary(df, [FAMILY_HISTORY], RISK, ("mean", "median", "std"))
-    excess = contrast_over(s, FAMILY_HISTORY, "mean", 1, 0)
+    history = naming(FAMILY_HISTORY)
+    s = group_summary(df, [history], naming(RISK), ("mean", "median", "std"))
+    excess = contrast_over(s, history, "mean", 1, 0)
     return s.select(
-        FAMILY_HISTORY,
-        label_groups(FAMILY_HISTORY, {0: "no_history", 1: "history"}).alias("label"),
+        history,
+        label_groups(history, {0: "no_history", 1: "history"}).alias("label"),
         round_even("mean", 2).alias("mean_risk"),
         round_even("median", 2).alias("median_risk"),
         round_even("std", 2).alias("std_risk"),
@@ -94,16 +94,20 @@ def risk_by_family_history(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def risk_by_family_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk by family history over the records as given."""
+    return risk_by_family_history_of(records(spark, base_dir))
+
+
 def healthy_habit_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """record_id and the healthy-habits flag of every visit, repeats included."""
     df = records(spark, base_dir)
     return df.select("record_id", healthy_flag().alias("healthy"))
 
 
-def risk_by_healthy_habits(spark: SparkSession, base_dir: str) -> DataFrame:
+def risk_by_healthy_habits_of(df: DataFrame, naming: Naming = RAW) -> DataFrame:
     """Risk statistics for visits with and without all healthy habits, and the gap."""
-    df = records(spark, base_dir).withColumn("healthy", healthy_flag())
-    s = group_summary(df, ["healthy"], RISK, ("mean", "median", "std", "count"),
+    s = group_summary(df.withColumn("healthy", healthy_flag(naming)), ["healthy"], naming(RISK), ("mean", "median", "std", "count"),
                       {"count": "n"})
     gap = contrast_over(s, "healthy", "mean", 0, 1, kind="absolute")
     return s.select(
@@ -117,6 +121,11 @@ def risk_by_healthy_habits(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def risk_by_healthy_habits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk by healthy habits over the records as given."""
+    return risk_by_healthy_habits_of(records(spark, base_dir))
+
+
 def _rounded_pearson(df: DataFrame, x: str, y: str) -> DataFrame:
     return pearson(df, x, y).select("n", round_even("r", 3).alias("r"))
 

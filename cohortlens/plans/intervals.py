@@ -23,15 +23,19 @@ def hba1c_risk_regression_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return regression_band(records(spark, base_dir), RISK, HBA1C, points=100, replicates=REPLICATES)
 
 
-def risk_ci_by_activity_tertile(spark: SparkSession, base_dir: str) -> DataFrame:
+def risk_ci_by_activity_tertile_of(df: DataFrame, naming: Naming = RAW) -> DataFrame:
     """Mean risk with a 95% bootstrap interval per activity tertile."""
-    df = records(spark, base_dir)
-    _, tertile = activity_tertiles(df)
-    t = df.select(tertile.alias("tertile_index"), RISK)
-    ci = bootstrap_mean_ci(t, ["tertile_index"], RISK, replicates=REPLICATES)
+    _, tertile = activity_tertiles(df, naming)
+    t = df.select(tertile.alias("tertile_index"), naming(RISK))
+    ci = bootstrap_mean_ci(t, ["tertile_index"], naming(RISK), replicates=REPLICATES)
     return ci.select("tertile_index", tertile_label().alias("label"), "n", "mean", "ci_lo", "ci_hi")
 
 
+def risk_ci_by_activity_tertile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk intervals by activity tertile over the records as given."""
+    return risk_ci_by_activity_tertile_of(records(spark, base_dir))
+
+
 def hba1c_ci_by_ethnicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean HbA1c with a 95% bootstrap interval per stored ethnicity value."""
     return bootstrap_mean_ci(records(spark, base_dir), ["ethnicity"], HBA1C, replicates=REPLICATES)
@@ -50,13 +54,18 @@ def _habit_long(df: DataFrame, band_specs: Mapping[str, BandSpec], naming: Namin
     return long.where(F.col("band_index").isNotNull())
 
 
-def habit_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+def habit_intervals_of(df: DataFrame, band_specs: Mapping[str, BandSpec], naming: Naming = RAW) -> DataFrame:
     """Mean risk with a 95% bootstrap interval in every non-empty lifestyle band."""
-    long = _habit_long(records(spark, base_dir), specs(spark, base_dir))
+    long = _habit_long(df, band_specs, naming)
     ci = bootstrap_mean_ci(long, ["factor", "band_index", "band_label"], "_risk", replicates=REPLICATES)
     return ci.select("factor", "band_index", "band_label", "n", "mean", "ci_lo", "ci_hi")
 
 
+def habit_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Risk intervals per lifestyle band over the records as given."""
+    return habit_intervals_of(records(spark, base_dir), specs(spark, base_dir))
+
+
 def habit_intervals_normal(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed-form 95% intervals of mean risk per lifestyle band, for inputs too large to resample."""
     long = _habit_long(records(spark, base_dir), specs(spark, base_dir))

@@ -21,17 +21,33 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import round_even
 from cohortlens.operators.association import linear_fit, pearson
 from cohortlens.operators.binning import band_index, band_label
-from cohortlens.operators.distributions import box_summary, density_curve, histogram, line_on_grid, scatter_cells
+from cohortlens.operators.distributions import box_summary, density_curve, group_mean_span, histogram, line_on_grid, scatter_cells
 from cohortlens.operators.grouping import group_means
+from cohortlens.operators.profiling import extended_profile
 from cohortlens.operators.resampling import bootstrap_mean_ci, regression_band
-from cohortlens.plans.bands import band_risk_summary, habit_risk_table_of, prevalence_by_bmi_class_of
+from cohortlens.plans.bands import (
+    activity_tertile_profile_of,
+    band_risk_summary,
+    habit_band_means,
+    habit_risk_table_of,
+    prevalence_by_bmi_class_of,
+    risk_by_activity_band_of,
+    risk_by_band_of,
+)
 from cohortlens.plans.cohort import fill_cohort, unique_study_rows
 from cohortlens.plans.common import CLEANED, records, specs
-from cohortlens.plans.comparisons import clinical_correlations_of, healthy_flag, risk_by_smoking_of
+from cohortlens.plans.comparisons import (
+    clinical_correlations_of,
+    healthy_flag,
+    risk_by_family_history_of,
+    risk_by_healthy_habits_of,
+    risk_by_smoking_of,
+)
+from cohortlens.plans.intervals import habit_intervals_of, risk_ci_by_activity_tertile_of
 from cohortlens.plans.profiles import categorical_profile_of, numeric_profile_of
 from cohortlens.session import checkpoint_root
 from cohortlens.sources.store import load_or_build
-from cohortlens.study import AGE, BMI, DIAGNOSED, HBA1C, RISK, SCREEN
+from cohortlens.study import AGE, BMI, DIAGNOSED, HBA1C, NUMERIC_COLUMNS, RISK, SCREEN
 
 REPLICATES = 1000
 
@@ -57,10 +73,19 @@ def study_tables(clean: DataFrame, band_specs) -> dict[str, Callable[[], DataFra
     return {
         "numeric_profile": lambda: numeric_profile_of(clean, CLEANED),
         "categorical_profile": lambda: categorical_profile_of(clean, CLEANED),
+        "extended_profile": lambda: extended_profile(clean, [n(c) for c in NUMERIC_COLUMNS]),
         "means_by_gender": lambda: group_means(clean, [n("gender")], [bmi, risk], ["mean_bmi", "mean_risk"]),
         "means_by_diagnosis": lambda: group_means(clean, [n(DIAGNOSED)], [n(AGE), bmi, risk],
                                                   ["mean_age", "mean_bmi", "mean_risk"]),
         "risk_by_smoking": lambda: risk_by_smoking_of(clean, CLEANED),
+        "risk_by_family_history": lambda: risk_by_family_history_of(clean, CLEANED),
+        "activity_tertile_profile": lambda: activity_tertile_profile_of(clean, CLEANED),
+        "risk_by_activity_band": lambda: risk_by_activity_band_of(clean, band_specs["activity"], CLEANED),
+        "risk_by_screen_band": lambda: risk_by_band_of(clean, band_specs["screen"], CLEANED),
+        "risk_by_diet_band": lambda: risk_by_band_of(clean, band_specs["diet"], CLEANED),
+        "risk_by_sleep_band": lambda: risk_by_band_of(clean, band_specs["sleep"], CLEANED),
+        "risk_by_alcohol_band": lambda: risk_by_band_of(clean, band_specs["alcohol"], CLEANED),
+        "risk_by_healthy_habits": lambda: risk_by_healthy_habits_of(clean, CLEANED),
         "bmi_risk_correlation": lambda: rounded_r(bmi),
         "screen_risk_correlation": lambda: rounded_r(n(SCREEN)),
         "risk_by_age_band": age_means,
@@ -75,11 +100,16 @@ def study_tables(clean: DataFrame, band_specs) -> dict[str, Callable[[], DataFra
         "risk_box_by_age_band": age_boxes,
         "risk_hba1c_cells_by_gender": lambda: scatter_cells(clean, risk, hba1c, hue=[n("gender")],
                                                             means={"mean_risk": risk, "mean_hba1c": hba1c}),
+        "risk_hba1c_cells_by_income": lambda: scatter_cells(clean, risk, hba1c, hue=[n("income_level")],
+                                                            means={"mean_risk": risk, "mean_hba1c": hba1c}),
         "hba1c_risk_regression_band": lambda: regression_band(clean, risk, hba1c, replicates=REPLICATES),
         "hba1c_box_by_income": lambda: box_summary(clean, [n("income_level")], hba1c),
         "hba1c_ci_by_ethnicity": lambda: bootstrap_mean_ci(clean, [n("ethnicity")], hba1c, replicates=REPLICATES),
         "healthy_habits_interval": lambda: bootstrap_mean_ci(
             clean.select(healthy_flag(CLEANED).alias("healthy"), risk), ["healthy"], risk, replicates=REPLICATES),
+        "risk_ci_by_activity_tertile": lambda: risk_ci_by_activity_tertile_of(clean, CLEANED),
+        "habit_intervals": lambda: habit_intervals_of(clean, band_specs, CLEANED),
+        "habit_mean_span": lambda: group_mean_span(habit_band_means(clean, band_specs, CLEANED), "factor", "mean"),
     }
 
 

@@ -85,13 +85,23 @@ def test_bootstrap_ships_value_counts_not_rows(spark):
     assert row["n"] == 200000 and row["ci_lo"] < row["mean"] < row["ci_hi"]
 
 
+STUDY_TABLES = set("""
+numeric_profile categorical_profile extended_profile means_by_gender means_by_diagnosis risk_by_smoking
+risk_by_family_history activity_tertile_profile risk_by_age_band risk_by_activity_band risk_by_screen_band
+risk_by_diet_band risk_by_sleep_band risk_by_alcohol_band risk_by_healthy_habits bmi_risk_correlation
+screen_risk_correlation prevalence_by_bmi_class clinical_correlations habit_risk_table bmi_risk_fit
+bmi_risk_trend_line bmi_risk_scatter_cells risk_histogram risk_density risk_box_by_age_band
+risk_hba1c_cells_by_gender risk_hba1c_cells_by_income hba1c_risk_regression_band hba1c_box_by_income
+hba1c_ci_by_ethnicity healthy_habits_interval risk_ci_by_activity_tertile habit_intervals habit_mean_span
+""".split())
+
+
 def test_study_run_tables_match_the_cleaned_queries(spark, small_dir, tmp_path):
     from cohortlens.plans import cohort, study_run
-    from cohortlens.plans.common import specs
     from tests.conftest import rows_close
 
     index = {r["table"]: r for r in study_run.run_study(spark, small_dir, str(tmp_path / "study")).collect()}
-    assert len(index) == len(study_run.study_tables(cohort.clean_cohort(spark, small_dir), specs(spark, small_dir)))
+    assert set(index) == STUDY_TABLES
     assert all(r["rows"] > 0 for r in index.values())
     for table, job in [("numeric_profile", cohort.cleaned_numeric_profile),
                        ("risk_by_smoking", cohort.cleaned_risk_by_smoking),
