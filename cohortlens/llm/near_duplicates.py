@@ -11,7 +11,8 @@ Large groups of copies never turn into all pairs. Documents with equal sets are
 start. The smallest class of a bucket leads it, and every class is first compared only with the four
 leaders that it meets in most buckets, which already joins most copies. Where a bucket then still
 holds several components, its classes outside the largest one are compared with all of it, so no
-link between components is lost.
+link between components is lost. A text just under the threshold meets every member of a large group
+there, so these comparisons use a second signature of 2048 minima, which leaves few pairs for full sets.
 
 Defined cases: a text of fewer than five words is one shingle; a null or blank text has none and is
 linked with nothing; a null id is linked with nothing; repeated rows fall into the same component.
@@ -38,14 +39,24 @@ MINIMA = BANDS * BAND_ROWS
 LANES = -(-MINIMA // 64)
 #: Five standard deviations of the estimate at a similarity of 0.75 and two bits for each minimum.
 MARGIN = 0.18
+#: Minima of the second signature, and five standard deviations of its estimate.
+FINE_MINIMA, FINE_MARGIN = 2048, 0.058
+#: Bytes of text for which the second signature is made at a time, since it outweighs a short text.
+FINE_SLICE_BYTES = 1 << 18
 #: Leaders that a class is compared with at first.
 FIRST_LEADERS = 4
 
 SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, signature array<long>"
 
-_RANDOM = np.random.default_rng(20)
-_MASKS = _RANDOM.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
-_FACTORS = _RANDOM.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+def random_orders(seed: int, count: int) -> list[tuple[np.uint32, np.uint32]]:
+    """A mask and an odd factor for each random order of 32-bit hashes."""
+    random = np.random.default_rng(seed)
+    masks = random.integers(0, 1 << 32, count, dtype=np.uint32)
+    return list(zip(masks, random.integers(0, 1 << 31, count, dtype=np.uint32) * np.uint32(2) + np.uint32(1), strict=True))
+
+
+ORDERS, FINE_ORDERS = random_orders(20, MINIMA), random_orders(21, FINE_MINIMA)
 
 
 def shingle_sets(texts) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +78,19 @@ def shingle_sets(texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def minima_of(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def minima_of(hashes: np.ndarray, bounds: np.ndarray, orders: list[tuple[np.uint32, np.uint32]]) -> np.ndarray:
     """The minima of each non-empty set, one row for each random order."""
     low = hashes.astype(np.uint32)
     begins = bounds[:-1][np.diff(bounds) > 0]
-    return np.stack([np.minimum.reduceat((low ^ mask) * factor, begins) for mask, factor in zip(_MASKS, _FACTORS, strict=True)])
+    return np.stack([np.minimum.reduceat((low ^ mask) * factor, begins) for mask, factor in orders])
+
+
+def low_bits(minima: np.ndarray) -> np.ndarray:
+    """The lowest bits of each set's minima, then their second bits, in 64-bit integers."""
+    count, sets = minima.shape
+    bits = np.zeros((sets, 2, -(-count // 64) * 64), np.uint8)
+    bits[:, 0, :count], bits[:, 1, :count] = (minima & 1).T, (minima >> 1 & 1).T
+    return np.packbits(bits, axis=2, bitorder="little").reshape(sets, -1).view(np.uint64)
 
 
 def _lists(values: np.ndarray, rows: np.ndarray, total: int) -> pa.Array:
@@ -93,14 +112,11 @@ def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(full):
                 names[0, full] = np.add.reduceat(hashes, bounds[:-1][full])
                 names[1, full] = np.add.reduceat(mix(hashes), bounds[:-1][full])
-                minima = minima_of(hashes, bounds)
+                minima = minima_of(hashes, bounds, ORDERS)
                 keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(full), axis=1)
                 for row in range(BAND_ROWS):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + minima[row::BAND_ROWS])
-                keys = np.ascontiguousarray(keys.T)
-                bits = np.zeros((len(full), 2, 64 * LANES), np.uint8)
-                bits[:, 0, :MINIMA], bits[:, 1, :MINIMA] = (minima & 1).T, (minima >> 1 & 1).T
-                packed = np.packbits(bits, axis=2, bitorder="little").reshape(len(full), -1).view(np.uint64)
+                keys, packed = np.ascontiguousarray(keys.T), low_bits(minima)
             yield pa.record_batch({
                 "doc_id": batch["doc_id"][begin:end],
                 "n_shingles": pa.array(counts.astype(np.int64)),
@@ -111,6 +127,27 @@ def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             })
 
 
+def fine_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The low bits of the 2048 minima of each text that has words."""
+    for batch in batches:
+        for begin, end, texts in slices(batch["text"], FINE_SLICE_BYTES):
+            hashes, bounds = shingle_sets(texts)
+            full = np.flatnonzero(np.diff(bounds))
+            if len(full):
+                packed = low_bits(minima_of(hashes, bounds, FINE_ORDERS))
+                low, high = np.hsplit(packed, 2)
+                rows = np.arange(len(full))
+                yield pa.record_batch({"id": batch["doc_id"][begin:end].take(pa.array(full)), "low": _lists(low, rows, len(full)), "high": _lists(high, rows, len(full))})
+
+
+def finely_plausible(left: str, right: str) -> Column:
+    """Whether two second signatures (low, high) may belong to similar sets."""
+    one, two = F.col(left), F.col(right)
+    differ = [F.zip_with(one[plane], two[plane], lambda x, y: x.bitwiseXOR(y)) for plane in ("low", "high")]
+    count = F.aggregate(F.zip_with(*differ, lambda x, y: F.bit_count(x.bitwiseOR(y))), F.lit(0), lambda total, x: total + x)
+    return 1 - count / FINE_MINIMA / 0.75 >= SIMILAR_PERCENT / 100 - FINE_MARGIN
+
+
 def plausible(left: str, right: str) -> Column:
     """Whether two signatures (bits, size) may belong to similar sets.
 
@@ -174,10 +211,21 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     placed = members.join(labels.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
     mixed = parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    held = materialize(placed.join(mixed.select("band", "main"), "band").join(signatures.toDF("id", "sig"), "id"), "mixed-buckets")
-    strays = held.where("component != main").select("band", F.col("id").alias("a"), F.col("component").alias("part_a"), F.col("sig").alias("sig_a"))
-    others = held.select("band", F.col("id").alias("b"), F.col("component").alias("part_b"), F.col("sig").alias("sig_b"))
-    crossing = strays.join(others, "band").where((F.col("part_a") != F.col("part_b")) & plausible("sig_a", "sig_b"))
+    unsettled = materialize(placed.join(mixed.select("band", "main"), "band"), "mixed-buckets")
+    ids = unsettled.select(F.col("id").alias("doc_id")).distinct()
+    fine = texts.join(ids, "doc_id", "left_semi").mapInArrow(fine_signatures, "id long, low array<long>, high array<long>")
+    fine = fine.select("id", F.struct("low", "high").alias("fine"))
+    bands = firsts.select(F.col("doc_id").alias("id"), "bands")
+    held = unsettled.join(signatures.toDF("id", "sig"), "id").join(bands, "id").join(fine, "id")
+    # Two classes are compared only in the first bucket that they share.
+    earlier = F.slice("bands", 1, (F.array_position("bands", F.col("band")) - 1).cast("int"))
+    held = materialize(held.select("band", "id", "component", "main", "sig", "fine", earlier.alias("earlier")), "signed-buckets")
+    strays = held.where("component != main").drop("main")
+    strays = strays.toDF("band", "a", "part_a", "sig_a", "fine_a", "earlier_a")
+    others = held.toDF("band", "b", "part_b", "main", "sig_b", "fine_b", "earlier_b")
+    once = (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("main")) | (F.col("a") < F.col("b")))
+    new = plausible("sig_a", "sig_b") & ~F.arrays_overlap("earlier_a", "earlier_b") & finely_plausible("fine_a", "fine_b")
+    crossing = strays.join(others, "band").where(once & new)
     crossing = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = materialize(confirm(crossing, texts), "links")
     if not more.isEmpty():
