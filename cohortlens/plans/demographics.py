@@ -4,7 +4,8 @@ These reports extend the study's group comparisons to education level, to
 employment, to blood-pressure class and to where the visit took place (the
 clinic's setting and country, from the ``sites`` table), cross the diagnostic
 ranges of fasting glucose and HbA1c, and report how long each clinic takes to
-deliver its visits.
+deliver its visits. Each visit counts once, however often it was sent, and
+category spellings are unified (see ``visits``).
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import exact_mean, round_even
 from cohortlens.operators.grouping import group_summary, prevalence_pct
 from cohortlens.operators.quantiles import quantiles_wide
-from cohortlens.plans.common import RECORDS_CTE, records, sql_round
+from cohortlens.plans.common import sql_round
+from cohortlens.plans.visits import VISITS_CTE, visits
 from cohortlens.sources.tables import read_table
 from cohortlens.study import DIAGNOSED, RISK
 
@@ -44,7 +46,7 @@ def risk_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
     and count come from one partially aggregated pass; the median is the
     exact rank-based median, so no level's values are held in one task.
     """
-    s = group_summary(records(spark, base_dir), [EDUCATION], RISK, ("mean", "median", "std", "count"),
+    s = group_summary(visits(spark, base_dir), [EDUCATION], RISK, ("mean", "median", "std", "count"),
                       {"mean": "mean_risk", "median": "median_risk", "std": "std_risk", "count": "n"})
     return s.select(EDUCATION, *[round_even(c, 2).alias(c) for c in ("mean_risk", "median_risk", "std_risk")], "n")
 
@@ -52,20 +54,12 @@ def risk_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
 def risk_by_site_setting(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits, mean risk and diabetes prevalence per clinic setting and country.
 
-    Copies of a record count once.  Only the four needed columns are read;
-    copies are combined on ``record_id`` (partial aggregation merges them
-    inside each task first), and the clinic attributes come from a join
-    with ``sites``, which adaptive execution broadcasts while the table is
+    The clinic attributes come from a join with ``sites``, which adaptive execution broadcasts while the table is
     under its size threshold and shuffles otherwise.  Visits whose site is
     not in ``sites`` are left out.
     """
-    visits = (
-        records(spark, base_dir)
-        .select("record_id", "site_id", RISK, DIAGNOSED)
-        .dropDuplicates(["record_id"])
-    )
     sites = read_table(spark, base_dir, "sites").select("site_id", "setting", "country_code")
-    joined = visits.join(sites, "site_id")
+    joined = visits(spark, base_dir).join(sites, "site_id")
     out = joined.groupBy("setting", "country_code").agg(
         F.count(F.lit(1)).alias("n_visits"),
         exact_mean(F.col(RISK)).alias("mean_risk"),
@@ -79,10 +73,10 @@ def risk_by_site_setting(spark: SparkSession, base_dir: str) -> DataFrame:
 def risk_by_employment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits, mean risk and diabetes prevalence (2 places) per employment status.
 
-    Records as given; visits with no employment status are left out, and
+    Visits with no employment status are left out, and
     each mean is over its own present values.
     """
-    df = records(spark, base_dir).where(F.col(EMPLOYMENT).isNotNull())
+    df = visits(spark, base_dir).where(F.col(EMPLOYMENT).isNotNull())
     out = df.groupBy(EMPLOYMENT).agg(
         F.count(F.lit(1)).alias("n_visits"),
         exact_mean(F.col(RISK)).alias("mean_risk"),
@@ -110,10 +104,10 @@ def bp_class_index(systolic: str = "systolic_bp", diastolic: str = "diastolic_bp
 def bp_class_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits, diabetes prevalence and mean risk (2 places) per blood-pressure class.
 
-    Records as given; visits missing either reading are left out, and only
+    Visits missing either reading are left out, and only
     classes with visits appear.  One partially aggregated pass.
     """
-    df = records(spark, base_dir).withColumn("bp_class_index", bp_class_index()) \
+    df = visits(spark, base_dir).withColumn("bp_class_index", bp_class_index()) \
         .where(F.col("bp_class_index").isNotNull())
     out = df.groupBy("bp_class_index").agg(
         F.count(F.lit(1)).alias("n_visits"),
@@ -133,16 +127,14 @@ def bp_class_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
 def visit_ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per clinic: visits and the median, 90th percentile and maximum delivery lag in hours.
 
-    The lag is ``ingested_at - recorded_at``; copies of a record count once.
+    The lag runs from recording to the visit's first arrival; later copies don't count.
     The percentiles are exact (linear interpolation between ranks) and are
     computed by ranking distinct lags over range-partitioned buckets, so a
     clinic holding a large share of all visits is split across many tasks
     instead of being buffered in one.
     """
-    visits = records(spark, base_dir).select("record_id", "site_id", "recorded_at", "ingested_at") \
-        .dropDuplicates(["record_id"])
-    lag = (F.unix_micros("ingested_at") - F.unix_micros("recorded_at")).cast("double") / F.lit(3.6e9)
-    lags = visits.select("site_id", lag.alias("lag_hours"))
+    lag = (F.unix_micros("first_ingested_at") - F.unix_micros("recorded_at")).cast("double") / F.lit(3.6e9)
+    lags = visits(spark, base_dir).select("site_id", lag.alias("lag_hours"))
     stats = lags.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_visits"), F.max("lag_hours").alias("max_lag_hours"))
     q = quantiles_wide(lags, ["site_id"], "lag_hours", {"median_lag_hours": 0.5, "p90_lag_hours": 0.9})
     return stats.join(q, "site_id", "left").select(
@@ -157,13 +149,13 @@ def _glycemic_class(value, prediabetes: float, diabetes: float):
 def glucose_hba1c_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Visits per pair of diagnostic ranges from fasting glucose and from HbA1c.
 
-    Records as given; visits missing either reading are left out.  One row
+    Visits missing either reading are left out.  One row
     per non-empty (glucose range, HbA1c range) pair with its visits, its
     share of all classified visits (percent, 2 places) and whether the two
     measures agree.  The grouped counts are at most nine rows, so the total
     behind the shares is a window over that small table.
     """
-    df = records(spark, base_dir).select(
+    df = visits(spark, base_dir).select(
         _glycemic_class("glucose_fasting", GLUCOSE_PREDIABETES, GLUCOSE_DIABETES).alias("glucose_class_index"),
         _glycemic_class("hba1c", HBA1C_PREDIABETES, HBA1C_DIABETES).alias("hba1c_class_index"),
     ).where(F.col("glucose_class_index").isNotNull() & F.col("hba1c_class_index").isNotNull())
@@ -182,7 +174,7 @@ def glucose_hba1c_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # DuckDB statements of the same results, over views named after the tables.
-_R = RECORDS_CTE
+_V = VISITS_CTE
 
 
 def _mean(expr: str) -> str:
@@ -190,18 +182,18 @@ def _mean(expr: str) -> str:
 
 
 RISK_BY_EDUCATION_SQL = f"""
-WITH {_R}
+WITH {_V}
 SELECT education_level,
        {sql_round(_mean('diabetes_risk_score'), 2)} AS mean_risk,
        {sql_round('quantile_cont(diabetes_risk_score, 0.5)', 2)} AS median_risk,
        {sql_round('stddev_samp(diabetes_risk_score)', 2)} AS std_risk,
        count(*) AS n
-FROM r WHERE education_level IS NOT NULL AND diabetes_risk_score IS NOT NULL
+FROM v WHERE education_level IS NOT NULL AND diabetes_risk_score IS NOT NULL
 GROUP BY education_level
 """
 
 RISK_BY_SITE_SETTING_SQL = f"""
-WITH {_R}, v AS (SELECT DISTINCT record_id, site_id, diabetes_risk_score, diagnosed_diabetes FROM r)
+WITH {_V}
 SELECT s.setting, s.country_code, count(*) AS n_visits,
        {sql_round(_mean('v.diabetes_risk_score'), 2)} AS mean_risk,
        {sql_round(_mean('v.diagnosed_diabetes') + ' * 100.0', 2)} AS prevalence_pct
@@ -210,21 +202,21 @@ GROUP BY s.setting, s.country_code
 """
 
 RISK_BY_EMPLOYMENT_SQL = f"""
-WITH {_R}
+WITH {_V}
 SELECT employment_status, count(*) AS n_visits,
        {sql_round(_mean('diabetes_risk_score'), 2)} AS mean_risk,
        {sql_round(_mean('diagnosed_diabetes') + ' * 100.0', 2)} AS prevalence_pct
-FROM r WHERE employment_status IS NOT NULL
+FROM v WHERE employment_status IS NOT NULL
 GROUP BY employment_status
 """
 
 BP_CLASS_PREVALENCE_SQL = f"""
-WITH {_R}, c AS (
+WITH {_V}, c AS (
   SELECT *, CASE WHEN systolic_bp IS NULL OR diastolic_bp IS NULL THEN NULL
                  WHEN systolic_bp >= 140 OR diastolic_bp >= 90 THEN 3
                  WHEN systolic_bp >= 130 OR diastolic_bp >= 80 THEN 2
                  WHEN systolic_bp >= 120 THEN 1 ELSE 0 END AS bp_class_index
-  FROM r)
+  FROM v)
 SELECT bp_class_index, ['normal', 'elevated', 'stage_1', 'stage_2'][bp_class_index + 1] AS bp_class,
        count(*) AS n_visits,
        {sql_round(_mean('diagnosed_diabetes') + ' * 100.0', 2)} AS prevalence_pct,
@@ -233,20 +225,20 @@ FROM c WHERE bp_class_index IS NOT NULL
 GROUP BY bp_class_index
 """
 
-VISIT_INGEST_LAG_SQL = """
-WITH v AS (SELECT DISTINCT record_id, site_id, recorded_at, ingested_at FROM patient_records),
-l AS (SELECT site_id, CAST(epoch_us(ingested_at) - epoch_us(recorded_at) AS DOUBLE) / 3.6e9 AS lag_hours FROM v)
+VISIT_INGEST_LAG_SQL = f"""
+WITH {_V},
+l AS (SELECT site_id, CAST(epoch_us(first_ingested_at) - epoch_us(recorded_at) AS DOUBLE) / 3.6e9 AS lag_hours FROM v)
 SELECT site_id, count(*) AS n_visits, quantile_cont(lag_hours, 0.5) AS median_lag_hours,
        quantile_cont(lag_hours, 0.9) AS p90_lag_hours, max(lag_hours) AS max_lag_hours
 FROM l GROUP BY site_id
 """
 
 GLUCOSE_HBA1C_AGREEMENT_SQL = f"""
-WITH {_R}, c AS (
+WITH {_V}, c AS (
   SELECT CASE WHEN glucose_fasting >= 126 THEN 2 WHEN glucose_fasting >= 100 THEN 1
               WHEN glucose_fasting IS NOT NULL THEN 0 END AS g,
          CASE WHEN hba1c >= 6.5 THEN 2 WHEN hba1c >= 5.7 THEN 1 WHEN hba1c IS NOT NULL THEN 0 END AS h
-  FROM r),
+  FROM v),
 k AS (SELECT g, h, count(*) AS n FROM c WHERE g IS NOT NULL AND h IS NOT NULL GROUP BY g, h)
 SELECT g AS glucose_class_index, ['normal', 'prediabetes', 'diabetes'][g + 1] AS glucose_class,
        h AS hba1c_class_index, ['normal', 'prediabetes', 'diabetes'][h + 1] AS hba1c_class,

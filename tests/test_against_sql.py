@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from cohortlens.plans import bands, charts, cohort, comparisons, demographics, intervals, profiles
+from cohortlens.plans import bands, charts, cohort, comparisons, demographics, intervals, profiles, visits
 from cohortlens.sources import intake
 from tests.conftest import rows_close
 
@@ -74,6 +74,7 @@ JOBS = {
     "bp_class_prevalence": (demographics.bp_class_prevalence, demographics.BP_CLASS_PREVALENCE_SQL),
     "visit_ingest_lag": (demographics.visit_ingest_lag, demographics.VISIT_INGEST_LAG_SQL),
     "glucose_hba1c_agreement": (demographics.glucose_hba1c_agreement, demographics.GLUCOSE_HBA1C_AGREEMENT_SQL),
+    "visits": (visits.visits, visits.VISIT_REGISTER_SQL),
 }
 
 
