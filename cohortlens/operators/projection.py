@@ -48,9 +48,13 @@ def select_existing(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def coerce_numeric(c: Column | str) -> Column:
-    """A number, or NULL when the value does not convert (NaN included)."""
+    """A number, or NULL when the value does not convert (NaN included).
+
+    Text such as ``1d`` or ``2.5f``, which a cast reads as a number with a type suffix, does not convert.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return nan_to_null(c.try_cast("double"))
+    suffixed = c.cast("string").rlike(r"[0-9.][dDfF]\s*\z")
+    return F.when(~suffixed, nan_to_null(c.try_cast("double")))
 
 
 def rule_flag(conditions: Sequence[Column]) -> Column:

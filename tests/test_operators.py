@@ -16,6 +16,7 @@ from cohortlens.operators.cleaning import clean, fill_plan
 from cohortlens.operators.distributions import box_summary, density_curve, histogram, scatter_cells
 from cohortlens.operators.grouping import group_summary, means_all_levels
 from cohortlens.operators.profiling import category_shares, column_moments, describe_numeric, extended_profile
+from cohortlens.operators.projection import coerce_numeric
 from cohortlens.operators.quantiles import exact_quantiles, mode_values
 
 
@@ -248,3 +249,10 @@ def test_exact_quantiles_do_not_depend_on_shuffle_reuse(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert got == pytest.approx(want)
+
+
+def test_coerce_numeric_rejects_type_suffixes(spark):
+    texts = [("1d",), ("2.5f",), ("2.5",), ("1e3",), ("x",), ("NaN",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(texts, "t string").select(coerce_numeric("t")).collect()]
+    assert got == [None, None, 2.5, 1000.0, None, None, None]
+    assert spark.range(1, 2).select(coerce_numeric("id")).first()[0] == 1.0
