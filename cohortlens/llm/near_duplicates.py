@@ -2,7 +2,7 @@
 
 Each document becomes the set of its distinct five-word shingles. 200 minima over random orders of
 the shingles form 40 bands of five; two sets of similarity 0.75 share no band with a probability
-of 2e-5. Of each minimum two low bits are kept, packed into eight integers. The share of equal
+of 2e-5. Of each minimum two scrambled bits are kept, packed into eight integers. The share of equal
 positions, corrected for chance agreement, estimates the similarity of a candidate pair by bit
 counts, and only pairs within five standard deviations of the threshold are compared on their full
 sets.
@@ -86,10 +86,17 @@ def minima_of(hashes: np.ndarray, bounds: np.ndarray, orders: list[tuple[np.uint
 
 
 def low_bits(minima: np.ndarray) -> np.ndarray:
-    """The lowest bits of each set's minima, then their second bits, in 64-bit integers."""
+    """Two bits of each set's minima, first bits before second bits, in 64-bit integers.
+
+    The minima are scrambled first: their own low bits depend on nothing but the low bits of a shingle's
+    hash, so for small sets the chance agreement of all orders would rise and fall together.
+    """
     count, sets = minima.shape
     bits = np.zeros((sets, 2, -(-count // 64) * 64), np.uint8)
-    bits[:, 0, :count], bits[:, 1, :count] = (minima & 1).T, (minima >> 1 & 1).T
+    for at in range(0, count, 64):
+        part = slice(at, min(at + 64, count))
+        mixed = mix(minima[part].astype(np.uint64)).astype(np.uint8).T
+        bits[:, 0, part], bits[:, 1, part] = mixed & 1, mixed >> 1 & 1
     return np.packbits(bits, axis=2, bitorder="little").reshape(sets, -1).view(np.uint64)
 
 
@@ -101,7 +108,7 @@ def _lists(values: np.ndarray, rows: np.ndarray, total: int) -> pa.Array:
 
 
 def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The set size, the set's 128-bit name, band keys and packed low bits of each text."""
+    """The set size, the set's 128-bit name, band keys and packed bits of the minima of each text."""
     for batch in batches:
         for begin, end, texts in slices(batch["text"]):
             hashes, bounds = shingle_sets(texts)
@@ -128,7 +135,7 @@ def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fine_signatures(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The low bits of the 2048 minima of each text that has words."""
+    """Two bits of each of the 2048 minima of each text that has words."""
     for batch in batches:
         for begin, end, texts in slices(batch["text"], FINE_SLICE_BYTES):
             hashes, bounds = shingle_sets(texts)

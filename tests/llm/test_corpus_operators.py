@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortlens.llm import decontamination, encoding, language, licenses, line_dedup, near_duplicates, packing, quality, token_files, vector_duplicates, warc
@@ -106,6 +107,20 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_signatures_keep_similar_short_texts(spark):
+    texts = [prose(i, 8) for i in range(2000)]
+    # Without its last word, a text keeps three of its four shingles.
+    rows = [(i, text) for i, text in enumerate(texts)] + [(10000 + i, text.rsplit(" ", 1)[0]) for i, text in enumerate(texts)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    coarse = documents.mapInArrow(near_duplicates.sketch, near_duplicates.SKETCH).selectExpr("doc_id as id", "struct(signature as bits, n_shingles as size) as coarse")
+    fine = documents.mapInArrow(near_duplicates.fine_signatures, "id long, low array<long>, high array<long>").selectExpr("id", "struct(low, high) as fine")
+    signed = coarse.join(fine, "id")
+    pairs = signed.toDF("a", "coarse_a", "fine_a").join(signed.toDF("b", "coarse_b", "fine_b"), F.col("b") == F.col("a") + 10000)
+    assert pairs.count() == 2000
+    assert pairs.where(~near_duplicates.plausible("coarse_a", "coarse_b")).count() == 0
+    assert pairs.where(~near_duplicates.finely_plausible("fine_a", "fine_b")).count() == 0
+
+
 def test_vector_links_equal_all_pairs(spark):
     pick = np.random.default_rng(4)
     centre = pick.normal(size=(6, 8))
