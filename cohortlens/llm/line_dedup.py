@@ -1,15 +1,17 @@
 """Removal of boilerplate lines that many sites share.
 
-For each line a HyperLogLog sketch of its sites is merged over the corpus. A line whose estimate lies
-near the threshold gets an exact count of its sites, so the estimate decides clear cases only. Of a
-boilerplate line the first occurrence stays, and all others go.
+A line is boilerplate if enough sites have it in documents that are otherwise different. Copies and
+near copies of a document repeat its lines on many sites too; they are left to document-level
+deduplication. So each group of near-duplicates counts as one document on one site, that of its
+smallest document with the line. Neither the number of copies nor the length of a repeated passage
+changes this count. Of a boilerplate line the first occurrence stays, and all others go.
 
-Copies of whole documents also repeat their lines on many sites. They are left to document-level
-deduplication: a copied line keeps its neighbours, while boilerplate stands next to other lines in
-every document. So a line also needs many different neighbours for its number of occurrences.
+For each line a HyperLogLog sketch of its sites is merged over the corpus. It rules out lines that are
+clearly on too few sites, and only documents with one of the other lines are searched for near-duplicates.
 
 Defined cases: lines are compared without surrounding blanks; lines of fewer than three words are left
-alone; a null site counts for nothing; a null text stays null; equal rows lose the same lines.
+alone; a null site counts for nothing; a null text stays null; equal rows lose the same lines; documents
+without an id are one document if their texts are equal.
 """
 
 from __future__ import annotations
@@ -17,45 +19,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
 LEAST_SITES = 5
 LEAST_WORDS = 3
-#: Different neighbours for each occurrence that tell boilerplate from copied documents.
-LEAST_NEIGHBOURS = 0.3
 SKETCH_BITS = 12
 #: Five standard errors of a sketch with 2^12 registers.
 SKETCH_MARGIN = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def site_lines(documents: DataFrame) -> DataFrame:
-    """One row per line: its document, position, hash, site and the hashes of its neighbours."""
-    hashes = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("line"), (F.size(F.split(F.trim(x), r"\s+")) >= LEAST_WORDS).alias("long")))
-    lines = documents.select("doc_id", "source", F.xxhash64("text").alias("version"), hashes.alias("lines"))
-    around = F.expr("transform(lines, (x, i) -> struct(i as place, x.line as line, x.long as long, get(lines, i - 1).line as above, get(lines, i + 1).line as below))")
-    return lines.select("doc_id", "version", F.col("source").alias("site"), F.inline(around)).where("long").drop("long")
-
-
-def boilerplate_lines(lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """(line, first) of every line on at least `least_sites` sites; `first` is its first occurrence."""
-    often = lines.groupBy("line").agg(F.count("*").alias("uses"), F.min("site").alias("a"), F.max("site").alias("b"), F.min(F.struct("doc_id", "version", "place")).alias("first"))
-    often = often.where((F.col("uses") >= least_sites) & (F.col("a") != F.col("b"))).select("line", "uses", "first")
-    repeated = lines.join(often.select("line"), "line")
-    sketch = lambda name: F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS))
-    spread = repeated.groupBy("line").agg(sketch("site").alias("sites"), sketch("above").alias("above"), sketch("below").alias("below"))
-    spread = spread.join(often, "line").where(F.greatest("above", "below") >= LEAST_NEIGHBOURS * F.col("uses"))
-    low, high = least_sites * (1 - SKETCH_MARGIN) - 1, least_sites * (1 + SKETCH_MARGIN) + 1
-    spread = materialize(spread.where(F.col("sites") >= low), "line-spread")
-    close = spread.where(F.col("sites") <= high)
-    exact = lines.join(close.select("line"), "line").where("site is not null").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
-    return spread.join(exact, "line", "left").where(F.coalesce("exact", "sites") >= least_sites).select("line", "first")
+    """One row per line: its document, position, hash and site."""
+    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("place"), F.xxhash64(F.trim(x)).alias("line"), (F.size(F.split(F.trim(x), r"\s+")) >= LEAST_WORDS).alias("long")))
+    return documents.select("doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"), F.inline(lines)).where("long").drop("long")
+
+
+def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:
+    """(line, first) of every line that may be on `least_sites` sites; `first` is its first occurrence."""
+    often = lines.groupBy("line").agg(F.count("site").alias("uses"), F.min("site").alias("a"), F.max("site").alias("b"), F.min(F.struct("doc_id", "version", "place")).alias("first"))
+    often = often.where((F.col("uses") >= least_sites) & ((F.col("a") != F.col("b")) | F.lit(least_sites < 2))).select("line", "first")
+    sites = lines.join(often.select("line"), "line").groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_BITS)).alias("sites"))
+    return often.join(sites.where(F.col("sites") >= least_sites * (1 - SKETCH_MARGIN) - 1), "line").select("line", "first")
+
+
+def boilerplate_lines(documents: DataFrame, lines: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
+    """(line, first) of every line that different documents of at least `least_sites` sites have."""
+    spread = materialize(widespread_lines(lines, least_sites), "line-spread")
+    uses = materialize(lines.join(spread.select("line"), "line").where("site is not null").select("line", "doc_id", "version", "site").distinct(), "line-uses")
+    holders = materialize(documents.select("doc_id", "text").join(uses.select("doc_id").distinct(), "doc_id", "left_semi"), "line-holders")
+    groups = near_duplicates(holders).groupBy("doc_id").agg(F.min("component_id").alias("component"))
+    uses = uses.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "version"))
+    votes = uses.groupBy("line", "component").agg(F.min(F.struct("doc_id", "site"))["site"].alias("site"))
+    shared = votes.select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= least_sites)
+    return spread.join(shared, "line").select("line", "first")
 
 
 def remove_boilerplate(documents: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """`documents` with shared lines taken out of `text`, and `removed_lines`, the number taken out."""
-    lines = materialize(site_lines(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")), "lines")
-    found = lines.join(boilerplate_lines(lines, least_sites), "line").where(F.struct("doc_id", "version", "place") != F.col("first"))
+    plain = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), "text")
+    lines = materialize(site_lines(plain), "lines")
+    found = lines.join(boilerplate_lines(plain, lines, least_sites), "line").where(F.struct("doc_id", "version", "place") != F.col("first"))
     dropped = found.groupBy("doc_id", "version").agg(F.collect_set("place").alias("places")).select(F.col("doc_id").alias("_doc"), F.col("version").alias("_version"), F.col("places").alias("_places"))
     same = documents["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(documents["text"]) == F.col("_version"))
     text = F.expr("if(_places is null, text, array_join(filter(split(text, '\\n'), (x, i) -> not array_contains(_places, i)), '\\n'))")

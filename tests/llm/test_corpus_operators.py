@@ -198,6 +198,20 @@ def test_shared_lines_go_and_copies_stay(spark):
     assert all(got[i].text == text and not got[i].removed_lines for i, text, _ in rows[14:])
 
 
+def test_shared_passages_go_whatever_is_copied(spark):
+    passage = [prose(900 + i, 6) for i in range(4)]
+    footer = "\n".join(passage)
+    rows = [(i, f"{prose(i, 30)}\n{footer}", f"s{i % 7}") for i in range(14)]
+    # One of the documents has many copies, and another text has near copies with one other word each.
+    rows += [(100 + i, rows[3][1], f"s{i % 7}") for i in range(60)]
+    lines = [prose(700 + i, 12) for i in range(12)]
+    near = [(300 + i, "\n".join([*lines[: i % 12], f"{lines[i % 12]} word{i}", *lines[i % 12 + 1 :]]), f"s{i % 7}") for i in range(40)]
+    got = {r.doc_id: r for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows + near, "doc_id long, text string, source string")).collect()}
+    assert got[0].text == rows[0][1]
+    assert all(got[i].text == text.removesuffix(f"\n{footer}") and got[i].removed_lines == 4 for i, text, _ in rows[1:])
+    assert all(got[i].text == text for i, text, _ in near)
+
+
 def test_quality_separates_noise_and_repetition(spark):
     rows = [(i, prose(i, 60), "en") for i in range(300)] + [(1000, "#$% @@ ** !!" * 30, "en"), (1001, "karun " * 200, None), (1002, None, "en"), (1003, prose(5000, 80), "xx")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
