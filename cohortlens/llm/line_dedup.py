@@ -9,14 +9,16 @@ changes this count. Of a boilerplate line the first occurrence stays, and all ot
 For each line a HyperLogLog sketch of its sites is merged over the corpus. It rules out lines that are
 clearly on too few sites, and only documents with one of the other lines are searched for near-duplicates.
 
-Defined cases: lines are compared without surrounding blanks; lines of fewer than three words are left
-alone; a null site counts for nothing; a null text stays null; equal rows lose the same lines; documents
+A line of one or two short words, such as "Yes.", is on many sites by chance. It is compared together
+with the line above and with the line below, and goes if one of these pairs is boilerplate.
+
+Defined cases: lines are compared without surrounding blanks; blank lines stay; a null site counts for nothing; a null text stays null; equal rows lose the same lines; documents
 without an id are one document if their texts are equal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.near_duplicates import near_duplicates
@@ -24,16 +26,31 @@ from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
 LEAST_SITES = 5
-LEAST_WORDS = 3
+#: A line with so many words or bytes is compared by itself.
+LEAST_WORDS, LEAST_BYTES = 3, 9
 SKETCH_BITS = 12
 #: Five standard errors of a sketch with 2^12 registers.
 SKETCH_MARGIN = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
+def _pair(one: Column, two: Column, side: int) -> Column:
+    """The hash of two lines in a row that are long enough with the break between them, for the line on one side."""
+    enough = (one["words"] + two["words"] >= LEAST_WORDS) | (one["bytes"] + 1 + two["bytes"] >= LEAST_BYTES)
+    return F.when((one["bytes"] > 0) & (two["bytes"] > 0) & enough, F.xxhash64(one["line"], two["line"], F.lit(side)))
+
+
 def site_lines(documents: DataFrame) -> DataFrame:
-    """One row per line: its document, position, hash and site."""
-    lines = F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("place"), F.xxhash64(F.trim(x)).alias("line"), (F.size(F.split(F.trim(x), r"\s+")) >= LEAST_WORDS).alias("long")))
-    return documents.select("doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"), F.inline(lines)).where("long").drop("long")
+    """One row per line: its document, position, hash and site; short lines have a row for each neighbour."""
+    parts = F.transform(F.split("text", "\n"), lambda x: F.struct(F.xxhash64(F.trim(x)).alias("line"), F.size(F.split(F.trim(x), r"\s+")).alias("words"), F.octet_length(F.trim(x)).alias("bytes")))
+
+    def keys(x: Column, i: Column) -> Column:
+        pairs = F.array_compact(F.array(_pair(F.get("parts", i - 1), x, 1), _pair(x, F.get("parts", i + 1), 0)))
+        long = (x["words"] >= LEAST_WORDS) | (x["bytes"] >= LEAST_BYTES)
+        return F.struct(i.alias("place"), F.when(long, F.array(x["line"])).otherwise(pairs).alias("keys"))
+
+    lines = documents.select("doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"), parts.alias("parts"))
+    lines = lines.select("doc_id", "version", "site", F.inline(F.transform("parts", keys)))
+    return lines.select("doc_id", "version", "site", "place", F.explode("keys").alias("line"))
 
 
 def widespread_lines(lines: DataFrame, least_sites: int) -> DataFrame:

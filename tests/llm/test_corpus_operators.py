@@ -212,6 +212,14 @@ def test_shared_passages_go_whatever_is_copied(spark):
     assert all(got[i].text == text for i, text, _ in near)
 
 
+def test_short_shared_lines_go(spark):
+    shared = ["Read more", "続きを読む", "Home", "News", "Shop"]
+    rows = [(i, "\n".join([prose(i, 20), shared[0], prose(50 + i, 20), shared[1], prose(100 + i, 20), *shared[2:], "", prose(150 + i, 20), "Yes.", prose(200 + i, 20)]), f"s{i % 7}") for i in range(14)]
+    got = {r.doc_id: r.text.split("\n") for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert "\n".join(got[0]) == rows[0][1]
+    assert all(got[i] == [x for x in text.split("\n") if x not in shared] for i, text, _ in rows[1:])
+
+
 def test_quality_separates_noise_and_repetition(spark):
     rows = [(i, prose(i, 60), "en") for i in range(300)] + [(1000, "#$% @@ ** !!" * 30, "en"), (1001, "karun " * 200, None), (1002, None, "en"), (1003, prose(5000, 80), "xx")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
