@@ -35,8 +35,10 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("not kept"))
+    """One document of each group of near-duplicates, and one row of each document with an id and a text."""
+    kept = _without(docs, near_duplicates(docs).where("not kept"))
+    single = F.when(F.col("doc_id").isNull() | F.col("text").isNull(), F.monotonically_increasing_id())
+    return kept.withColumn("_single", single).dropDuplicates(["doc_id", "text", "_single"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

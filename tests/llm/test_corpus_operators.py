@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cohortlens.llm import decontamination, encoding, language, licenses, line_dedup, near_duplicates, packing, quality, token_files, vector_duplicates, warc
 from cohortlens.llm.textscan import slices
 from cohortlens.llm.wavelet import WaveletMatrix
@@ -107,6 +108,12 @@ def test_near_duplicates_equal_all_pairs(documents):
     assert near_duplicates.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 50)), (3, prose(3, 50)), (3, prose(4, 50)), (4, None), (4, None), (None, prose(5, 50)), (None, prose(6, 50))]
+    kept = corpus_pipeline.keep_one_copy(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, rows[1:2] + rows[3:]))
+
+
 def test_signatures_keep_similar_short_texts(spark):
     texts = [prose(i, 8) for i in range(2000)]
     # Without its last word, a text keeps three of its four shingles.
