@@ -68,6 +68,8 @@ PRIOR_SYMBOLS = 150
 LEAST_DOCUMENTS = 20
 #: Consecutive rows of a file that share one table of n-grams.
 BLOCK_ROWS = 16_384
+#: Bytes of text scanned at a time. The n-gram codes of a slice take some fifty times as much memory.
+SCAN_BYTES = 1 << 19
 #: A task passes its n-grams on whenever it holds so many; the shuffle combines them.
 HELD_GRAMS = 4_000_000
 
@@ -146,7 +148,7 @@ def block_grams(trusted: str) -> Callable[[Iterable[pa.RecordBatch]], Iterator[p
             for batch in rows:
                 ids = batch["doc_id"].to_pandas()
                 good = (ids.isin(known) & ids.notna()).to_numpy()
-                for begin, end, texts in slices(batch["text"]):
+                for begin, end, texts in slices(batch["text"], SCAN_BYTES):
                     codes, bounds = ngram_codes(texts)
                     counted = np.repeat(good[begin:end], np.diff(bounds))
                     learnt, uses = np.unique(codes[counted], return_counts=True)
@@ -208,7 +210,7 @@ def score(rows: DataFrame, tables: str) -> DataFrame:
             index = HashIndex(mix(grams.astype(np.uint64)))
             values = table["value"].to_numpy()[at] if table else np.zeros(0, np.float32)
             for batch in found:
-                for begin, end, texts in slices(batch["text"]):
+                for begin, end, texts in slices(batch["text"], SCAN_BYTES):
                     codes, bounds = ngram_codes(texts)
                     full = np.diff(bounds) > 0
                     sums = np.zeros(len(texts))

@@ -219,6 +219,14 @@ def test_shared_passages_go_whatever_is_copied(spark):
     assert all(got[i].text == text for i, text, _ in near)
 
 
+def test_line_endings_and_clashing_columns_do_not_matter(spark):
+    notice = "Subscribe to our letter now"
+    rows = [(i, "\r\n\t".join([prose(i, 8), notice, prose(100 + i, 8)]) if i % 2 else f"{prose(i, 8)}\n{notice} \n{prose(100 + i, 8)}", f"s{i % 7}", 5) for i in range(8)]
+    got = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string, removed_lines int"))
+    assert got.columns.count("removed_lines") == 1 and sorted(r.removed_lines for r in got.collect()) == [0] + [1] * 7
+    assert line_dedup.remove_boilerplate(got.limit(0)).count() == 0
+
+
 def test_short_shared_lines_go(spark):
     shared = ["Read more", "続きを読む", "Home", "News", "Shop"]
     rows = [(i, "\n".join([prose(i, 20), shared[0], prose(50 + i, 20), shared[1], prose(100 + i, 20), *shared[2:], "", prose(150 + i, 20), "Yes.", prose(200 + i, 20)]), f"s{i % 7}") for i in range(14)]
