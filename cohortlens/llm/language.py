@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +164,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, texts in slices(batch["text"], 8 << 20):
+            lettered = pc.if_else(pc.match_substring_regex(batch["text"], r"\p{L}"), batch["text"], "")
+            for begin, end, texts in slices(lettered, 8 << 20):
                 languages, share, spans = _predict(shared.value, texts)
                 yield pa.record_batch({"doc_id": batch["doc_id"][begin:end], "lang_pred": pa.array(languages, pa.string()), "score": pa.array(share), "spans": spans})
 

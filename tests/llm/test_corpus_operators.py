@@ -250,8 +250,10 @@ def test_languages_and_spans(spark):
     texts = [(make(i, 40), lang) for i in range(30) for make, lang in ((prose, "aa"), (other, "bb"), (third, "cc"))]
     model = language.train(spark.createDataFrame([*texts, (None, "aa"), ("x", None)], "text string, lang string"))
     rows = [(1, prose(900, 30)), (2, other(901, 30)), (3, third(902, 30)), (4, f"{prose(903, 40)} {other(904, 20)}"), (5, None), (6, "12 34 !"), (7, "")]
+    rows += [(8 + i, text) for i, text in enumerate(["— 12 €", "。、「」", "½ ²", "\U0001f600", "\u00a0"])]
     got = {r.doc_id: r for r in language.identify_languages(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
-    assert [got[i].lang_pred for i in range(1, 8)] == ["aa", "bb", "cc", "aa", "und", "und", "und"]
+    assert [got[i].lang_pred for i in range(1, 13)] == ["aa", "bb", "cc", "aa", *["und"] * 8]
+    assert all(got[i].score == 0 and not got[i].spans for i in range(5, 13))
     first, second = got[4].spans
     # Words of letters that both languages share may fall on either side of the border.
     assert (first.lang, second.lang, first.first_word, second.last_word) == ("aa", "bb", 0, 59) and abs(second.first_word - 40) <= 2
