@@ -9,8 +9,8 @@ fills each missing value from the deduplicated rows:
   ``Unknown`` when it has no value.
 
 Filled numeric columns are DOUBLE, so a fractional mean is never truncated.
-Fill values are computed in one pass of aggregates (plus the exact median
-and mode jobs) into a plan of one row per column; that bounded plan is read
+Fill values are computed in one pass of aggregates (plus the mode job, and exact
+medians of the skewed columns alone) into a plan of one row per column; that bounded plan is read
 once and the fill itself is a projection of literals inside the scan stage.
 """
 
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.profiling import column_medians, column_moments, column_modes
+from cohortlens.session import materialize
 from cohortlens.study import UNKNOWN_TEXT
 
 SKEW_LIMIT = 2.0
@@ -47,9 +48,10 @@ def fill_plan(df: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[st
     order = numeric_cols + text_cols
     parts = []
     if numeric_cols:
-        moments = column_moments(df, numeric_cols)
-        medians = column_medians(df, numeric_cols)
-        num = moments.join(medians, "column_name", "left")
+        moments = materialize(column_moments(df, numeric_cols), "column-moments")
+        # One name per skewed column: bounded by the table's width.
+        skewed = [r["column_name"] for r in moments.where(F.abs("skewness") > SKEW_LIMIT).select("column_name").collect()]
+        num = moments.join(column_medians(df, skewed), "column_name", "left") if skewed else moments.withColumn("median", F.lit(None).cast("double"))
         method = (
             F.when(F.col("count") == 0, F.lit("none"))
             .when(F.abs(F.col("skewness")) > F.lit(SKEW_LIMIT), F.lit("median"))

@@ -5,6 +5,9 @@ one aggregation buffer, which is fine for a few thousand distinct values and
 fatal for a column of arbitrary doubles at scale.  The operators here compute
 exact order statistics with ordinary shuffles instead:
 
+0. for quantiles, a sketch of fixed size brackets each wanted rank; values
+   outside the brackets are set to the nearest edge, so that all of them are
+   one row per task and only the values near a wanted rank are shuffled;
 1. count each distinct (group, value) - map-side combined, so a value that
    repeats a billion times is one row;
 2. range-partition the distinct values by (group, value); each partition is a
@@ -33,6 +36,9 @@ _LAST = "_rank_last"
 _BUCKET = "_bucket"
 _COUNT = "_n_copies"
 
+#: A sketch's ranks are wrong by at most one part in so many; brackets reach four times as far.
+SKETCH_ACCURACY = 10_000
+
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
     if buckets:
@@ -102,6 +108,29 @@ def ranked_values(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     return ranked, offsets
 
 
+def keep_near_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float],
+                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """``df`` with every value that can't be one of the wanted quantiles set to the edge of a bracket.
+
+    Ranks and order stay as they are for all values within a bracket, so the quantiles of the result are those
+    of ``df``. The brackets are one row per group, joined to the rows.
+    """
+    g, reach = list(group_cols), 4 / accuracy
+    ordered = sorted(set(probs))
+    wanted = [min(max(p + side * reach, 0.0), 1.0) for p in ordered for side in (-1, 1)]
+    edges = (df.groupBy(*g) if g else df).agg(F.percentile_approx(value_col, wanted, accuracy).alias("_edges"), F.count(value_col).alias("_n"))
+    edges = edges.select(*g, "_n", *[F.col("_edges")[i].alias(f"_edge{i}") for i in range(len(wanted))])
+    # In a small group a bracket would be narrower than the two neighbours that a quantile lies between.
+    value = F.col(value_col)
+    nearest = F.when(F.col("_n") * reach < 2, value).when(value < F.col("_edge0"), F.col("_edge0"))
+    for i in range(0, len(wanted), 2):
+        if i:
+            nearest = nearest.when(value < F.col(f"_edge{i}"), F.col(f"_edge{i - 1}"))
+        nearest = nearest.when(value <= F.col(f"_edge{i + 1}"), value)
+    nearest = nearest.when(value.isNotNull(), F.col(f"_edge{len(wanted) - 1}"))
+    return _null_safe_join(df, edges, g).select(*g, nearest.alias(value_col))
+
+
 def _lerp(a: Column, b: Column, t: Column) -> Column:
     """numpy's linear interpolation between a and b at fraction t."""
     diff = b - a
@@ -116,7 +145,8 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     are skipped; a group with no value has no rows.
     """
     g = list(group_cols)
-    counts = value_counts(df.select(*g, F.col(value_col).cast("double").alias(value_col)), g, value_col)
+    values = df.select(*g, F.col(value_col).cast("double").alias(value_col))
+    counts = value_counts(keep_near_ranks(values, g, value_col, probs), g, value_col)
     ranked, offsets = ranked_values(counts, g, value_col, buckets=buckets)
     groups = offsets.where(F.col("_offset") == 0).select(*g, "_group_n")
     targets = (

@@ -18,6 +18,7 @@ from cohortlens.operators.grouping import group_summary, prevalence_pct
 from cohortlens.operators.quantiles import quantiles_wide
 from cohortlens.plans.common import sql_round
 from cohortlens.plans.visits import VISITS_CTE, visits
+from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 from cohortlens.study import DIAGNOSED, RISK
 
@@ -46,7 +47,7 @@ def risk_by_education(spark: SparkSession, base_dir: str) -> DataFrame:
     and count come from one partially aggregated pass; the median is the
     exact rank-based median, so no level's values are held in one task.
     """
-    s = group_summary(visits(spark, base_dir), [EDUCATION], RISK, ("mean", "median", "std", "count"),
+    s = group_summary(materialize(visits(spark, base_dir, EDUCATION, RISK), "visits"), [EDUCATION], RISK, ("mean", "median", "std", "count"),
                       {"mean": "mean_risk", "median": "median_risk", "std": "std_risk", "count": "n"})
     return s.select(EDUCATION, *[round_even(c, 2).alias(c) for c in ("mean_risk", "median_risk", "std_risk")], "n")
 
@@ -59,7 +60,7 @@ def risk_by_site_setting(spark: SparkSession, base_dir: str) -> DataFrame:
     not in ``sites`` are left out.
     """
     sites = read_table(spark, base_dir, "sites").select("site_id", "setting", "country_code")
-    joined = visits(spark, base_dir).join(sites, "site_id")
+    joined = visits(spark, base_dir, "site_id", RISK, DIAGNOSED).join(sites, "site_id")
     out = joined.groupBy("setting", "country_code").agg(
         F.count(F.lit(1)).alias("n_visits"),
         exact_mean(F.col(RISK)).alias("mean_risk"),
@@ -76,7 +77,7 @@ def risk_by_employment(spark: SparkSession, base_dir: str) -> DataFrame:
     Visits with no employment status are left out, and
     each mean is over its own present values.
     """
-    df = visits(spark, base_dir).where(F.col(EMPLOYMENT).isNotNull())
+    df = visits(spark, base_dir, EMPLOYMENT, RISK, DIAGNOSED).where(F.col(EMPLOYMENT).isNotNull())
     out = df.groupBy(EMPLOYMENT).agg(
         F.count(F.lit(1)).alias("n_visits"),
         exact_mean(F.col(RISK)).alias("mean_risk"),
@@ -107,7 +108,7 @@ def bp_class_prevalence(spark: SparkSession, base_dir: str) -> DataFrame:
     Visits missing either reading are left out, and only
     classes with visits appear.  One partially aggregated pass.
     """
-    df = visits(spark, base_dir).withColumn("bp_class_index", bp_class_index()) \
+    df = visits(spark, base_dir, "systolic_bp", "diastolic_bp", RISK, DIAGNOSED).withColumn("bp_class_index", bp_class_index()) \
         .where(F.col("bp_class_index").isNotNull())
     out = df.groupBy("bp_class_index").agg(
         F.count(F.lit(1)).alias("n_visits"),
@@ -134,7 +135,8 @@ def visit_ingest_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     instead of being buffered in one.
     """
     lag = (F.unix_micros("first_ingested_at") - F.unix_micros("recorded_at")).cast("double") / F.lit(3.6e9)
-    lags = visits(spark, base_dir).select("site_id", lag.alias("lag_hours"))
+    lags = visits(spark, base_dir, "site_id", "recorded_at", "first_ingested_at").select("site_id", lag.alias("lag_hours"))
+    lags = materialize(lags, "visit-lags")
     stats = lags.groupBy("site_id").agg(F.count(F.lit(1)).alias("n_visits"), F.max("lag_hours").alias("max_lag_hours"))
     q = quantiles_wide(lags, ["site_id"], "lag_hours", {"median_lag_hours": 0.5, "p90_lag_hours": 0.9})
     return stats.join(q, "site_id", "left").select(
@@ -155,7 +157,7 @@ def glucose_hba1c_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     measures agree.  The grouped counts are at most nine rows, so the total
     behind the shares is a window over that small table.
     """
-    df = visits(spark, base_dir).select(
+    df = visits(spark, base_dir, "glucose_fasting", "hba1c").select(
         _glycemic_class("glucose_fasting", GLUCOSE_PREDIABETES, GLUCOSE_DIABETES).alias("glucose_class_index"),
         _glycemic_class("hba1c", HBA1C_PREDIABETES, HBA1C_DIABETES).alias("hba1c_class_index"),
     ).where(F.col("glucose_class_index").isNotNull() & F.col("hba1c_class_index").isNotNull())

@@ -1,10 +1,15 @@
 """One row per patient visit, however often its record was delivered.
 
 Clinics repeat records and send visits again under new record ids. Rows equal in everything but
-``record_id`` and ``ingested_at`` are one visit. The register takes deliveries in any order: each adds
-its rows to a stored table, and a visit's first and last arrival and its distinct record ids are summed
-up when the register is read. A delivery that is stored twice, or replayed after a failure, therefore
-changes nothing.
+``record_id`` and ``ingested_at`` are one visit.
+
+The register keeps one row per visit in a stored table and takes deliveries in any order. A delivery is
+merged with the stored visits of its months only, and the new state of these months is written beside the
+old one. It counts from the moment it is complete, so a stop in mid-run leaves the register as it was, and
+a delivery that is merged twice changes nothing.
+
+Reports don't need the register. They name the columns they use, and visits are told apart by a 128-bit
+hash of their content, so that the other columns are read but never shuffled.
 """
 
 from __future__ import annotations
@@ -13,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import normalize_nan
-from cohortlens.plans.common import RECORDS_CTE, records
+from cohortlens.plans.common import RECORDS_CTE
+from cohortlens.session import materialize
+from cohortlens.sources.store import child_names, path_exists
+from cohortlens.sources.tables import read_table
 
 #: Columns whose spelling differs between clinics in case and surrounding white space.
 CATEGORY_TEXT = ("gender", "ethnicity", "smoking_status", "income_level", "employment_status", "education_level")
-ARRIVALS = ("first_ingested_at", "last_ingested_at")
 
 
 def unified_category(name: str) -> Column:
@@ -26,42 +33,77 @@ def unified_category(name: str) -> Column:
     return F.when(text != "", text).alias(name)
 
 
-def arrivals(df: DataFrame) -> DataFrame:
-    """Each distinct record with its first and last arrival, NaN as null."""
-    kept = [c for c in df.columns if c != "ingested_at"]
-    return normalize_nan(df).groupBy(*kept).agg(*[f("ingested_at").alias(c) for f, c in zip((F.min, F.max), ARRIVALS, strict=True)])
+def content_key(df: DataFrame) -> list[Column]:
+    """128 bits that tell visits apart by every column but the record's id and arrival."""
+    content = [c for c in df.columns if c not in ("record_id", "ingested_at")]
+    # The hash skips nulls, so their places are hashed as well.
+    present = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in content])
+    return [F.xxhash64(F.lit(i), present, *content).alias(f"_visit{i}") for i in range(2)]
 
 
-def merge_visits(arrived: DataFrame) -> DataFrame:
-    """One row per visit of the rows that ``arrivals`` returns, in one or several deliveries.
+def visits_of(records: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each visit in ``records``, with ``record_id`` and ``first_ingested_at`` where named.
 
-    The visit is named by the record that came first, the smallest on ties. Visits that become equal only
-    through the unified category spellings stay separate.
+    Category spellings are unified.
     """
-    content = [c for c in arrived.columns if c not in ("record_id", *ARRIVALS)]
-    merged = arrived.groupBy(*content).agg(
-        F.min(F.struct("first_ingested_at", "record_id")).alias("first"),
-        F.max("last_ingested_at").alias("last_ingested_at"),
-        F.count_distinct("record_id").alias("n_records"),
-    )
-    lead = ["site_id", "recorded_at"]
-    values = [unified_category(c) if c in CATEGORY_TEXT else F.col(c) for c in content if c not in lead]
-    return merged.select("first.record_id", *lead, "first.first_ingested_at", "last_ingested_at", "n_records", *values)
+    rows = normalize_nan(records)
+    key, carried = content_key(rows), [c for c in columns if c not in ("record_id", "first_ingested_at")]
+    merged = rows.select(*key, *carried, "record_id", "ingested_at").groupBy("_visit0", "_visit1", *carried).agg(F.min(F.struct("ingested_at", "record_id")).alias("_first"))
+    first = {"record_id": F.col("_first.record_id"), "first_ingested_at": F.col("_first.ingested_at").alias("first_ingested_at")}
+    return merged.select([first[c] if c in first else unified_category(c) if c in CATEGORY_TEXT else F.col(c) for c in columns])
 
 
-def store_delivery(delivery: DataFrame, register_dir: str) -> None:
-    """Add the records of one delivery to the register stored at ``register_dir``."""
-    arrivals(delivery).write.mode("append").parquet(register_dir)
+def visits(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The named columns of a data folder's visits, each visit once."""
+    return visits_of(read_table(spark, base_dir, "patient_records"), *columns)
 
 
-def read_register(spark: SparkSession, register_dir: str) -> DataFrame:
-    """The register of all deliveries stored so far."""
-    return merge_visits(spark.read.parquet(register_dir))
+def _updates(spark: SparkSession, register_dir: str) -> list[str]:
+    """The folders of complete updates, oldest first."""
+    found = sorted(int(x.removeprefix("update=")) for x in child_names(spark, register_dir) if x.startswith("update="))
+    return [f"{register_dir}/update={i}" for i in found if path_exists(spark, f"{register_dir}/update={i}/_SUCCESS")]
+
+
+def stored_visits(spark: SparkSession, register_dir: str) -> DataFrame | None:
+    """The register's rows: of each month, those of the last update that touched it. None before the first delivery."""
+    folders = _updates(spark, register_dir)
+    if not folders:
+        return None
+    rows = spark.read.option("basePath", register_dir).parquet(*folders)
+    latest = rows.groupBy("visit_month").agg(F.max("update").alias("update"))
+    return rows.join(latest, ["visit_month", "update"])
 
 
-def visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The visits of a data folder's records, each once."""
-    return merge_visits(arrivals(records(spark, base_dir)))
+def merge_delivery(delivery: DataFrame, register_dir: str) -> None:
+    """Merge the records of one delivery into the register stored at ``register_dir``.
+
+    One delivery at a time: an update builds on the one before it.
+    """
+    spark, register_dir = delivery.sparkSession, register_dir.rstrip("/")
+    rows = normalize_nan(delivery)
+    content = [c for c in rows.columns if c not in ("record_id", "ingested_at")]
+    arrival = F.struct(F.col("ingested_at").alias("at"), F.col("record_id").alias("id"))
+    month = F.coalesce(F.date_format("recorded_at", "yyyy_MM"), F.lit("none"))
+    new = materialize(rows.select(*content_key(rows), month.alias("visit_month"), *content, arrival.alias("first"), F.col("ingested_at").alias("last_ingested_at"), F.array("record_id").alias("record_ids")), "delivery")
+    # One name per month: bounded by the years that the register covers.
+    months = [r["visit_month"] for r in new.select("visit_month").distinct().collect()]
+    before = stored_visits(spark, register_dir)
+    if before is not None:
+        new = new.unionByName(before.where(F.col("visit_month").isin(months)).drop("update"))
+    merged = new.groupBy("_visit0", "_visit1", "visit_month", *content).agg(
+        F.min("first").alias("first"), F.max("last_ingested_at").alias("last_ingested_at"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("record_ids")))).alias("record_ids"))
+    number = len([x for x in child_names(spark, register_dir) if x.startswith("update=")])
+    merged.hint("rebalance", "visit_month").write.partitionBy("visit_month").parquet(f"{register_dir}/update={number}")
+
+
+def read_register(spark: SparkSession, register_dir: str) -> DataFrame:
+    """The register: one row per visit of all deliveries so far, with unified category spellings."""
+    rows = stored_visits(spark, register_dir.rstrip("/"))
+    own = ("_visit0", "_visit1", "visit_month", "update", "first", "last_ingested_at", "record_ids", "site_id", "recorded_at")
+    values = [unified_category(c) if c in CATEGORY_TEXT else F.col(c) for c in rows.columns if c not in own]
+    return rows.select(F.col("first.id").alias("record_id"), "site_id", "recorded_at", F.col("first.at").alias("first_ingested_at"),
+                       "last_ingested_at", F.size("record_ids").cast("long").alias("n_records"), *values)
 
 
 # DuckDB view `v` of the same visits.

@@ -17,7 +17,7 @@ from cohortlens.operators.distributions import box_summary, density_curve, histo
 from cohortlens.operators.grouping import group_summary, means_all_levels
 from cohortlens.operators.profiling import category_shares, column_moments, describe_numeric, extended_profile
 from cohortlens.operators.projection import coerce_numeric
-from cohortlens.operators.quantiles import exact_quantiles, mode_values
+from cohortlens.operators.quantiles import exact_quantiles, keep_near_ranks, mode_values
 
 
 def _values(seed: int = 7, n: int = 400):
@@ -240,6 +240,15 @@ def test_moments_and_cleaning_of_an_empty_table(spark):
     assert clean(empty, ["a", "b"], ["t"]).count() == 0
 
 
+def test_only_values_near_the_wanted_ranks_stay_apart(spark):
+    df = spark.range(200_000).select((F.col("id") % 2).alias("g"), F.rand(7).alias("v"))
+    near = keep_near_ranks(df, ["g"], "v", [0.5])
+    assert near.count() == 200_000 and near.distinct().count() < 500
+    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], "v", [0.5]).collect()}
+    rows = df.toPandas()
+    assert got == {g: pytest.approx(np.quantile(rows.v[rows.g == g], 0.5), rel=1e-12) for g in (0, 1)}
+
+
 def test_exact_quantiles_do_not_depend_on_shuffle_reuse(spark):
     df = spark.range(100_000).select((F.col("id") % 3).alias("g"), (F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 7).alias("v"))
     want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.expr("percentile(v, 0.5)").alias("m")).collect()}

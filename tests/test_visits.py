@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from cohortlens.plans.visits import arrivals, merge_visits, read_register, store_delivery
+from cohortlens.plans.visits import merge_delivery, read_register, stored_visits, visits_of
 
 COLUMNS = "record_id long, ingested_at timestamp, site_id long, recorded_at timestamp, gender string, bmi double"
 SEEN = datetime(2024, 1, 1)
@@ -36,10 +36,30 @@ def found(df) -> set[tuple]:
 
 
 def test_resent_visits_are_merged(spark):
-    assert found(merge_visits(arrivals(spark.createDataFrame(ROWS, COLUMNS)))) == WANT
+    rows = visits_of(spark.createDataFrame(ROWS, COLUMNS), "record_id", "first_ingested_at", "gender", "bmi").collect()
+    assert len(rows) == 3 and {tuple(r) for r in rows} == {(i, first, gender, bmi) for i, first, _, _, gender, bmi in WANT}
+
+
+def test_nulls_in_different_columns_are_different_visits(spark):
+    rows = [(1, day(1), 5, None, None, None), (2, day(1), None, None, None, 5.0), (3, day(1), None, None, "5", None)]
+    assert visits_of(spark.createDataFrame(rows, COLUMNS), "site_id").count() == 3
 
 
 def test_deliveries_in_any_order_give_the_same_register(spark, tmp_path):
+    register = str(tmp_path / "register")
     for rows in (ROWS[2:4], ROWS[3:], ROWS[:2], ROWS[2:3]):
-        store_delivery(spark.createDataFrame(rows, COLUMNS), str(tmp_path / "register"))
-    assert found(read_register(spark, str(tmp_path / "register"))) == WANT
+        merge_delivery(spark.createDataFrame(rows, COLUMNS), register)
+        known = stored_visits(spark, register)
+        assert known.count() == known.select("_visit0").distinct().count()
+    assert found(read_register(spark, register)) == WANT
+
+
+def test_an_incomplete_update_changes_nothing(spark, tmp_path):
+    register = tmp_path / "register"
+    merge_delivery(spark.createDataFrame(ROWS[:4], COLUMNS), str(register))
+    merge_delivery(spark.createDataFrame(ROWS[4:], COLUMNS), str(register))
+    # As if the second update had stopped before its end.
+    (register / "update=1" / "_SUCCESS").unlink()
+    assert {r[0] for r in found(read_register(spark, str(register)))} == {1, 2}
+    merge_delivery(spark.createDataFrame(ROWS[4:], COLUMNS), str(register))
+    assert found(read_register(spark, str(register))) == WANT
