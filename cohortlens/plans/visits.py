@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import normalize_nan
 from cohortlens.plans.common import RECORDS_CTE
-from cohortlens.session import materialize
 from cohortlens.sources.store import child_names, path_exists
 from cohortlens.sources.tables import read_table
 
@@ -36,9 +35,10 @@ def unified_category(name: str) -> Column:
 def content_key(df: DataFrame) -> list[Column]:
     """128 bits that tell visits apart by every column but the record's id and arrival."""
     content = [c for c in df.columns if c not in ("record_id", "ingested_at")]
-    # The hash skips nulls, so their places are hashed as well.
-    present = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in content])
-    return [F.xxhash64(F.lit(i), present, *content).alias(f"_visit{i}") for i in range(2)]
+    # The hash skips nulls, so their places are hashed as well, 60 columns to a number.
+    missing = [F.col(c).isNull().cast("long") * (1 << i % 60) for i, c in enumerate(content)]
+    places = [sum(missing[i : i + 60], F.lit(0)) for i in range(0, len(missing), 60)]
+    return [F.xxhash64(F.lit(i), *places, *content).alias(f"_visit{i}") for i in range(2)]
 
 
 def visits_of(records: DataFrame, *columns: str) -> DataFrame:
@@ -84,7 +84,7 @@ def merge_delivery(delivery: DataFrame, register_dir: str) -> None:
     content = [c for c in rows.columns if c not in ("record_id", "ingested_at")]
     arrival = F.struct(F.col("ingested_at").alias("at"), F.col("record_id").alias("id"))
     month = F.coalesce(F.date_format("recorded_at", "yyyy_MM"), F.lit("none"))
-    new = materialize(rows.select(*content_key(rows), month.alias("visit_month"), *content, arrival.alias("first"), F.col("ingested_at").alias("last_ingested_at"), F.array("record_id").alias("record_ids")), "delivery")
+    new = rows.select(*content_key(rows), month.alias("visit_month"), *content, arrival.alias("first"), F.col("ingested_at").alias("last_ingested_at"), F.array("record_id").alias("record_ids"))
     # One name per month: bounded by the years that the register covers.
     months = [r["visit_month"] for r in new.select("visit_month").distinct().collect()]
     before = stored_visits(spark, register_dir)
