@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from cohortlens.plans import bands, charts, cohort, comparisons, demographics, intervals, profiles, visits
+from cohortlens.plans import bands, charts, clinics, cohort, comparisons, demographics, intervals, profiles, screening
 from cohortlens.sources import intake
 from tests.conftest import rows_close
 
@@ -57,6 +57,9 @@ JOBS = {
     "intake_text_parse": (intake.intake_text_parse, intake.INTAKE_TEXT_PARSE_SQL),
     "intake_batch_load": (intake.intake_batch_load, intake.INTAKE_BATCH_LOAD_SQL),
     "intake_upload_audit": (intake.intake_upload_audit, intake.INTAKE_UPLOAD_AUDIT_SQL),
+    "screening_cutoffs": (screening.screening_cutoffs, screening.SCREENING_CUTOFFS_SQL),
+    "clinic_expected_prevalence": (clinics.clinic_expected_prevalence, clinics.CLINIC_EXPECTED_PREVALENCE_SQL),
+    "late_record_revisions": (clinics.late_record_revisions, clinics.LATE_RECORD_REVISIONS_SQL),
     "imputation_fill_values": (cohort.imputation_fill_values, cohort.IMPUTATION_FILL_VALUES_SQL),
     "clean_cohort_summary": (cohort.clean_cohort_summary, cohort.CLEAN_COHORT_SUMMARY_SQL),
     "cleaned_numeric_profile": (cohort.cleaned_numeric_profile, cohort.CLEANED_NUMERIC_PROFILE_SQL),
