@@ -70,6 +70,6 @@ def exact_mean(c: Column | str) -> Column:
     partitioning; a mean that lands on a rounding tie would then round
     differently from run to run.  Summing the values as decimals is exact,
     so the mean - and everything rounded from it - is the same whatever the
-    partitioning.
+    partitioning.  Infinite values, which no decimal can hold, are left out.
     """
     return F.avg(_col(c).cast(EXACT_SUM_TYPE)).cast("double")

@@ -19,8 +19,6 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Plain integers, parsed exactly rather than through a double.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
-_LONG_MAX = 9.223372036854775e18
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -59,13 +57,9 @@ def parse_integral(c: Column | str) -> Column:
     """The field as a BIGINT when it is a finite number with an integral value.
 
     Plain digit strings are cast exactly; other forms (``1e2``, ``12.0``) go
-    through a double and must be whole and within the BIGINT range.
+    through a decimal, so large whole numbers keep every digit.
     """
     t = _trim_spaces(_col(c))
-    exact = t.try_cast("bigint")
-    value = parse_double(c)
-    whole = (value == F.floor(value)) & (F.abs(value) < F.lit(_LONG_MAX))
-    return (
-        F.when(t.rlike(INTEGER_PATTERN), exact)
-        .when(whole, value.cast("bigint"))
-    )
+    value = t.try_cast("decimal(38, 18)")
+    whole = (value == F.floor(value)) & t.rlike(NUMBER_PATTERN)
+    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("bigint")).when(whole, value.try_cast("bigint"))

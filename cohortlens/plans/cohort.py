@@ -7,6 +7,8 @@ deduplicated rows (see ``operators.cleaning``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,9 @@ from cohortlens.plans.common import CLEANED, RECORDS_CTE, records, specs, sql_ro
 from cohortlens.plans.comparisons import clinical_correlations_of, risk_by_smoking_of
 from cohortlens.plans.profiles import numeric_profile_of
 from cohortlens.session import materialize
-from cohortlens.study import CLINICAL_COLUMNS, NUMERIC_COLUMNS, STUDY_COLUMNS, TEXT_COLUMNS
+from cohortlens.sources.csv import csv_columns, csv_scan
+from cohortlens.sources.store import load_or_build, path_exists
+from cohortlens.study import CLINICAL_COLUMNS, HABIT_FACTORS, INTEGER_COLUMNS, NUMERIC_COLUMNS, RISK, STUDY_COLUMNS, TEXT_COLUMNS
 
 CLEAN_NUMERIC = [STUDY_COLUMNS[c] for c in NUMERIC_COLUMNS]
 CLEAN_TEXT = [STUDY_COLUMNS[c] for c in TEXT_COLUMNS]
@@ -30,9 +34,10 @@ def project_study_columns(df: DataFrame) -> DataFrame:
     return select_rename(df, STUDY_COLUMNS)
 
 
-def cohort_fill_plan(unique: DataFrame) -> DataFrame:
-    """Fill rule and value of each study column, from the deduplicated rows."""
-    return fill_plan(unique, CLEAN_NUMERIC, CLEAN_TEXT)
+def cohort_fill_plan(unique: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Fill rule and value of each study column, or of the given ones, from the deduplicated rows."""
+    used = set(columns or unique.columns)
+    return fill_plan(unique, [c for c in CLEAN_NUMERIC if c in used], [c for c in CLEAN_TEXT if c in used])
 
 
 def unique_study_rows(df: DataFrame) -> DataFrame:
@@ -40,25 +45,38 @@ def unique_study_rows(df: DataFrame) -> DataFrame:
     return dedupe_rows(project_study_columns(df))
 
 
-def fill_cohort(unique: DataFrame) -> DataFrame:
-    """Fill the missing values of deduplicated study rows from those same rows."""
-    return impute(unique, cohort_fill_plan(unique), CLEAN_NUMERIC, CLEAN_TEXT)
-
-
-def clean_cohort_of(df: DataFrame) -> DataFrame:
-    """Project, deduplicate and impute a records frame."""
-    return fill_cohort(unique_study_rows(df))
+def fill_cohort(unique: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of deduplicated study rows, all if none is named, with missing values filled from those rows."""
+    rows = unique.select(*columns) if columns else unique
+    return impute(rows, cohort_fill_plan(rows), [c for c in CLEAN_NUMERIC if c in rows.columns], [c for c in CLEAN_TEXT if c in rows.columns])
 
 
-def clean_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The cleaned cohort of a data folder, over deduplicated rows stored once.
+def clean_cohort(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The named columns of a data folder's cleaned cohort, all if none is named.
 
     The deduplication shuffle runs once: its result is written to the
-    checkpoint folder, the fill statistics read the stored rows, and the fill
+    checkpoint folder, the fill statistics of the named columns read the stored rows, and the fill
     itself is a projection of literals over them inside the scan stage.
     """
     unique = materialize(unique_study_rows(records(spark, base_dir)), "cohort-unique")
-    return fill_cohort(unique)
+    return fill_cohort(unique, *columns)
+
+
+def clean_csv(spark: SparkSession, raw_path: str, clean_path: str, fmt: str = "parquet", refresh: bool = False) -> DataFrame:
+    """The cleaned cohort of a raw CSV extract, stored at ``clean_path``.
+
+    A finished table there is read as it is, unless ``refresh`` is set. Otherwise the extract is scanned, reduced to
+    the study's columns, deduplicated, filled and stored first. A missing extract raises ``FileNotFoundError``.
+    """
+    if not path_exists(spark, raw_path):
+        raise FileNotFoundError(raw_path)
+    types = {c: "string" if c in TEXT_COLUMNS else "bigint" if c in INTEGER_COLUMNS else "double" for c in STUDY_COLUMNS}
+
+    def build() -> DataFrame:
+        raw = csv_scan(spark, raw_path, types | dict.fromkeys(csv_columns(spark, raw_path) - set(types), "string"))
+        return fill_cohort(materialize(unique_study_rows(raw), "cohort-unique"))
+
+    return load_or_build(spark, clean_path, build, fmt, refresh)
 
 
 def imputation_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,39 +104,41 @@ def clean_cohort_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cleaned_numeric_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numeric profile of the cleaned cohort, by study name."""
-    return numeric_profile_of(clean_cohort(spark, base_dir), CLEANED)
+    return numeric_profile_of(clean_cohort(spark, base_dir, *CLEAN_NUMERIC), CLEANED)
 
 
 def cleaned_categorical_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Level shares of the cleaned cohort's text columns ('Unknown' included if filled)."""
-    return category_shares(clean_cohort(spark, base_dir), CLEAN_TEXT)
+    return category_shares(clean_cohort(spark, base_dir, *CLEAN_TEXT), CLEAN_TEXT)
 
 
 def cleaned_risk_by_age_band(spark: SparkSession, base_dir: str) -> DataFrame:
     """Count and mean risk (2 places) per age band of the cleaned cohort."""
     spec = specs(spark, base_dir)["age"]
-    s = band_risk_summary(clean_cohort(spark, base_dir), spec, ("count", "mean"), CLEANED)
+    s = band_risk_summary(clean_cohort(spark, base_dir, CLEANED(spec.measure), CLEANED(RISK)), spec, ("count", "mean"), CLEANED)
     return s.select("band_index", "band_label", F.col("count").alias("n"), round_even("mean", 2).alias("mean_risk"))
 
 
 def cleaned_risk_by_smoking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Risk mean, std, count and standard error per Smoking value of the cleaned cohort."""
-    return risk_by_smoking_of(clean_cohort(spark, base_dir), CLEANED)
+    return risk_by_smoking_of(clean_cohort(spark, base_dir, CLEANED("smoking_status"), CLEANED(RISK)), CLEANED)
 
 
 def cleaned_prevalence_by_bmi_class(spark: SparkSession, base_dir: str) -> DataFrame:
     """Diabetes prevalence per BMI class of the cleaned cohort."""
-    return prevalence_by_bmi_class_of(clean_cohort(spark, base_dir), CLEANED)
+    return prevalence_by_bmi_class_of(clean_cohort(spark, base_dir, CLEANED("bmi"), CLEANED("diagnosed_diabetes")), CLEANED)
 
 
 def cleaned_habit_risk_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean risk in every lifestyle band of the cleaned cohort, empty bands kept."""
-    return habit_risk_table_of(clean_cohort(spark, base_dir), specs(spark, base_dir), CLEANED)
+    bands = specs(spark, base_dir)
+    cohort = clean_cohort(spark, base_dir, *[CLEANED(bands[f].measure) for f in HABIT_FACTORS], CLEANED(RISK))
+    return habit_risk_table_of(cohort, bands, CLEANED)
 
 
 def cleaned_clinical_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clinical correlation matrix of the cleaned cohort, by study name."""
-    return clinical_correlations_of(clean_cohort(spark, base_dir), CLEANED)
+    return clinical_correlations_of(clean_cohort(spark, base_dir, *[CLEANED(c) for c in CLINICAL_COLUMNS]), CLEANED)
 
 
 # DuckDB statements of the same results, over views named after the tables.

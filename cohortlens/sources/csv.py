@@ -16,11 +16,11 @@ from cohortlens.functions.text import is_missing_token, parse_double, parse_inte
 from cohortlens.study import MISSING_TOKENS
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, quoted_line_breaks: bool) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", quoted_line_breaks)
         .option("inferSchema", False)
         .option("nullValue", None)
         .option("emptyValue", "")
@@ -30,6 +30,11 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def csv_columns(spark: SparkSession, path: str) -> set[str]:
+    """The column names in the header of a CSV file or folder."""
+    return set(_read_text(spark, path, False).columns)
+
+
 def infer_types(df: DataFrame) -> dict[str, str]:
     """Type of each text column: ``bigint``, ``double`` or ``string``.
 
@@ -60,14 +65,18 @@ def csv_scan(
     path: str,
     types: dict[str, str] | None = None,
     tokens: tuple[str, ...] = MISSING_TOKENS,
+    quoted_line_breaks: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder with a header into typed columns.
 
     ``types`` maps column names to ``bigint``, ``double`` or ``string``;
     columns it does not name are inferred.  Missing-value tokens become NULL
     and unparseable numbers become NULL.
+
+    A large file is read by many tasks.  With ``quoted_line_breaks`` fields may hold line
+    breaks, and each file is read by one task.
     """
-    raw = _read_text(spark, path)
+    raw = _read_text(spark, path, quoted_line_breaks)
     raw = raw.select([F.when(~is_missing_token(F.col(c), tokens), F.col(c)).alias(c) for c in raw.columns])
     declared = {k: v.lower() for k, v in (types or {}).items()}
     missing_types = [c for c in raw.columns if c not in declared]

@@ -54,8 +54,7 @@ def bad_field(raw: str, c: Column) -> Column:
     field = present_field(c)
     if raw in TEXT_COLUMNS:
         return F.lit(False)
-    parsed = parse_integral(field) if raw in INTEGER_COLUMNS else parse_double(field)
-    return field.isNotNull() & parsed.isNull()
+    return field.isNotNull() & parse_double(field).isNull()
 
 
 def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("upload_id", "line_no")) -> DataFrame:
@@ -153,15 +152,19 @@ def _field_sql(c: str) -> str:
     return f"CASE WHEN ({unquoted}) IN ({tokens}) THEN NULL ELSE ({unquoted}) END"
 
 
+def _number_sql(raw: str) -> str:
+    t = f"regexp_replace({_field_sql(raw)}, '^ +| +$', '', 'g')"
+    return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+              f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END")
+
+
 def _typed_sql(raw: str) -> str:
-    field = _field_sql(raw)
     if raw in TEXT_COLUMNS:
-        return field
-    t = f"regexp_replace({field}, '^ +| +$', '', 'g')"
-    number = (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-              f"AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END")
+        return _field_sql(raw)
+    number = _number_sql(raw)
     if raw not in INTEGER_COLUMNS:
         return number
+    t = f"regexp_replace({_field_sql(raw)}, '^ +| +$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS BIGINT) "
             f"WHEN {number} = floor({number}) AND abs({number}) < 9.223372036854775e18 "
             f"THEN CAST({number} AS BIGINT) END")
@@ -169,7 +172,7 @@ def _typed_sql(raw: str) -> str:
 
 _TYPED_COLUMNS = ", ".join(f"{_typed_sql(c)} AS {c}" for c in STUDY_COLUMNS)
 _BAD_FIELDS = " + ".join(
-    f"CAST(({_field_sql(c)}) IS NOT NULL AND ({_typed_sql(c)}) IS NULL AS INTEGER)"
+    f"CAST(({_field_sql(c)}) IS NOT NULL AND ({_number_sql(c)}) IS NULL AS INTEGER)"
     for c in STUDY_COLUMNS if c not in TEXT_COLUMNS
 )
 _CHOSEN_SQL = """chosen AS (SELECT upload_id, site_id, received_at FROM (

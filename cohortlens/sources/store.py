@@ -10,6 +10,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.sources.csv import csv_scan, csv_sink
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (local, HDFS, object store)."""
@@ -43,11 +45,11 @@ def load_or_build(
     """
     done = f"{path.rstrip('/')}/_SUCCESS"
     if refresh or not path_exists(spark, done):
-        writer = build().write.mode("overwrite").format(fmt)
+        built = build()
         if fmt == "csv":
-            writer = writer.option("header", True).option("escape", '"')
-        writer.save(path)
-    reader = spark.read.format(fmt)
+            csv_sink(built, path)
+        else:
+            built.write.mode("overwrite").format(fmt).save(path)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"').option("inferSchema", True)
-    return reader.load(path)
+        return csv_scan(spark, path, quoted_line_breaks=True)
+    return spark.read.format(fmt).load(path)

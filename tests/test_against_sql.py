@@ -8,10 +8,21 @@ import os
 import duckdb
 import pytest
 
-from cohortlens.plans import bands, charts, clinics, cohort, comparisons, demographics, intervals, profiles, screening
+from cohortlens.plans import bands, charts, clinics, cohort, comparisons, demographics, intervals, profiles, screening, visits
+from cohortlens.session import scratch_path
 from cohortlens.sources import intake
+from cohortlens.sources.tables import read_table
 from tests.conftest import rows_close
 
+
+
+def register(spark, folder):
+    """The visit register after a single delivery of all records."""
+    path = scratch_path(spark, "register")
+    visits.merge_delivery(read_table(spark, folder, "patient_records"), path)
+    return visits.read_register(spark, path)
+
+
 JOBS = {
     "means_by_gender": (comparisons.means_by_gender, comparisons.MEANS_BY_GENDER_SQL),
     "means_by_diagnosis": (comparisons.means_by_diagnosis, comparisons.MEANS_BY_DIAGNOSIS_SQL),
@@ -77,7 +88,7 @@ JOBS = {
     "bp_class_prevalence": (demographics.bp_class_prevalence, demographics.BP_CLASS_PREVALENCE_SQL),
     "visit_ingest_lag": (demographics.visit_ingest_lag, demographics.VISIT_INGEST_LAG_SQL),
     "glucose_hba1c_agreement": (demographics.glucose_hba1c_agreement, demographics.GLUCOSE_HBA1C_AGREEMENT_SQL),
-    "visits": (visits.visits, visits.VISIT_REGISTER_SQL),
+    "visit_register": (register, visits.VISIT_REGISTER_SQL),
 }
 
 

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.sources.csv import csv_scan, csv_sink
-from cohortlens.sources.intake import audit_uploads, load_lines, parse_lines
+from cohortlens.plans.cohort import clean_cohort, clean_csv
+from cohortlens.sources.intake import audit_uploads, bad_field, load_lines, parse_lines
 from cohortlens.sources.store import load_or_build
+from cohortlens.sources.tables import read_table
 from cohortlens.functions.text import parse_double, parse_integral
 from cohortlens.streaming import read_intake_table, start_intake_stream
 from cohortlens.study import STUDY_COLUMNS
@@ -134,6 +136,38 @@ def test_stored_table_is_built_once(spark):
     assert len(calls) == 2
 
 
+def test_stored_csv_keeps_padding_and_missing_values(spark, tmp_path):
+    rows = [(1, "Female ", None, "two\nlines"), (2, None, 0.5, "b")]
+    build = lambda: spark.createDataFrame(rows, "id long, s string, x double, t string")
+    assert sorted(map(tuple, load_or_build(spark, str(tmp_path / "t"), build, "csv").collect())) == rows
+
+
+def test_raw_csv_becomes_the_cleaned_table(spark, small_dir, tmp_path):
+    raw, clean = str(tmp_path / "raw"), str(tmp_path / "clean")
+    with pytest.raises(FileNotFoundError):
+        clean_csv(spark, raw, clean)
+    csv_sink(read_table(spark, small_dir, "patient_records").drop("clinician_note"), raw)
+    got, want = clean_csv(spark, raw, clean), clean_cohort(spark, small_dir)
+    assert got.dtypes == want.dtypes and got.exceptAll(want).isEmpty() and got.count() == want.count()
+    assert clean_csv(spark, raw, clean).inputFiles() == got.inputFiles()
+
+
+def test_large_csv_files_are_split(spark, tmp_path):
+    csv_sink(spark.range(20_000).withColumn("x", F.col("id") / 7).coalesce(1), str(tmp_path / "t"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        scanned = csv_scan(spark, str(tmp_path / "t"), {"id": "bigint", "x": "double"})
+        assert scanned.rdd.getNumPartitions() > 3 and scanned.agg(F.sum("id")).first()[0] == 20_000 * 19_999 // 2
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_whole_numbers_keep_every_digit_and_fractions_are_numbers(spark):
+    texts = ["9007199254740993.0", "1e2", "2.5", "9223372036854775808", "-7"]
+    got = spark.createDataFrame([(x,) for x in texts], "x string").select(parse_integral("x").alias("i"), bad_field("age", F.col("x")).alias("bad")).collect()
+    assert [r.i for r in got] == [9007199254740993, 100, None, None, -7] and not any(r.bad for r in got)
+
+
 @pytest.mark.parametrize("junk", ["abc", "1d", "?", "--", "0x1A", "inf", "5 kg", "12,5"])
 def test_junk_numbers_are_null(spark, junk):
     got = parse_lines(_lines_df(spark, [_line(1, 1, bmi=junk, age=junk)])).first()
