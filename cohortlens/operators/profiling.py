@@ -1,7 +1,6 @@
 """Whole-table column profiles.
 
-Moments come from one wide aggregate over the original rows (one scan, no
-row expansion); order statistics come from the exact rank-based operators of
+Moments come from one aggregate over the unpivoted columns; order statistics come from the exact rank-based operators of
 ``quantiles`` over the long form, so no column is buffered in one task.
 """
 
