@@ -147,6 +147,19 @@ def test_vector_links_equal_all_pairs(spark):
     assert all(got[i].component_id == i and got[i].kept for i in range(201, 207))
 
 
+def test_small_cells_find_nearly_all_vector_links(spark):
+    pick = np.random.default_rng(5)
+    base = pick.normal(size=(1500, 32))
+    vectors = np.concatenate([base, base + 0.3 * pick.normal(size=base.shape)])
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(vectors)]
+    found = vector_duplicates.vector_near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), cell_rows=30)
+    got = np.array([r.n_links for r in found.orderBy("vec_id").collect()])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert want.sum() > 2000
+    assert (got <= want).all() and got.sum() >= 0.9 * want.sum()
+
+
 def test_license_notices(spark):
     texts = ["All rights reserved. x all RIGHTS reserved", "CC BY-NC: Licensed under CC BY-NC 4.0.", None, "rights all reserved", "Released under the new MIT License.",
              "This program is free software: you can redistribute it and/or modify it strictly under the terms of the GNU General Public License"]
