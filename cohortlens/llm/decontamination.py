@@ -1,23 +1,28 @@
 """Benchmark items inside training documents: BM25 retrieval with block-max WAND, then an overlap check.
 
 The benchmark is the index, and the corpus asks the questions. Every document is cut into overlapping
-passages, and each passage retrieves all items whose BM25 score reaches 60% of what the item's own
-text would score. Posting lists are kept in blocks with their largest weights, so most blocks and most
-passages are passed over without being scored, and none that could reach the threshold is missed.
+passages, and each passage retrieves all items whose BM25 score reaches the item's own threshold. Posting
+lists are kept in blocks with their largest weights, so most blocks and most passages are passed over
+without being scored, and none that could reach the threshold is missed.
 
 A retrieved item is confirmed if the passage holds at least three quarters of the five-word runs of its
-question, and of its answer where there is one. Passages are twice as long as the longest item of the
-index and start at every half of that, so no item is cut.
+question, and of its answer where there is one. The threshold of an item is the least score of a passage
+that can be confirmed: a word is only missing if all runs with it are, so the runs that may be missing
+limit what can be lost. Retrieval therefore misses no item that would be confirmed, even if a single
+changed word holds most of the score. Passages are twice as long as the longest item of the index and
+start at every half of that, so no item is cut.
 
-The benchmark is indexed in shards of at most 20,000 items and 32 MB, which bounds what is sent to tasks.
-Each shard is searched by a pass of its own.
+The benchmark is dealt into shards of about 10,000 items or 16 MB. Tasks build their indexes, and each is
+sent to the tasks of a pass over the corpus of its own, then dropped.
 
 Defined cases: items without words are left out, and so are null texts; items with fewer than five words
-are one run; repeated documents give repeated rows; equal items with different ids are all reported.
+are one run; repeated documents give repeated rows; equal items with different ids are all reported; an
+empty benchmark or corpus gives no row; long texts are read in whole, in slices of whole documents.
 """
 
 from __future__ import annotations
 
+import pickle
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import reduce
@@ -29,17 +34,18 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.hashindex import HashIndex
 from cohortlens.llm.textscan import ALPHANUMERIC, Words, ngrams, scan, slices, texts_of
+from cohortlens.session import materialize
 from cohortlens.sources.tables import read_table
 
-SHARD_ITEMS = 20_000
-SHARD_BYTES = 32 << 20
+SHARD_ITEMS = 10_000
+SHARD_BYTES = 16 << 20
 #: Posting lists have at most so many blocks.
 MOST_BLOCKS = 1024
 #: Passages whose bounds are computed at a time.
 CHUNK_PARTS = 2000
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
-#: The share of an item's own score that a passage must reach; three quarters of its runs hold more.
-LEAST_SCORE = 0.6
+#: Weights are relative to the threshold of their item.
+LEAST_SCORE = 1.0
 RUN_WORDS = 5
 LEAST_OVERLAP = 0.75
 
@@ -56,8 +62,41 @@ def run_sets(words: Words) -> list[np.ndarray]:
     return out
 
 
+def runs_with_words(words: Words, runs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words of the texts, the text of each, and the number of its distinct runs that hold the word.
+
+    The only run of a short text can't be missing, so its words count as held by endlessly many.
+    """
+    hashes, at = ngrams(words, RUN_WORDS)
+    text = words.text_of[at]
+    _, distinct = np.unique(np.stack([text.astype(np.uint64), hashes]), axis=1, return_index=True)
+    held = np.stack([np.repeat(distinct, RUN_WORDS).astype(np.uint64), words.hashes[at[distinct][:, None] + np.arange(RUN_WORDS)].ravel()])
+    held = np.unique(held, axis=1)
+    pairs, uses = np.unique(np.stack([text[held[0].astype(np.int64)].astype(np.uint64), held[1]]), axis=1, return_counts=True)
+    single = np.array([len(x) == 1 for x in runs], bool)[words.text_of]
+    ends = np.stack([words.text_of[single].astype(np.uint64), words.hashes[single]])
+    pairs = np.concatenate([pairs, ends], axis=1)
+    return pairs[1], pairs[0].astype(np.int64), np.concatenate([uses, np.full(ends.shape[1], np.inf)])
+
+
+def least_scores(item: np.ndarray, weight: np.ndarray, held: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """The least part of its score that each item keeps when `spare` of its runs are missing.
+
+    A missing run holds at most five of the missing words, and a word is missing only with all `held`
+    runs that hold it. The dearest words for each run go first, the last one in part.
+    """
+    order = np.lexsort((-weight / held, item))
+    item, weight, held = item[order], weight[order], held[order]
+    finite = np.where(np.isfinite(held), held, 0)
+    total = np.cumsum(finite)
+    first = np.searchsorted(item, item)
+    before = total - finite - (total[first] - finite[first])
+    part = np.clip(RUN_WORDS * spare[item] - before, 0, held) / held
+    return np.maximum(1 - np.bincount(item, weight * np.where(np.isfinite(held), part, 0), minlength=len(spare)), 1e-6)
+
+
 class ItemIndex:
-    """An inverted index of items with BM25 weights, relative to each item's own score.
+    """An inverted index of items with BM25 weights, relative to each item's threshold.
 
     Items are ordered by length, so that the weights in a block are alike and its largest ones say much.
     """
@@ -67,8 +106,8 @@ class ItemIndex:
         item_ids, questions, answers = ([x[i] for i in order] for x in (item_ids, questions, answers))
         whole = scan(texts_of(pa.array([f"{q} {a or ''}" for q, a in zip(questions, answers, strict=True)], pa.large_string())), ALPHANUMERIC)
         self.item_ids = np.array(item_ids, dtype=np.int64)
-        self.questions = run_sets(scan(texts_of(pa.array(questions, pa.large_string())), ALPHANUMERIC))
-        self.answers = run_sets(scan(texts_of(pa.array(answers, pa.large_string())), ALPHANUMERIC))
+        sides = [scan(texts_of(pa.array(texts, pa.large_string())), ALPHANUMERIC) for texts in (questions, answers)]
+        self.questions, self.answers = map(run_sets, sides)
         pairs, uses = np.unique(np.stack([whole.hashes, whole.text_of.astype(np.uint64)]), axis=1, return_counts=True)
         terms, first, found_in = np.unique(pairs[0], return_index=True, return_counts=True)
         item, term = pairs[1].astype(np.int64), np.repeat(np.arange(len(terms)), found_in)
@@ -76,6 +115,15 @@ class ItemIndex:
         rarity = np.log1p((len(item_ids) - found_in + 0.5) / (found_in + 0.5))
         weight = rarity[term] * uses * (SATURATION + 1) / (uses + SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * length[item]))
         weight /= np.bincount(item, weight, minlength=len(item_ids))[item]
+        held = np.zeros(len(item))
+        place = {key: at for at, key in enumerate(zip(pairs[0].tolist(), item.tolist(), strict=True))}
+        for words, runs in zip(sides, (self.questions, self.answers), strict=True):
+            hashes, texts, uses = runs_with_words(words, runs)
+            np.add.at(held, [place[key] for key in zip(hashes.tolist(), texts.tolist(), strict=True)], uses)
+        spare = sum(np.floor((1 - LEAST_OVERLAP) * np.array([len(x) for x in runs]) + 1e-9) for runs in (self.questions, self.answers))
+        #: The share of its own score at which an item is retrieved.
+        self.least = least_scores(item, weight, held, spare)
+        weight /= self.least[item]
         self.terms = HashIndex(terms)
         self.highest = np.maximum.reduceat(weight, first)
         bounds = [*first.tolist(), len(item)]
@@ -189,39 +237,43 @@ def find_items(index: ItemIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[
                                 runs[size] = ngrams(inside, size)[0]
                         shares.append(max(overlap(wanted, runs[size]) for size in sizes))
                     if min(shares) >= LEAST_OVERLAP and score > best.get((own, item), (0, 0.0))[1]:
-                        best[own, item] = (start - int(words.first[own]), score, *shares)
+                        best[own, item] = (start - int(words.first[own]), score, score * float(index.least[item]), *shares)
             if best:
-                rows = [(begin + own, int(index.item_ids[item]), *what) for (own, item), what in best.items()]
+                rows = [(begin + own, int(index.item_ids[item]), first, *shares) for (own, item), (first, _, *shares) in best.items()]
                 docs, *columns = zip(*rows, strict=True)
                 yield pa.record_batch([batch["doc_id"].take(pa.array(docs)), *map(pa.array, columns)], names=[x.split()[0] for x in MATCH.split(", ")])
 
 
-def shards(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes over bounded parts of the benchmark, read one after the other."""
-    held, size = [], 0
-    for row in benchmark.select(F.col("item_id").cast("long"), "question", "answer").where(F.col("question").rlike(r"[^\x00-/:-@\[-`{-\x7F]") & F.col("item_id").isNotNull()).toLocalIterator():
-        held.append(tuple(row))
-        size += len(row["question"]) + len(row["answer"] or "")
-        if len(held) >= SHARD_ITEMS or size >= SHARD_BYTES:
-            yield ItemIndex(*map(list, zip(*held, strict=True)))
-            held, size = [], 0
-    if held:
-        yield ItemIndex(*map(list, zip(*held, strict=True)))
+def build_index(table: pa.Table) -> pa.Table:
+    """The stored form of the index of one shard."""
+    index = ItemIndex(*(table[name].to_pylist() for name in ("item_id", "question", "answer")))
+    return pa.table({"shard": table["shard"][:1], "index": pa.array([pickle.dumps(index)], pa.binary())})
+
+
+def stored_shards(benchmark: DataFrame) -> DataFrame:
+    """(shard, index) of bounded parts of the benchmark, built in tasks and stored."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("question").cast("string").alias("question"), F.col("answer").cast("string").alias("answer"))
+    items = items.where(F.col("question").rlike(r"[^\x00-/:-@\[-`{-\x7F]") & F.col("item_id").isNotNull())
+    count, size = items.agg(F.count("*"), F.sum(F.octet_length("question") + F.coalesce(F.octet_length("answer"), F.lit(0)))).first()
+    shards = 1 + max(count // SHARD_ITEMS, (size or 0) // SHARD_BYTES)
+    dealt = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "question"), F.lit(shards)).cast("int"))
+    return materialize(dealt.groupBy("shard").applyInArrow(build_index, "shard int, index binary"), "benchmark-index")
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The items of `benchmark` (item_id, question, answer) that `documents` (doc_id, text) hold.
 
-    Returns doc_id, item_id, the first word of the best passage, its score and the confirmed overlaps.
+    Returns doc_id, item_id, the first word of the best passage, its share of the item's own score and
+    the confirmed overlaps.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    def search(index: ItemIndex) -> DataFrame:
-        shared = spark.sparkContext.broadcast(index)
-        return texts.mapInArrow(lambda batches: find_items(shared.value, batches), MATCH)
-
-    found = [search(index) for index in shards(benchmark)]
+    shards = stored_shards(benchmark)
+    found = []
+    for (shard,) in shards.select("shard").collect():
+        shared = spark.sparkContext.broadcast(bytes(shards.where(F.col("shard") == shard).first()["index"]))
+        found.append(materialize(texts.mapInArrow(lambda batches, shared=shared: find_items(pickle.loads(shared.value), batches), MATCH), "benchmark-matches"))
+        shared.unpersist()
     return reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], MATCH)
 
 

@@ -196,6 +196,42 @@ def test_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {*((i, i) for i in range(10)), (13, 20)}
 
 
+def test_items_of_common_words_are_found_with_one_word_changed(spark):
+    common = prose(3, 23)
+    items = [(i, f"{common} own{i}", None) for i in range(200)]
+    documents = [(1, f"{prose(8, 60)} {common} other {prose(9, 60)}"), (2, prose(10, 300)), (3, " ".join(common.split()[:14]))]
+    got = decontamination.contaminated(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, question string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == {(1, i) for i in range(200)}
+
+
+def test_retrieval_misses_no_item_that_overlaps_enough(spark):
+    # Words of very different frequency, and up to four changes in each copy of an item.
+    pick = random.Random(21)
+    word = lambda: f"w{int(300 ** pick.random())}"
+    items = [(i, " ".join(word() for _ in range(pick.randint(3, 60))), " ".join(word() for _ in range(12)) if i % 3 == 0 else None) for i in range(150)]
+    documents = []
+    for i in range(600):
+        _, question, answer = items[i % 150]
+        words = f"{question} {answer or ''}".split()
+        for _ in range(pick.randint(0, 4)):
+            words[pick.randrange(len(words))] = word()
+        documents.append((i, " ".join([word() for _ in range(20)] + words)))
+    got = decontamination.contaminated(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, question string, answer string"))
+
+    def runs(text, size):
+        words = text.split()
+        return {tuple(words[at : at + size]) for at in range(len(words) - size + 1)}
+
+    def holds(text, wanted):
+        size = min(5, len(wanted.split()))
+        return len(runs(wanted, size) & runs(text, size)) >= 0.75 * len(runs(wanted, size))
+
+    # Every document is shorter than a passage or holds its item in one.
+    want = {(d, i) for d, text in documents for i, question, answer in items if holds(text, question) and (answer is None or holds(text, answer))}
+    assert len(want) > 250
+    assert {(r.doc_id, r.item_id) for r in got.collect()} == want
+
+
 def test_search_returns_every_item_above_the_threshold():
     index = decontamination.ItemIndex(list(range(40)), [prose(i, 12 + i) for i in range(40)], [None] * 40)
     pick = random.Random(9)
