@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import exact_mean
 from cohortlens.operators.grouping import drop_null_keys
 from cohortlens.operators.quantiles import quantiles_wide, value_counts
+from cohortlens.session import materialize
 
 
 def _d(c: str) -> Column:
@@ -140,7 +141,8 @@ def box_summary(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     inside the box.  Groups without a present value are omitted.
     """
     by = list(by)
-    fences = box_fences(df, by, col)
+    # Stored, the few fences have a known size, and the planner sends them to the rows instead of sorting the rows by group.
+    fences = materialize(box_fences(df, by, col), "box-fences")
     base = drop_null_keys(df, by).where(F.col(col).isNotNull()).select(*by, _d(col).alias("_v"))
     joined = base.join(fences.select(*by, "fence_lo", "fence_hi"), by)
     reach = joined.groupBy(*by).agg(
@@ -160,7 +162,7 @@ def box_summary(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
 def box_outliers(df: DataFrame, by: Sequence[str], col: str, id_col: str) -> DataFrame:
     """Rows whose value lies outside their group's fences: group keys, id, value."""
     by = list(by)
-    fences = box_fences(df, by, col).select(*by, "fence_lo", "fence_hi")
+    fences = materialize(box_fences(df, by, col).select(*by, "fence_lo", "fence_hi"), "box-fences")
     base = drop_null_keys(df, by).where(F.col(col).isNotNull()).select(*by, id_col, _d(col).alias("value"))
     joined = base.join(fences, by)
     return joined.where((F.col("value") < F.col("fence_lo")) | (F.col("value") > F.col("fence_hi"))) \

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from cohortlens.plans import bands, charts, clinics, cohort, comparisons, demographics, intervals, profiles, screening, visits
+from cohortlens.plans import bands, charts, clinics, cohort, comparisons, demographics, groups, intervals, profiles, screening, visits
 from cohortlens.session import scratch_path
 from cohortlens.sources import intake
 from cohortlens.sources.tables import read_table
@@ -69,6 +69,7 @@ JOBS = {
     "intake_batch_load": (intake.intake_batch_load, intake.INTAKE_BATCH_LOAD_SQL),
     "intake_upload_audit": (intake.intake_upload_audit, intake.INTAKE_UPLOAD_AUDIT_SQL),
     "screening_cutoffs": (screening.screening_cutoffs, screening.SCREENING_CUTOFFS_SQL),
+    "high_prevalence_groups": (groups.high_prevalence_groups, groups.HIGH_PREVALENCE_GROUPS_SQL),
     "clinic_expected_prevalence": (clinics.clinic_expected_prevalence, clinics.CLINIC_EXPECTED_PREVALENCE_SQL),
     "late_record_revisions": (clinics.late_record_revisions, clinics.LATE_RECORD_REVISIONS_SQL),
     "imputation_fill_values": (cohort.imputation_fill_values, cohort.IMPUTATION_FILL_VALUES_SQL),
