@@ -5,7 +5,8 @@ Clinics repeat records and send visits again under new record ids. Rows equal in
 
 The register keeps one row per visit in a stored table and takes deliveries in any order. A delivery is
 merged with the stored visits of its months only, and the new state of these months is written beside the
-old one. It counts from the moment it is complete, so a stop in mid-run leaves the register as it was, and
+old one. The rows are shuffled once, by month and visit, and are merged and written by the tasks that receive
+them. The new state counts from the moment it is complete, so a stop in mid-run leaves the register as it was, and
 a delivery that is merged twice changes nothing.
 
 Reports don't need the register. They name the columns they use, and visits are told apart by a 128-bit
@@ -14,6 +15,8 @@ hash of their content, so that the other columns are read but never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ CATEGORY_TEXT = ("gender", "ethnicity", "smoking_status", "income_level", "emplo
 
 def unified_category(name: str) -> Column:
     """A category's text in lower case without white space at both ends; null if nothing is left."""
-    text = F.lower(F.regexp_replace(name, r"^\s+|\s+$", ""))
+    text = F.lower(F.btrim(F.col(name), F.lit(" \t\n\v\f\r")))
     return F.when(text != "", text).alias(name)
 
 
@@ -64,14 +67,15 @@ def _updates(spark: SparkSession, register_dir: str) -> list[str]:
     return [f"{register_dir}/update={i}" for i in found if path_exists(spark, f"{register_dir}/update={i}/_SUCCESS")]
 
 
-def stored_visits(spark: SparkSession, register_dir: str) -> DataFrame | None:
-    """The register's rows: of each month, those of the last update that touched it. None before the first delivery."""
-    folders = _updates(spark, register_dir)
-    if not folders:
-        return None
-    rows = spark.read.option("basePath", register_dir).parquet(*folders)
-    latest = rows.groupBy("visit_month").agg(F.max("update").alias("update"))
-    return rows.join(latest, ["visit_month", "update"])
+def stored_visits(spark: SparkSession, register_dir: str, months: Collection[str] | None = None) -> DataFrame | None:
+    """The register's rows, or those of the given months: of each month, those of the last update that touched it.
+
+    None where nothing is stored.
+    """
+    # One folder per month and update, so the latest ones are known from their names and no others are read.
+    latest = {month: f"{folder}/{month}" for folder in _updates(spark, register_dir) for month in child_names(spark, folder) if month.startswith("visit_month=")}
+    folders = [folder for month, folder in latest.items() if months is None or month.removeprefix("visit_month=") in months]
+    return spark.read.option("basePath", register_dir).parquet(*folders) if folders else None
 
 
 def merge_delivery(delivery: DataFrame, register_dir: str) -> None:
@@ -86,15 +90,18 @@ def merge_delivery(delivery: DataFrame, register_dir: str) -> None:
     month = F.coalesce(F.date_format("recorded_at", "yyyy_MM"), F.lit("none"))
     new = rows.select(*content_key(rows), month.alias("visit_month"), *content, arrival.alias("first"), F.col("ingested_at").alias("last_ingested_at"), F.array("record_id").alias("record_ids"))
     # One name per month: bounded by the years that the register covers.
-    months = [r["visit_month"] for r in new.select("visit_month").distinct().collect()]
-    before = stored_visits(spark, register_dir)
+    months = {r["visit_month"] for r in new.select("visit_month").distinct().collect()}
+    before = stored_visits(spark, register_dir, months)
     if before is not None:
-        new = new.unionByName(before.where(F.col("visit_month").isin(months)).drop("update"))
-    merged = new.groupBy("_visit0", "_visit1", "visit_month", *content).agg(
+        new = new.unionByName(before.drop("update"))
+    # A month is dealt out in parts, so that it has few files and yet many tasks. All rows of a visit are in one part.
+    parts = 1 + 4 * int(spark.conf.get("spark.sql.shuffle.partitions")) // max(len(months), 1)
+    dealt = new.withColumn("_part", F.pmod("_visit0", F.lit(parts))).repartition("visit_month", "_part")
+    merged = dealt.groupBy("visit_month", "_part", "_visit0", "_visit1", *content).agg(
         F.min("first").alias("first"), F.max("last_ingested_at").alias("last_ingested_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("record_ids")))).alias("record_ids"))
     number = len([x for x in child_names(spark, register_dir) if x.startswith("update=")])
-    merged.hint("rebalance", "visit_month").write.partitionBy("visit_month").parquet(f"{register_dir}/update={number}")
+    merged.drop("_part").write.partitionBy("visit_month").parquet(f"{register_dir}/update={number}")
 
 
 def read_register(spark: SparkSession, register_dir: str) -> DataFrame:

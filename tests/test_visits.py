@@ -63,3 +63,12 @@ def test_an_incomplete_update_changes_nothing(spark, tmp_path):
     assert {r[0] for r in found(read_register(spark, str(register)))} == {1, 2}
     merge_delivery(spark.createDataFrame(ROWS[4:], COLUMNS), str(register))
     assert found(read_register(spark, str(register))) == WANT
+
+
+def test_stored_visits_are_read_without_a_shuffle(spark, tmp_path):
+    register = str(tmp_path / "register")
+    for rows in (ROWS[:4], ROWS[3:]):
+        merge_delivery(spark.createDataFrame(rows, COLUMNS), register)
+    plan = read_register(spark, register)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+    assert stored_visits(spark, register, {"1999_01"}) is None
