@@ -1,12 +1,17 @@
 """Groups of patients, described by a few traits together, in which diabetes is clearly more frequent.
 
 A trait is a name with one value, such as ``smoking_status=current``. Each visit has at most one trait of a
-name, and every combination of up to three of its traits is counted. The counts are summed in the scan's
-own tasks, so what is shuffled grows with the number of combinations that occur, not with the visits.
+name, and every combination of up to three of its traits is counted. Each task numbers the traits that it meets
+and counts the combinations of many visits at once as numbers, so a visit's several hundred combinations never
+become rows. Spark adds up the counts of the tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +24,10 @@ from cohortlens.study import BMI, BMI_CLASS_CUTS, BMI_CLASS_LABELS, DIAGNOSED, T
 HISTORIES = ("family_history_diabetes", "hypertension_history", "cardiovascular_history")
 #: Standard errors on each side of a 95 % interval.
 INTERVAL = 1.96
+#: Visits whose combinations a task counts at once, and how many such slices it adds up before it passes the counts on.
+SLICE, SLICES = 4096, 64
+#: Combinations of more traits than this allows are sorted to count them, instead of having a counter each.
+MAX_COUNTERS = 1 << 22
 
 
 def visit_traits(bands: dict[str, BandSpec]) -> Column:
@@ -31,21 +40,65 @@ def visit_traits(bands: dict[str, BandSpec]) -> Column:
     return F.array_sort(F.array_compact(F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])))
 
 
+def _count_combinations(codes: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The combinations of up to three codes in each column of ``codes``, as numbers to ``base``, and how often each occurs."""
+    width, n = codes.shape
+    singles = [np.zeros((1, n), np.int64), codes * base * base]
+    pairs = [(codes[i] * base + codes[i + 1:]) * base for i in range(width - 1)]
+    triples = [pair + codes[i + j + 2:] for i, rows in enumerate(pairs) for j, pair in enumerate(rows[:-1])]
+    keys = np.concatenate(singles + pairs + triples).ravel()
+    if base**3 > MAX_COUNTERS:
+        return np.unique(keys, return_counts=True)
+    counts = np.bincount(keys)
+    found = counts.nonzero()[0]
+    return found, counts[found]
+
+
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Visits and diagnosed ones for each combination (a, b, c) of up to three traits in the batches of one task."""
+    # Code 0 stands for no further trait, 1 for the places after a visit's last trait.
+    names: dict[str | None, int] = {None: 0, "": 1}
+    waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def counted() -> pa.RecordBatch:
+        base, keys, visits, sick = len(names), [], [], []
+        for flags, codes in waiting:
+            for flag in np.unique(flags):
+                found, n = _count_combinations(codes[:, flags == flag], base)
+                keys.append(found), visits.append(n), sick.append(n * flag)
+        found, at = np.unique(np.concatenate(keys), return_inverse=True)
+        totals = [np.zeros(len(found), np.int64) for _ in range(2)]
+        for total, part in zip(totals, (visits, sick)):
+            np.add.at(total, at, np.concatenate(part))
+        traits = [found // base**2, found // base % base, found % base]
+        real = np.all([x != 1 for x in traits], axis=0)
+        texts = pa.array(list(names), pa.string())
+        return pa.RecordBatch.from_arrays([*[texts.take(pa.array(x[real])) for x in traits], *[pa.array(x[real]) for x in totals]], ["a", "b", "c", "n_visits", "n_diagnosed"])
+
+    for batch in batches:
+        for start in range(0, len(batch), SLICE):
+            part = batch.slice(start, SLICE)
+            lists = part["traits"]
+            flat, sizes = lists.flatten().dictionary_encode(), lists.value_lengths().to_numpy(zero_copy_only=False)
+            known = np.array([names.setdefault(x, len(names)) for x in flat.dictionary.to_pylist()], np.int64)
+            codes = np.ones((len(part), max(sizes.max(), 1)), np.int64)
+            codes[np.arange(codes.shape[1]) < sizes[:, None]] = known[flat.indices.to_numpy()]
+            waiting.append((part["sick"].to_numpy(), np.ascontiguousarray(codes.T)))
+        if len(waiting) >= SLICES:
+            yield counted()
+            waiting.clear()
+    if waiting:
+        yield counted()
+
+
 def trait_groups(rows: DataFrame) -> DataFrame:
     """Visits and diagnosed ones for each combination of up to three ``traits`` of ``rows`` (traits, sick).
 
     The group without a trait holds all rows.
     """
-    # Each step adds one of the later traits or none; after none there is no further one.
-    step = "concat(array(cast(null as string)), {rest})"
-    after = "slice({rest}, {at} + 1, size({rest}))"
-    one = rows.select("sick", "traits", F.posexplode(F.expr(step.format(rest="traits"))).alias("i", "a"))
-    one = one.select("sick", "a", F.expr(f"if(a is null, slice(traits, 1, 0), {after.format(rest='traits', at='i')})").alias("rest"))
-    two = one.select("sick", "a", "rest", F.posexplode(F.expr(step.format(rest="rest"))).alias("j", "b"))
-    two = two.select("sick", "a", "b", F.expr(f"if(b is null, slice(rest, 1, 0), {after.format(rest='rest', at='j')})").alias("rest"))
-    three = two.select("sick", "a", "b", F.explode(F.expr(step.format(rest="rest"))).alias("c"))
-    counts = three.groupBy("a", "b", "c").agg(F.count("*").alias("n_visits"), F.sum("sick").alias("n_diagnosed"))
-    return counts.select(F.array_compact(F.array("a", "b", "c")).alias("traits"), "n_visits", "n_diagnosed")
+    counts = rows.select("sick", "traits").mapInArrow(_count_groups, "a string, b string, c string, n_visits long, n_diagnosed long")
+    totals = counts.groupBy("a", "b", "c").agg(F.sum("n_visits").alias("n_visits"), F.sum("n_diagnosed").alias("n_diagnosed"))
+    return totals.select(F.array_compact(F.array("a", "b", "c")).alias("traits"), "n_visits", "n_diagnosed")
 
 
 def standing_out(groups: DataFrame) -> DataFrame:

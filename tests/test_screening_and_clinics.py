@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.cumulative import running_totals
 from cohortlens.operators.logistic import logistic_regression
+from cohortlens.plans.groups import trait_groups
 from cohortlens.plans.screening import cutoffs_of, drift_of
 from cohortlens.streaming import clinic_months
 
@@ -108,3 +111,18 @@ def test_monthly_figures_survive_a_stop_in_mid_batch(spark, tmp_path, monkeypatc
     run()
     got = {tuple(r) for r in clinic_months.read_clinic_months(spark, figures).collect()}
     assert got == {tuple(r) for r in whole(spark.createDataFrame(rows, COLUMNS)).collect()} and len(got) == 6
+
+
+@pytest.mark.parametrize("values", [3, 60])  # with 60 values a name, there are too many combinations for a counter each
+def test_combinations_of_traits_are_counted_without_a_row_for_each(spark, values):
+    pick = random.Random(values)
+    rows = [(pick.randrange(2), [f"{name}={pick.randrange(values)}" for name in "abcde" if pick.random() < 0.8]) for _ in range(500)] + [(1, [])]
+    visits, sick = Counter(), Counter()
+    for flag, traits in rows:
+        for group in (x for size in range(4) for x in combinations(traits, size)):
+            visits[group] += 1
+            sick[group] += flag
+    groups = trait_groups(spark.createDataFrame(rows, "sick long, traits array<string>"))
+    assert "Generate" not in groups._jdf.queryExecution().executedPlan().toString()
+    got = groups.collect()
+    assert len(got) == len(visits) and {tuple(r["traits"]): (r["n_visits"], r["n_diagnosed"]) for r in got} == {g: (n, sick[g]) for g, n in visits.items()}
