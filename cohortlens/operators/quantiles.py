@@ -113,13 +113,15 @@ def keep_near_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, pr
     """``df`` with every value that can't be one of the wanted quantiles set to the edge of a bracket.
 
     Ranks and order stay as they are for all values within a bracket, so the quantiles of the result are those
-    of ``df``. The brackets are one row per group, joined to the rows.
+    of ``df``. The brackets are one row per group. They are stored, so that the planner knows how small they are and
+    sends them to the rows; otherwise it would sort the rows by group, a large group in one task.
     """
     g, reach = list(group_cols), 4 / accuracy
     ordered = sorted(set(probs))
     wanted = [min(max(p + side * reach, 0.0), 1.0) for p in ordered for side in (-1, 1)]
     edges = (df.groupBy(*g) if g else df).agg(F.percentile_approx(value_col, wanted, accuracy).alias("_edges"), F.count(value_col).alias("_n"))
     edges = edges.select(*g, "_n", *[F.col("_edges")[i].alias(f"_edge{i}") for i in range(len(wanted))])
+    edges = materialize(edges, "rank-brackets")
     # In a small group a bracket would be narrower than the two neighbours that a quantile lies between.
     value = F.col(value_col)
     nearest = F.when(F.col("_n") * reach < 2, value).when(value < F.col("_edge0"), F.col("_edge0"))

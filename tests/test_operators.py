@@ -249,6 +249,17 @@ def test_only_values_near_the_wanted_ranks_stay_apart(spark):
     assert got == {g: pytest.approx(np.quantile(rows.v[rows.g == g], 0.5), rel=1e-12) for g in (0, 1)}
 
 
+def test_rows_are_not_sorted_by_group_for_their_quantiles(spark):
+    # With this limit the rows are as far above a broadcast's size as those of a large table.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    try:
+        near = keep_near_ranks(spark.range(200_000).select((F.col("id") % 2).alias("g"), F.rand(7).alias("v")), ["g"], "v", [0.5])
+        plan = near._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_exact_quantiles_do_not_depend_on_shuffle_reuse(spark):
     df = spark.range(100_000).select((F.col("id") % 3).alias("g"), (F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 7).alias("v"))
     want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.expr("percentile(v, 0.5)").alias("m")).collect()}
