@@ -28,13 +28,15 @@ from cohortlens.study import UNKNOWN_TEXT
 SKEW_LIMIT = 2.0
 
 
-def dedupe_rows(df: DataFrame) -> DataFrame:
+def dedupe_rows(df: DataFrame, key: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Rows that differ in at least one column; NULL counts as equal to NULL.
 
-    Partial aggregation combines copies before the shuffle, so a row repeated
-    many times costs one row per map task.
+    Copies are brought together first and dropped where they meet, so a task holds the distinct rows of one
+    partition and never those of a whole input file. ``partitions`` sets how many there are (default: as many as
+    a shuffle has). ``key`` names columns that are equal in copies only, where hashing all columns is not needed.
     """
-    return df.dropDuplicates()
+    by = [F.col(f"`{c}`") for c in key or df.columns]
+    return (df.repartition(partitions, *by) if partitions else df.repartition(*by)).dropDuplicates()
 
 
 def fill_plan(df: DataFrame, numeric_cols: Sequence[str], text_cols: Sequence[str]) -> DataFrame:

@@ -28,6 +28,9 @@ from cohortlens.study import CLINICAL_COLUMNS, HABIT_FACTORS, INTEGER_COLUMNS, N
 CLEAN_NUMERIC = [STUDY_COLUMNS[c] for c in NUMERIC_COLUMNS]
 CLEAN_TEXT = [STUDY_COLUMNS[c] for c in TEXT_COLUMNS]
 
+#: Rows of all 26 columns that a task can compare in some 200 MB.
+PARTITION_ROWS = 400_000
+
 
 def project_study_columns(df: DataFrame) -> DataFrame:
     """The 26 study columns under their study names, in study order."""
@@ -40,9 +43,22 @@ def cohort_fill_plan(unique: DataFrame, columns: Sequence[str] | None = None) ->
     return fill_plan(unique, [c for c in CLEAN_NUMERIC if c in used], [c for c in CLEAN_TEXT if c in used])
 
 
-def unique_study_rows(df: DataFrame) -> DataFrame:
+def unique_study_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """The 26 study columns of a records frame, rows equal on all of them kept once."""
-    return dedupe_rows(project_study_columns(df))
+    return dedupe_rows(project_study_columns(df), partitions=partitions)
+
+
+def stored_unique_rows(df: DataFrame) -> DataFrame:
+    """``unique_study_rows`` of a stored table, written to the checkpoint folder.
+
+    The partitions grow in number with the table and not in size.
+    """
+    return materialize(unique_study_rows(df, partitions=row_partitions(df)), "cohort-unique")
+
+
+def row_partitions(df: DataFrame) -> int:
+    """How many partitions a stored table's rows are shuffled into, so that each has at most about ``PARTITION_ROWS``."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // PARTITION_ROWS))
 
 
 def fill_cohort(unique: DataFrame, *columns: str) -> DataFrame:
@@ -58,8 +74,7 @@ def clean_cohort(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame
     checkpoint folder, the fill statistics of the named columns read the stored rows, and the fill
     itself is a projection of literals over them inside the scan stage.
     """
-    unique = materialize(unique_study_rows(records(spark, base_dir)), "cohort-unique")
-    return fill_cohort(unique, *columns)
+    return fill_cohort(stored_unique_rows(records(spark, base_dir)), *columns)
 
 
 def clean_csv(spark: SparkSession, raw_path: str, clean_path: str, fmt: str = "parquet", refresh: bool = False) -> DataFrame:
@@ -81,16 +96,15 @@ def clean_csv(spark: SparkSession, raw_path: str, clean_path: str, fmt: str = "p
 
 def imputation_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per study column: kind, present count, skewness, fill rule and fill value."""
-    unique = dedupe_rows(project_study_columns(records(spark, base_dir)))
-    return cohort_fill_plan(unique)
+    return cohort_fill_plan(unique_study_rows(records(spark, base_dir)))
 
 
 def clean_cohort_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows read, rows kept, duplicates removed and cells filled by the cleaning."""
-    projected = project_study_columns(records(spark, base_dir))
-    unique = materialize(dedupe_rows(projected), "cohort-unique")
+    rows = records(spark, base_dir)
+    unique = stored_unique_rows(rows)
     plan = cohort_fill_plan(unique)
-    rows_read = projected.select(F.count(F.lit(1))).scalar()
+    rows_read = rows.select(F.count(F.lit(1))).scalar()
     rows_kept = unique.select(F.count(F.lit(1))).scalar()
     missing = rows_kept - F.col("n_present")
     filled = F.when((F.col("kind") == "text") | (F.col("n_present") > 0), missing).otherwise(F.lit(0))

@@ -34,7 +34,7 @@ from cohortlens.plans.bands import (
     risk_by_activity_band_of,
     risk_by_band_of,
 )
-from cohortlens.plans.cohort import fill_cohort, unique_study_rows
+from cohortlens.plans.cohort import fill_cohort, row_partitions, unique_study_rows
 from cohortlens.plans.common import CLEANED, records, specs
 from cohortlens.plans.comparisons import (
     clinical_correlations_of,
@@ -123,8 +123,9 @@ def run_study(spark: SparkSession, base_dir: str, output_dir: str, refresh: bool
     keep the executors busy.  Returns one row per table: table, path and rows.
     """
     out = output_dir.rstrip("/")
+    rows = records(spark, base_dir)
     unique = load_or_build(spark, f"{out}/unique_rows",
-                           lambda: unique_study_rows(records(spark, base_dir)), refresh=refresh)
+                           lambda: unique_study_rows(rows, partitions=row_partitions(rows)), refresh=refresh)
     clean = load_or_build(spark, f"{out}/cleaned_cohort", lambda: fill_cohort(unique), refresh=refresh)
     band_specs = specs(spark, base_dir)
 

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators.resampling import bootstrap_mean_ci, normal_mean_ci, regression_band
-from cohortlens.plans import bands, charts, comparisons, intervals
+from cohortlens.plans import bands, charts, cohort, comparisons, intervals
+from cohortlens.plans.common import records
 
 
 def _data(spark, n_big=2000, n_small=8, seed=5):
@@ -117,3 +118,10 @@ def test_site_report_broadcasts_the_small_sites_table(spark, small_dir):
     df = demographics.risk_by_site_setting(spark, small_dir)
     df.collect()
     assert "BroadcastHashJoin" in _plan(df)
+
+
+def test_deduplication_gets_more_partitions_with_more_rows(spark, small_dir, monkeypatch):
+    rows = records(spark, small_dir)
+    monkeypatch.setattr(cohort, "PARTITION_ROWS", 50)
+    assert cohort.row_partitions(rows) == -(-rows.count() // 50)
+    assert cohort.unique_study_rows(rows, partitions=cohort.row_partitions(rows)).count() == rows.select(*cohort.STUDY_COLUMNS).distinct().count()

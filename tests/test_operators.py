@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import exact_mean, normalize_nan, round_even
 from cohortlens.operators.association import correlation_matrix, linear_fit, pearson
 from cohortlens.operators.binning import band_index, data_bounded_class, quantile_edges, quantile_group, spec_from_edges
-from cohortlens.operators.cleaning import clean, fill_plan
+from cohortlens.operators.cleaning import clean, dedupe_rows, fill_plan
 from cohortlens.operators.distributions import box_summary, density_curve, histogram, scatter_cells
 from cohortlens.operators.grouping import group_summary, means_all_levels
 from cohortlens.operators.profiling import category_shares, column_moments, describe_numeric, extended_profile
@@ -260,6 +260,14 @@ def test_rows_are_not_sorted_by_group_for_their_quantiles(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_copies_are_dropped_where_they_meet_and_not_in_each_input_split(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (None, "a"), (1, None)] * 3, "x int, c string")
+    unique = dedupe_rows(df, partitions=5)
+    before_shuffle = unique._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before_shuffle
+    assert sorted(unique.collect(), key=str) == sorted(df.distinct().collect(), key=str)
+
+
 def test_exact_quantiles_do_not_depend_on_shuffle_reuse(spark):
     df = spark.range(100_000).select((F.col("id") % 3).alias("g"), (F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 7).alias("v"))
     want = {r["g"]: r["m"] for r in df.groupBy("g").agg(F.expr("percentile(v, 0.5)").alias("m")).collect()}
