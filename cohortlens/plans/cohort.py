@@ -96,7 +96,7 @@ def clean_csv(spark: SparkSession, raw_path: str, clean_path: str, fmt: str = "p
 
 def imputation_fill_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per study column: kind, present count, skewness, fill rule and fill value."""
-    return cohort_fill_plan(unique_study_rows(records(spark, base_dir)))
+    return cohort_fill_plan(stored_unique_rows(records(spark, base_dir)))
 
 
 def clean_cohort_summary(spark: SparkSession, base_dir: str) -> DataFrame:
