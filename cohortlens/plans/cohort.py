@@ -20,6 +20,7 @@ from cohortlens.plans.bands import band_risk_summary, habit_risk_table_of, preva
 from cohortlens.plans.common import CLEANED, RECORDS_CTE, records, specs, sql_round
 from cohortlens.plans.comparisons import clinical_correlations_of, risk_by_smoking_of
 from cohortlens.plans.profiles import numeric_profile_of
+from cohortlens.plans.visits import content_key
 from cohortlens.session import materialize
 from cohortlens.sources.csv import csv_columns, csv_scan
 from cohortlens.sources.store import load_or_build, path_exists
@@ -43,17 +44,24 @@ def cohort_fill_plan(unique: DataFrame, columns: Sequence[str] | None = None) ->
     return fill_plan(unique, [c for c in CLEAN_NUMERIC if c in used], [c for c in CLEAN_TEXT if c in used])
 
 
-def unique_study_rows(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """The 26 study columns of a records frame, rows equal on all of them kept once."""
-    return dedupe_rows(project_study_columns(df), partitions=partitions)
+def unique_study_rows(df: DataFrame, *columns: str, partitions: int | None = None) -> DataFrame:
+    """The 26 study columns of a records frame, or the named ones, rows equal on all 26 kept once.
+
+    With named columns, rows are told apart by a 128-bit hash of all 26, and only the named ones are shuffled with it.
+    """
+    rows = project_study_columns(df)
+    if not columns:
+        return dedupe_rows(rows, partitions=partitions)
+    key = ["_visit0", "_visit1"]
+    return dedupe_rows(rows.select(*content_key(rows), *columns), key, partitions).drop(*key)
 
 
-def stored_unique_rows(df: DataFrame) -> DataFrame:
+def stored_unique_rows(df: DataFrame, *columns: str) -> DataFrame:
     """``unique_study_rows`` of a stored table, written to the checkpoint folder.
 
     The partitions grow in number with the table and not in size.
     """
-    return materialize(unique_study_rows(df, partitions=row_partitions(df)), "cohort-unique")
+    return materialize(unique_study_rows(df, *columns, partitions=row_partitions(df)), "cohort-unique")
 
 
 def row_partitions(df: DataFrame) -> int:
@@ -74,7 +82,7 @@ def clean_cohort(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame
     checkpoint folder, the fill statistics of the named columns read the stored rows, and the fill
     itself is a projection of literals over them inside the scan stage.
     """
-    return fill_cohort(stored_unique_rows(records(spark, base_dir)), *columns)
+    return fill_cohort(stored_unique_rows(records(spark, base_dir), *columns), *columns)
 
 
 def clean_csv(spark: SparkSession, raw_path: str, clean_path: str, fmt: str = "parquet", refresh: bool = False) -> DataFrame:
