@@ -123,9 +123,12 @@ def run_study(spark: SparkSession, base_dir: str, output_dir: str, refresh: bool
     keep the executors busy.  Returns one row per table: table, path and rows.
     """
     out = output_dir.rstrip("/")
-    rows = records(spark, base_dir)
-    unique = load_or_build(spark, f"{out}/unique_rows",
-                           lambda: unique_study_rows(rows, partitions=row_partitions(rows)), refresh=refresh)
+
+    def unique_rows() -> DataFrame:
+        rows = records(spark, base_dir)
+        return unique_study_rows(rows, partitions=row_partitions(rows))
+
+    unique = load_or_build(spark, f"{out}/unique_rows", unique_rows, refresh=refresh)
     clean = load_or_build(spark, f"{out}/cleaned_cohort", lambda: fill_cohort(unique), refresh=refresh)
     band_specs = specs(spark, base_dir)
 
