@@ -121,16 +121,14 @@ def bands_long(df: DataFrame, specs: Mapping[str, BandSpec], factors: Sequence[s
     of a factor (for renamed tables).
     """
     value_cols = dict(value_cols or {})
-    structs = []
+    indexes, label = [], F.lit(None).cast("string")
     for f in factors:
         spec = specs[f]
         idx = band_index(F.col(value_cols.get(f, spec.measure)), spec)
-        structs.append(F.struct(
-            F.lit(f).alias("factor"),
-            idx.alias("band_index"),
-            band_label(idx, spec).alias("band_label"),
-        ))
-    return df.select(*keep, F.inline(F.array(*structs)))
+        indexes.append(F.struct(F.lit(f).alias("factor"), idx.alias("band_index")))
+        label = F.when(F.col("factor") == f, band_label("band_index", spec)).otherwise(label)
+    # Labels follow from the finished index. Within the array each would repeat all comparisons of its band.
+    return df.select(*keep, F.inline(F.array(*indexes))).withColumn("band_label", label)
 
 
 def data_bounded_class(value: Column | str, upper_bound: Column, cuts: Sequence[float]) -> Column:

@@ -65,21 +65,29 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return out.withColumn("skewness", skew).drop("g1")
 
 
+def column_statistics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The moments and exact quartiles of each column: all that ``describe_numeric`` reports, and most of ``extended_profile``.
+
+    Stored, they serve both profiles of one table, which then read it once less each.
+    """
+    quart = quantiles_wide(unpivot_columns(df, columns), ["column_name"], "value", QUARTILES)
+    return column_moments(df, columns).join(quart, "column_name", "left")
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str], approximate: bool = False,
-                     accuracy: int = 10000) -> DataFrame:
+                     accuracy: int = 10000, statistics: DataFrame | None = None) -> DataFrame:
     """count, mean, std, min, p25, p50, p75, max per column (unrounded).
 
     With ``approximate`` the quartiles come from Spark's quantile sketch (rank
     error at most count / accuracy) instead of the exact rank computation.
+    ``statistics`` are the stored ``column_statistics`` of the same columns, if there are any.
     """
     cols = list(columns)
-    moments = column_moments(df, cols).drop("skewness")
-    long = unpivot_columns(df, cols)
     if approximate:
-        quart = approx_quantiles(long, ["column_name"], "value", QUARTILES, accuracy=accuracy)
+        quart = approx_quantiles(unpivot_columns(df, cols), ["column_name"], "value", QUARTILES, accuracy=accuracy)
+        out = column_moments(df, cols).join(quart, "column_name", "left")
     else:
-        quart = quantiles_wide(long, ["column_name"], "value", QUARTILES)
-    out = moments.join(quart, "column_name", "left")
+        out = statistics or column_statistics(df, cols)
     return out.orderBy(_order(cols)).select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
@@ -98,14 +106,17 @@ def category_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return shares.select("column_name", "level", "n", "share_pct")
 
 
-def extended_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """median, mode, value_range and cv (std / mean, 3 places) per column."""
+def extended_profile(df: DataFrame, columns: Sequence[str], statistics: DataFrame | None = None) -> DataFrame:
+    """median, mode, value_range and cv (std / mean, 3 places) per column.
+
+    ``statistics`` are the stored ``column_statistics`` of the same columns, if there are any.
+    """
     cols = list(columns)
-    moments = column_moments(df, cols)
-    long = unpivot_columns(df, cols)
-    med = quantiles_wide(long, ["column_name"], "value", {"median": 0.5})
-    mode = mode_values(long, ["column_name"], "value").select("column_name", "mode")
-    out = moments.join(med, "column_name", "left").join(mode, "column_name", "left")
+    if statistics:
+        known = statistics.withColumnRenamed("p50", "median")
+    else:
+        known = column_moments(df, cols).join(column_medians(df, cols), "column_name", "left")
+    out = known.join(column_modes(df, cols).select("column_name", "mode"), "column_name", "left")
     return out.orderBy(_order(cols)).select(
         "column_name",
         "median",

@@ -36,8 +36,10 @@ _LAST = "_rank_last"
 _BUCKET = "_bucket"
 _COUNT = "_n_copies"
 
-#: A sketch's ranks are wrong by at most one part in so many; brackets reach four times as far.
-SKETCH_ACCURACY = 10_000
+#: Items that a sketch keeps for a group. In 99 of 100 sketches a rank is wrong by at most ``SKETCH_ERROR`` of the group's
+#: rows; brackets reach three times as far, which is almost eight standard deviations.
+SKETCH_SIZE = 20_000
+SKETCH_ERROR = 2.296 / SKETCH_SIZE**0.9021
 
 
 def _bucket_count(df: DataFrame, buckets: int | None) -> int:
@@ -108,28 +110,26 @@ def ranked_values(counts: DataFrame, group_cols: Sequence[str], value_col: str,
     return ranked, offsets
 
 
-def keep_near_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float],
-                    accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def keep_near_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
     """``df`` with every value that can't be one of the wanted quantiles set to the edge of a bracket.
 
     Ranks and order stay as they are for all values within a bracket, so the quantiles of the result are those
     of ``df``. The brackets are one row per group. They are stored, so that the planner knows how small they are and
     sends them to the rows; otherwise it would sort the rows by group, a large group in one task.
     """
-    g, reach = list(group_cols), 4 / accuracy
+    g, reach = list(group_cols), 3 * SKETCH_ERROR
     ordered = sorted(set(probs))
     wanted = [min(max(p + side * reach, 0.0), 1.0) for p in ordered for side in (-1, 1)]
-    edges = (df.groupBy(*g) if g else df).agg(F.percentile_approx(value_col, wanted, accuracy).alias("_edges"), F.count(value_col).alias("_n"))
-    edges = edges.select(*g, "_n", *[F.col("_edges")[i].alias(f"_edge{i}") for i in range(len(wanted))])
+    sketch = F.kll_sketch_agg_double(F.col(value_col).cast("double"), SKETCH_SIZE)
+    edges = (df.groupBy(*g) if g else df).agg(sketch.alias("_sketch"), F.count(value_col).alias("_n"))
+    at_ranks = F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_sketch", F.array(*[F.lit(p) for p in wanted])))
+    edges = edges.select(*g, "_n", at_ranks.alias("_edges")).select(*g, "_n", *[F.col("_edges")[i].alias(f"_edge{i}") for i in range(len(wanted))])
     edges = materialize(edges, "rank-brackets")
-    # In a small group a bracket would be narrower than the two neighbours that a quantile lies between.
+    # A value counts as the highest one up to it that lies in a bracket. In a small group a bracket would be narrower than
+    # the two neighbours that a quantile lies between.
     value = F.col(value_col)
-    nearest = F.when(F.col("_n") * reach < 2, value).when(value < F.col("_edge0"), F.col("_edge0"))
-    for i in range(0, len(wanted), 2):
-        if i:
-            nearest = nearest.when(value < F.col(f"_edge{i}"), F.col(f"_edge{i - 1}"))
-        nearest = nearest.when(value <= F.col(f"_edge{i + 1}"), value)
-    nearest = nearest.when(value.isNotNull(), F.col(f"_edge{len(wanted) - 1}"))
+    within = [F.when(value >= F.col(f"_edge{i}"), F.least(value, F.col(f"_edge{i + 1}"))) for i in range(0, len(wanted), 2)]
+    nearest = F.when(value.isNull() | (F.col("_n") * reach < 2), value).otherwise(F.greatest("_edge0", *within))
     return _null_safe_join(df, edges, g).select(*g, nearest.alias(value_col))
 
 

@@ -11,9 +11,9 @@ from cohortlens.sources.tables import read_table
 from cohortlens.study import CATEGORY_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 
 
-def numeric_profile_of(df: DataFrame, naming: Naming = RAW, approximate: bool = False) -> DataFrame:
+def numeric_profile_of(df: DataFrame, naming: Naming = RAW, approximate: bool = False, statistics: DataFrame | None = None) -> DataFrame:
     """count, mean, std, min, quartiles and max of the 20 numeric study columns."""
-    return profiling.describe_numeric(df, [naming(c) for c in NUMERIC_COLUMNS], approximate=approximate)
+    return profiling.describe_numeric(df, [naming(c) for c in NUMERIC_COLUMNS], approximate=approximate, statistics=statistics)
 
 
 def categorical_profile_of(df: DataFrame, naming: Naming = RAW) -> DataFrame:

@@ -23,7 +23,7 @@ from cohortlens.operators.association import linear_fit, pearson
 from cohortlens.operators.binning import band_index, band_label
 from cohortlens.operators.distributions import box_summary, density_curve, group_mean_span, histogram, line_on_grid, scatter_cells
 from cohortlens.operators.grouping import group_means
-from cohortlens.operators.profiling import extended_profile
+from cohortlens.operators.profiling import column_statistics, extended_profile
 from cohortlens.operators.resampling import bootstrap_mean_ci, regression_band
 from cohortlens.plans.bands import (
     activity_tertile_profile_of,
@@ -45,7 +45,7 @@ from cohortlens.plans.comparisons import (
 )
 from cohortlens.plans.intervals import habit_intervals_of, risk_ci_by_activity_tertile_of
 from cohortlens.plans.profiles import categorical_profile_of, numeric_profile_of
-from cohortlens.session import checkpoint_root
+from cohortlens.session import checkpoint_root, materialize
 from cohortlens.sources.store import load_or_build
 from cohortlens.study import AGE, BMI, DIAGNOSED, HBA1C, NUMERIC_COLUMNS, RISK, SCREEN
 
@@ -57,6 +57,9 @@ def study_tables(clean: DataFrame, band_specs) -> dict[str, Callable[[], DataFra
     n = CLEANED
     risk, bmi, hba1c = n(RISK), n(BMI), n(HBA1C)
     age_spec = band_specs["age"]
+    numeric = [n(c) for c in NUMERIC_COLUMNS]
+    # Both profiles report these, so they are computed once.
+    statistics = materialize(column_statistics(clean, numeric), "column-statistics")
     with_age = clean.withColumn("band_index", band_index(F.col(n(AGE)), age_spec))
 
     def rounded_r(x: str) -> DataFrame:
@@ -71,9 +74,9 @@ def study_tables(clean: DataFrame, band_specs) -> dict[str, Callable[[], DataFra
         return box.withColumn("band_label", band_label(F.col("band_index"), age_spec))
 
     return {
-        "numeric_profile": lambda: numeric_profile_of(clean, CLEANED),
+        "numeric_profile": lambda: numeric_profile_of(clean, CLEANED, statistics=statistics),
         "categorical_profile": lambda: categorical_profile_of(clean, CLEANED),
-        "extended_profile": lambda: extended_profile(clean, [n(c) for c in NUMERIC_COLUMNS]),
+        "extended_profile": lambda: extended_profile(clean, numeric, statistics),
         "means_by_gender": lambda: group_means(clean, [n("gender")], [bmi, risk], ["mean_bmi", "mean_risk"]),
         "means_by_diagnosis": lambda: group_means(clean, [n(DIAGNOSED)], [n(AGE), bmi, risk],
                                                   ["mean_age", "mean_bmi", "mean_risk"]),

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numeric import exact_mean, normalize_nan, round_even
 from cohortlens.operators.association import correlation_matrix, linear_fit, pearson
-from cohortlens.operators.binning import band_index, data_bounded_class, quantile_edges, quantile_group, spec_from_edges
+from cohortlens.operators.binning import band_index, bands_long, data_bounded_class, quantile_edges, quantile_group, spec_from_edges
 from cohortlens.operators.cleaning import clean, dedupe_rows, fill_plan
 from cohortlens.operators.distributions import box_summary, density_curve, histogram, scatter_cells
 from cohortlens.operators.grouping import group_summary, means_all_levels
-from cohortlens.operators.profiling import category_shares, column_moments, describe_numeric, extended_profile
+from cohortlens.operators.profiling import category_shares, column_moments, column_statistics, describe_numeric, extended_profile
 from cohortlens.operators.projection import coerce_numeric
 from cohortlens.operators.quantiles import exact_quantiles, keep_near_ranks, mode_values
 
@@ -284,3 +284,30 @@ def test_coerce_numeric_rejects_type_suffixes(spark):
     got = [r[0] for r in spark.createDataFrame(texts, "t string").select(coerce_numeric("t")).collect()]
     assert got == [None, None, 2.5, 1000.0, None, None, None]
     assert spark.range(1, 2).select(coerce_numeric("id")).first()[0] == 1.0
+
+
+def test_band_labels_are_chosen_after_the_bands(spark):
+    spec = spec_from_edges("walking", "minutes", [0, 10, 20], ["short", "long"])
+    other = spec_from_edges("sleep", "hours", [0, 6, 12], ["little", "enough"])
+    df = spark.createDataFrame([(1, 10.0, 7.0), (2, 10.5, None), (3, 99.0, 6.0)], "id int, minutes double, hours double")
+    long = bands_long(df, {"walking": spec, "sleep": other}, ["walking", "sleep"], ["id"])
+    assert {tuple(r) for r in long.collect()} == {(1, "walking", 0, "short"), (2, "walking", 1, "long"), (3, "walking", None, None),
+                                                  (1, "sleep", 1, "enough"), (2, "sleep", None, None), (3, "sleep", 0, "little")}
+    generate = next(x for x in long._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate" in x)
+    assert "short" not in generate and "enough" not in generate
+
+
+def test_profiles_report_stored_statistics_as_their_own(spark):
+    df = spark.createDataFrame([(float(i * i % 97), i if i % 5 else None) for i in range(200)], "x double, y int")
+    stored = column_statistics(df, ["x", "y"]).localCheckpoint()
+    assert describe_numeric(df, ["x", "y"], statistics=stored).collect() == describe_numeric(df, ["x", "y"]).collect()
+    assert extended_profile(df, ["x", "y"], stored).collect() == extended_profile(df, ["x", "y"]).collect()
+
+
+def test_values_between_brackets_keep_every_quantile(spark):
+    df = spark.range(60_000).select((F.col("id") % 2).alias("g"), F.when(F.col("id") % 7 > 0, F.exp(F.randn(3))).alias("v"))
+    df = df.localCheckpoint()
+    probs = [0.0, 0.25, 0.5, 0.75, 1.0]
+    got = {(r["g"], r["p"]): r["q"] for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    for r in df.groupBy("g").agg(F.percentile("v", F.array(*[F.lit(p) for p in probs])).alias("q")).collect():
+        assert [got[r["g"], p] for p in probs] == pytest.approx(r["q"], rel=1e-12)
